@@ -452,3 +452,78 @@ def statement(name: str) -> str:
 def names() -> list[str]:
     """Queries whose whole result the reference SQL states (silver tables carry a load stamp, so they are excluded)."""
     return list(QUERIES)
+
+
+# Daily extract files.
+_INT = "(f[{i}] = '' OR (regexp_full_match(f[{i}], '-?[0-9]+') AND try_cast(f[{i}] AS {t}) IS NOT NULL))"
+_TYPES = ["VARCHAR", "VARCHAR", "BIGINT", "INTEGER", "INTEGER", "INTEGER", "INTEGER", "INTEGER", "INTEGER"]
+_NAMES = ["sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
+          "sls_sales", "sls_quantity", "sls_price"]
+_BAD_INT = " OR ".join(f"NOT {_INT.format(i=i + 1, t=t)}" for i, t in enumerate(_TYPES) if t != "VARCHAR")
+_TYPED = ",\n       ".join(
+    (f"nullif(f[{i + 1}], '') AS {n}" if t == "VARCHAR" else f"try_cast(nullif(f[{i + 1}], '') AS {t}) AS {n}")
+    for i, (n, t) in enumerate(zip(_NAMES, _TYPES)))
+
+CTES["x_parsed"] = f"""
+SELECT file_name, received_at, line_no, line, body, f,
+       CASE WHEN body = '' THEN 'blank'
+            WHEN len(f) <> 9 THEN 'field_count'
+            WHEN {_BAD_INT} THEN 'bad_integer'
+            WHEN length(f[1]) > 50 OR length(f[2]) > 50 THEN 'too_long' END AS reason
+FROM (SELECT *, string_split(body, ',') AS f FROM (
+  SELECT *, CASE WHEN ends_with(line, chr(13)) THEN substring(line, 1, length(line) - 1) ELSE line END AS body
+  FROM sales_extract_lines WHERE line_no > 1))
+"""
+CTES["x_ok"] = f"""
+SELECT file_name, line_no, {_TYPED}, received_at FROM x_parsed WHERE reason IS NULL
+"""
+_BD = ("CASE WHEN regexp_extract(file_name, 'sales_details_([0-9]{8})', 1) <> '' THEN "
+       "CAST(try_strptime(regexp_extract(file_name, 'sales_details_([0-9]{8})', 1), '%Y%m%d') AS DATE) END")
+_OD = ("CASE WHEN sls_order_dt BETWEEN 10000000 AND 99999999 THEN "
+       "CAST(try_strptime(CAST(sls_order_dt AS VARCHAR), '%Y%m%d') AS DATE) END")
+
+QUERIES["load_sales_extract_files"] = "SELECT * EXCLUDE (received_at) FROM x_ok"
+QUERIES["sales_extract_rejects"] = "SELECT file_name, line_no, line, reason FROM x_parsed WHERE reason IS NOT NULL"
+QUERIES["late_extract_lines"] = f"""
+SELECT file_name, line_no, sls_ord_num, od AS order_date, bd AS business_date, CAST(bd - od AS INTEGER) AS days_late
+FROM (SELECT *, {_OD} AS od, {_BD} AS bd FROM x_ok) WHERE bd - od > 7
+"""
+QUERIES["extract_file_inventory"] = f"""
+WITH f AS (SELECT file_name, max(received_at) AS received_at, bool_or(ends_with(line, chr(13))) AS crlf,
+                  coalesce(bool_or(line_no = 1 AND starts_with(line, chr(65279))), false) AS bom
+           FROM sales_extract_lines GROUP BY file_name),
+d AS (SELECT file_name, count(*) AS data_lines, count(*) FILTER (WHERE reason IS NULL) AS accepted,
+             count(*) FILTER (WHERE reason IS NOT NULL) AS rejected FROM x_parsed GROUP BY file_name),
+l AS (SELECT file_name, count(*) AS late_rows FROM (SELECT *, {_OD} AS od, {_BD} AS bd FROM x_ok)
+      WHERE bd - od > 7 GROUP BY file_name)
+SELECT f.file_name, f.received_at, {_BD.replace('file_name', 'f.file_name')} AS business_date,
+       coalesce(d.data_lines, 0) AS data_lines, coalesce(d.accepted, 0) AS accepted,
+       coalesce(d.rejected, 0) AS rejected, coalesce(l.late_rows, 0) AS late_rows, f.crlf, f.bom,
+       CAST(CAST(f.received_at AS DATE) - {_BD.replace('file_name', 'f.file_name')} AS INTEGER) AS arrival_lag_days
+FROM f LEFT JOIN d USING (file_name) LEFT JOIN l USING (file_name)
+"""
+QUERIES["duplicate_extract_files"] = """
+WITH c AS (SELECT file_name, max(received_at) AS received_at, count(*) AS data_lines,
+                  string_agg(CAST(line_no AS VARCHAR) || ':' || body, chr(10) ORDER BY line_no) AS content
+           FROM x_parsed GROUP BY file_name),
+r AS (SELECT *, first_value(file_name) OVER (PARTITION BY content ORDER BY received_at, file_name) AS original_file
+      FROM c)
+SELECT file_name, original_file, data_lines FROM r WHERE file_name <> original_file
+"""
+CTES["x_upserts"] = """
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
+       sls_price FROM (
+  SELECT *, row_number() OVER (PARTITION BY sls_ord_num, sls_prd_key
+                               ORDER BY received_at DESC, file_name DESC, line_no DESC) AS rn
+  FROM x_ok WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL) WHERE rn = 1
+UNION ALL
+SELECT sls_ord_num, sls_prd_key, sls_cust_id, sls_order_dt, sls_ship_dt, sls_due_dt, sls_sales, sls_quantity,
+       sls_price FROM x_ok WHERE sls_ord_num IS NULL OR sls_prd_key IS NULL
+"""
+CTES["x_merged"] = """
+SELECT * FROM crm_sales_details t WHERE NOT EXISTS (
+  SELECT 1 FROM x_ok x WHERE x.sls_ord_num = t.sls_ord_num AND x.sls_prd_key = t.sls_prd_key)
+UNION ALL SELECT * FROM x_upserts
+"""
+QUERIES["merge_sales_corrections"] = "SELECT * FROM x_merged"
+QUERIES["incremental_silver_sales"] = SILVER_SALES.replace("FROM crm_sales_details", "FROM x_merged")

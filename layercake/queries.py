@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake import rules as R
+from layercake.plans import extracts as EX
 from layercake.plans import quality as QP
 from layercake.plans.model import Model
 from layercake.plans.silver import stamp
@@ -334,3 +335,47 @@ def sales_by_gender_marital(spark, source_dir):
 def sales_by_product_line(spark, source_dir):
     """Sales per product line."""
     return _report("sales_by_product_line", spark, source_dir)
+
+
+# Daily extract files --------------------------------------------------------------------------------------
+
+def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_table(spark, source_dir, "sales_extract_lines")
+
+
+def load_sales_extract_files(spark, source_dir):
+    """Accepted lines of every daily sales extract file, typed."""
+    return EX.load_sales_extract_files(_lines(spark, source_dir))
+
+
+def sales_extract_rejects(spark, source_dir):
+    """Extract lines that fail parsing, with the first reason."""
+    return EX.sales_extract_rejects(_lines(spark, source_dir))
+
+
+def extract_file_inventory(spark, source_dir):
+    """One summary row per delivered extract file."""
+    return EX.extract_file_inventory(_lines(spark, source_dir))
+
+
+def duplicate_extract_files(spark, source_dir):
+    """Extract files delivered again under another name."""
+    return EX.duplicate_extract_files(_lines(spark, source_dir))
+
+
+def late_extract_lines(spark, source_dir):
+    """Accepted extract lines ordered more than a week before their file's business date."""
+    return EX.late_extract_lines(_lines(spark, source_dir))
+
+
+def merge_sales_corrections(spark, source_dir):
+    """Order lines after upserting the extract rows by order number and product key."""
+    target = read_table(spark, source_dir, "crm_sales_details")
+    return EX.merge_sales_corrections(target, EX.latest_extract_rows(_lines(spark, source_dir)))
+
+
+def incremental_silver_sales(spark, source_dir):
+    """Silver sales refreshed after the corrections merge, cleaning only what the merge brings in."""
+    m = model(spark, source_dir)
+    return EX.incremental_silver_sales(m.sales_lenient(), EX.latest_extract_rows(_lines(spark, source_dir)),
+                                       m.rules(on_invalid_date="null"))
