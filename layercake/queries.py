@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 
 from layercake import rules as R
 from layercake.plans import extracts as EX
+from layercake.plans import loads as LD
 from layercake.plans import quality as QP
 from layercake.plans.model import Model
 from layercake.plans.silver import stamp
 from layercake.sources.tables import read_table
+from layercake.sources.warehouse import Warehouse
 
 
 def model(spark: SparkSession, source_dir: str, as_of: _dt.date = R.DEFAULT_AS_OF) -> Model:
@@ -379,3 +381,17 @@ def incremental_silver_sales(spark, source_dir):
     m = model(spark, source_dir)
     return EX.incremental_silver_sales(m.sales_lenient(), EX.latest_extract_rows(_lines(spark, source_dir)),
                                        m.rules(on_invalid_date="null"))
+
+
+# Loads and publishing -------------------------------------------------------------------------------------
+
+def load_silver(spark, source_dir):
+    """Cleans the source tables, taken as bronze, into the silver tables of the session's warehouse."""
+    m = model(spark, source_dir)
+    result = LD.load_silver(spark, m.bronze, Warehouse.for_source(spark, source_dir))
+    return LD.silver_result_frame(spark, result)
+
+
+def publish_report_views(spark, source_dir):
+    """Writes the ten gold reports and publishes them as views in the gold schema."""
+    return LD.publish_report_views(spark, model(spark, source_dir), Warehouse.for_source(spark, source_dir))

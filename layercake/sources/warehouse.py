@@ -47,6 +47,14 @@ def checkpoint_root(spark: SparkSession, fallback: str) -> str:
     return (configured or fallback).rstrip("/")
 
 
+def source_tag(source_dir: str) -> str:
+    """A short, stable folder name for the warehouse built from ``source_dir``."""
+    import hashlib
+    import os
+    base = os.path.basename(source_dir.rstrip("/")) or "source"
+    return f"{base}-{hashlib.sha1(source_dir.encode()).hexdigest()[:8]}"
+
+
 def new_run_id() -> str:
     return _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
@@ -58,6 +66,11 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
+    @classmethod
+    def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
+        """The session's warehouse for tables loaded from ``source_dir``."""
+        return cls.for_session(spark, source_tag(source_dir))
+
     @classmethod
     def for_session(cls, spark: SparkSession, name: str | None = None) -> "Warehouse":
         root = default_root(spark)
