@@ -527,3 +527,142 @@ UNION ALL SELECT * FROM x_upserts
 """
 QUERIES["merge_sales_corrections"] = "SELECT * FROM x_merged"
 QUERIES["incremental_silver_sales"] = SILVER_SALES.replace("FROM crm_sales_details", "FROM x_merged")
+
+
+# Quarantine, product versions and profiles.
+QUERIES["quarantine_sales"] = """
+SELECT s.*, list_sort(list_filter([
+         CASE WHEN sls_sales IS NULL OR sls_quantity IS NULL OR sls_price IS NULL OR sls_sales <= 0
+                   OR sls_quantity <= 0 OR sls_price <= 0
+                   OR CAST(sls_sales AS BIGINT) != CAST(sls_quantity AS BIGINT) * sls_price
+              THEN 'amount_inconsistent' END,
+         CASE WHEN sls_due_dt < sls_order_dt THEN 'due_before_order' END,
+         CASE WHEN sls_order_dt IS NULL THEN 'no_order_date' END,
+         CASE WHEN sls_ship_dt < sls_order_dt THEN 'ship_before_order' END,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM s_cust_latest c WHERE c.cst_id = s.sls_cust_id)
+              THEN 'unknown_customer' END,
+         CASE WHEN NOT EXISTS (SELECT 1 FROM s_prd_next_start p WHERE p.prd_key = s.sls_prd_key)
+              THEN 'unknown_product' END], lambda x: x IS NOT NULL)) AS reasons
+FROM s_sales s
+"""
+
+QUERIES["product_version_at_order"] = """
+WITH m AS (
+  SELECT s.sls_ord_num, s.sls_prd_key, s.sls_order_dt, s.sls_sales, s.sls_quantity, s.rid,
+         p.prd_id, p.cat_id, p.prd_cost,
+         row_number() OVER (PARTITION BY s.rid ORDER BY p.prd_start_dt DESC, p.prd_id DESC,
+                            p.cat_id DESC NULLS FIRST, p.prd_cost DESC NULLS FIRST) AS rn
+  FROM (SELECT *, row_number() OVER () AS rid FROM s_sales) s
+  LEFT JOIN s_prd_next_start p
+    ON p.prd_key = s.sls_prd_key AND p.prd_start_dt <= s.sls_order_dt
+   AND (p.prd_end_dt IS NULL OR p.prd_end_dt >= s.sls_order_dt))
+SELECT sls_ord_num, sls_prd_key, sls_order_dt, sls_sales, sls_quantity, prd_id, cat_id, prd_cost,
+       CAST(sls_sales AS BIGINT) - CAST(sls_quantity AS BIGINT) * prd_cost AS margin
+FROM m WHERE rn = 1
+"""
+
+QUERIES["overlapping_product_versions"] = """
+WITH v AS (SELECT DISTINCT prd_key, prd_id, prd_start_dt AS s, prd_end_dt AS e FROM s_prd
+           WHERE prd_key IS NOT NULL AND prd_id IS NOT NULL AND prd_start_dt IS NOT NULL),
+p AS (SELECT a.prd_key, a.prd_id AS prd_id_a, b.prd_id AS prd_id_b, greatest(a.s, b.s) AS overlap_start,
+             CASE WHEN a.e IS NULL AND b.e IS NULL THEN NULL
+                  ELSE least(coalesce(a.e, b.e), coalesce(b.e, a.e)) END AS overlap_end,
+             a.e IS NULL AND b.e IS NULL AS open
+      FROM v a JOIN v b ON a.prd_key = b.prd_key AND a.prd_id < b.prd_id
+      WHERE a.s <= coalesce(b.e, DATE '9999-12-31') AND b.s <= coalesce(a.e, DATE '9999-12-31'))
+SELECT prd_key, prd_id_a, prd_id_b, min(overlap_start) AS overlap_start,
+       CASE WHEN bool_or(open) THEN NULL ELSE max(overlap_end) END AS overlap_end
+FROM p GROUP BY ALL
+"""
+
+QUERIES["product_cost_history"] = """
+WITH d AS (SELECT DISTINCT * FROM s_prd_next_start),
+f AS (SELECT prd_key, prd_start_dt, prd_cost,
+             row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt NULLS FIRST, prd_id NULLS FIRST,
+                                prd_cost NULLS FIRST) AS a,
+             row_number() OVER (PARTITION BY prd_key ORDER BY prd_start_dt DESC NULLS LAST, prd_id DESC NULLS LAST,
+                                prd_cost DESC NULLS LAST) AS z
+      FROM d)
+SELECT g.prd_key, g.versions, fa.prd_start_dt AS first_start, fz.prd_start_dt AS latest_start,
+       fa.prd_cost AS first_cost, fz.prd_cost AS latest_cost, CAST(fz.prd_cost - fa.prd_cost AS INTEGER) AS cost_change,
+       CASE WHEN fa.prd_cost <> 0 THEN (fz.prd_cost - fa.prd_cost)::DOUBLE / fa.prd_cost END AS cost_change_pct
+FROM (SELECT prd_key, count(DISTINCT prd_id) AS versions FROM d GROUP BY prd_key) g
+JOIN f fa ON fa.prd_key IS NOT DISTINCT FROM g.prd_key AND fa.a = 1
+JOIN f fz ON fz.prd_key IS NOT DISTINCT FROM g.prd_key AND fz.z = 1
+"""
+
+_SILVER_OF = {"crm_cust_info": "s_cust", "crm_prd_info": "s_prd", "crm_sales_details": "s_sales",
+              "erp_cust_az12": "s_demo", "erp_loc_a101": "s_loc", "erp_px_cat_g1v2": "s_cat"}
+
+QUERIES["bronze_silver_reconciliation"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, (SELECT count(*) FROM {t}) AS bronze_rows, "
+    f"(SELECT count(*) FROM (SELECT DISTINCT * FROM {t})) AS bronze_distinct_rows, "
+    f"(SELECT count(*) FROM {s}) AS silver_rows, "
+    f"(SELECT count(*) FROM {t}) - (SELECT count(*) FROM {s}) AS rows_dropped"
+    for t, s in _SILVER_OF.items())
+
+# Source columns and whether they hold text, in table order.
+_SOURCE_COLUMNS = {
+    "crm_cust_info": [("cst_id", 0), ("cst_key", 1), ("cst_firstname", 1), ("cst_lastname", 1),
+                      ("cst_marital_status", 1), ("cst_gndr", 1), ("cst_create_date", 0)],
+    "crm_prd_info": [("prd_id", 0), ("prd_key", 1), ("prd_nm", 1), ("prd_cost", 0), ("prd_line", 1),
+                     ("prd_start_dt", 0), ("prd_end_dt", 0)],
+    "crm_sales_details": [("sls_ord_num", 1), ("sls_prd_key", 1), ("sls_cust_id", 0), ("sls_order_dt", 0),
+                          ("sls_ship_dt", 0), ("sls_due_dt", 0), ("sls_sales", 0), ("sls_quantity", 0),
+                          ("sls_price", 0)],
+    "erp_cust_az12": [("cid", 1), ("bdate", 0), ("gen", 1)],
+    "erp_loc_a101": [("cid", 1), ("cntry", 1)],
+    "erp_px_cat_g1v2": [("id", 1), ("cat", 1), ("subcat", 1), ("maintenance", 1)],
+}
+
+
+def _profile_one(t: str, c: str, is_text: int) -> str:
+    text = (f"count(*) FILTER (WHERE trim({c}, ' ') = '')::BIGINT, "
+            f"count(*) FILTER (WHERE starts_with({c}, ' ') OR ends_with({c}, ' '))::BIGINT, "
+            f"CAST(min(length({c})) AS INTEGER), CAST(max(length({c})) AS INTEGER)") if is_text else \
+        "NULL::BIGINT, NULL::BIGINT, NULL::INTEGER, NULL::INTEGER"
+    return (f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) AS rows, "
+            f"count(*) FILTER (WHERE {c} IS NULL) AS nulls, count(DISTINCT {c}) AS distinct_values, "
+            f"{text} FROM {t}")
+
+
+QUERIES["column_profile"] = "SELECT table_name, column_name, rows, nulls, distinct_values, " \
+    "col5 AS blanks, col6 AS padded, col7 AS min_length, col8 AS max_length FROM (\n" + \
+    "\nUNION ALL\n".join(_profile_one(t, c, s) for t, cols in _SOURCE_COLUMNS.items() for c, s in cols) + \
+    ") AS p(table_name, column_name, rows, nulls, distinct_values, col5, col6, col7, col8)"
+
+QUERIES["overlong_values"] = "SELECT * FROM (\n" + "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE length({c}) > 50) AS n_rows, "
+    f"CAST(max(length({c})) AS INTEGER) AS max_length FROM {t}"
+    for t, cols in _SOURCE_COLUMNS.items() for c, s in cols if s) + "\n) WHERE n_rows > 0"
+
+QUERIES["customer_version_profile"] = """
+WITH g AS (SELECT cst_id, count(*) AS rows, count(DISTINCT (cst_id, cst_key, cst_firstname, cst_lastname,
+                  cst_marital_status, cst_gndr, cst_create_date)) AS distinct_rows,
+                  count(DISTINCT cst_create_date) AS distinct_create_dates,
+                  count(*) FILTER (WHERE cst_create_date IS NULL) AS null_create_dates
+           FROM crm_cust_info WHERE cst_id IS NOT NULL GROUP BY cst_id HAVING count(*) > 1)
+SELECT g.*, coalesce(NOT (e.cst_key IS NOT DISTINCT FROM l.cst_key AND e.cst_firstname IS NOT DISTINCT FROM l.cst_firstname
+         AND e.cst_lastname IS NOT DISTINCT FROM l.cst_lastname
+         AND e.cst_marital_status IS NOT DISTINCT FROM l.cst_marital_status
+         AND e.cst_gndr IS NOT DISTINCT FROM l.cst_gndr
+         AND e.cst_create_date IS NOT DISTINCT FROM l.cst_create_date), false) AS choice_matters
+FROM g LEFT JOIN s_cust e ON e.cst_id = g.cst_id LEFT JOIN s_cust_latest l ON l.cst_id = g.cst_id
+"""
+
+QUERIES["crm_erp_match_rates"] = """
+WITH c AS (SELECT cst_id, cst_key FROM s_cust WHERE cst_id IS NOT NULL),
+x AS (SELECT c.cst_id,
+        (SELECT count(*) FROM s_demo d WHERE d.cid = c.cst_key) AS nd,
+        (SELECT count(*) FROM s_loc l WHERE l.cid = c.cst_key) AS nl,
+        (SELECT count(*) FROM (SELECT DISTINCT bdate, gen FROM s_demo d WHERE d.cid = c.cst_key)) AS vd,
+        (SELECT count(*) FROM (SELECT DISTINCT cntry FROM s_loc l WHERE l.cid = c.cst_key)) AS vl
+      FROM c)
+SELECT count(*) AS customers, count(*) FILTER (WHERE nd > 0) AS with_demographics,
+       count(*) FILTER (WHERE nl > 0) AS with_location, count(*) FILTER (WHERE nd > 0 AND nl > 0) AS with_both,
+       count(*) FILTER (WHERE vd > 1) AS demographics_conflicts, count(*) FILTER (WHERE vl > 1) AS location_conflicts,
+       (SELECT count(*) FROM s_demo d WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.cst_key = d.cid))
+       + (SELECT count(*) FROM s_loc l WHERE NOT EXISTS (SELECT 1 FROM c WHERE c.cst_key = l.cid))
+         AS unmatched_erp_rows
+FROM x
+"""

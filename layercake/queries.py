@@ -15,9 +15,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from layercake import rules as R
+from layercake.plans import analytics as AN
+from layercake.plans import approx as AP
 from layercake.plans import extracts as EX
 from layercake.plans import loads as LD
+from layercake.plans import products as PR
+from layercake.plans import profiling as PF
 from layercake.plans import quality as QP
+from layercake.plans import quarantine as QR
 from layercake.plans.model import Model
 from layercake.plans.silver import stamp
 from layercake.sources.tables import read_table
@@ -395,3 +400,82 @@ def load_silver(spark, source_dir):
 def publish_report_views(spark, source_dir):
     """Writes the ten gold reports and publishes them as views in the gold schema."""
     return LD.publish_report_views(spark, model(spark, source_dir), Warehouse.for_source(spark, source_dir))
+
+
+# Quarantine, product versions and profiles --------------------------------------------------------------
+
+def quarantine_sales(spark, source_dir):
+    """Silver sales lines with the reasons they fail a check or lack a parent row."""
+    m = model(spark, source_dir)
+    return QR.quarantine_sales(m.sales_lenient(), m.customers_latest(), m.products_next_start())
+
+
+def product_version_at_order(spark, source_dir):
+    """Each sales line with the product version valid on its order date and the line margin."""
+    m = model(spark, source_dir)
+    return PR.product_version_at_order(m.sales_lenient(), m.products_next_start())
+
+
+def overlapping_product_versions(spark, source_dir):
+    """Pairs of silver product versions of one key whose periods overlap."""
+    return PR.overlapping_product_versions(model(spark, source_dir).silver("crm_prd_info"))
+
+
+def product_cost_history(spark, source_dir):
+    """First and latest cost per product key and the change between them."""
+    return PR.product_cost_history(model(spark, source_dir).products_next_start())
+
+
+def bronze_silver_reconciliation(spark, source_dir):
+    """Row counts of each source table against its silver table."""
+    m = model(spark, source_dir)
+    return PF.bronze_silver_reconciliation(m.bronze, m.silver_all())
+
+
+def column_profile(spark, source_dir):
+    """Nulls, distinct values, blanks, padding and lengths of every source column."""
+    return PF.source_column_profile(model(spark, source_dir).bronze)
+
+
+def overlong_values(spark, source_dir):
+    """Source string values longer than the declared width."""
+    return PF.overlong_values(model(spark, source_dir).bronze)
+
+
+def customer_version_profile(spark, source_dir):
+    """Customer ids with several records, and whether keeping the oldest or latest matters."""
+    m = model(spark, source_dir)
+    return PF.customer_version_profile(m.bronze("crm_cust_info"), m.silver("crm_cust_info"), m.customers_latest())
+
+
+def crm_erp_match_rates(spark, source_dir):
+    """How many CRM customers find their ERP records, and how many conflict."""
+    m = model(spark, source_dir)
+    return PF.crm_erp_match_rates(m.silver("crm_cust_info"), m.silver("erp_cust_az12"), m.silver("erp_loc_a101"))
+
+
+# Approximate and learned --------------------------------------------------------------------------------
+
+def approx_distinct_customers_by_month(spark, source_dir):
+    """Estimated distinct buying customers per month."""
+    return AP.approx_distinct_customers_by_month(model(spark, source_dir).in_scope())
+
+
+def approx_order_value_quantiles(spark, source_dir):
+    """Estimated order value quantiles per year."""
+    return AP.approx_order_value_quantiles(model(spark, source_dir).in_scope())
+
+
+def approx_heavy_products(spark, source_dir):
+    """Products with at least one percent of the in-scope lines."""
+    return AP.approx_heavy_products(model(spark, source_dir).in_scope())
+
+
+def customer_clusters(spark, source_dir):
+    """Customers clustered by recency, frequency and spend."""
+    return AN.customer_clusters(model(spark, source_dir).customer_behavior())
+
+
+def sales_forecast_monthly(spark, source_dir):
+    """Monthly sales forecast for the year after the scope."""
+    return AN.sales_forecast_monthly(model(spark, source_dir).in_scope())
