@@ -666,3 +666,29 @@ SELECT count(*) AS customers, count(*) FILTER (WHERE nd > 0) AS with_demographic
          AS unmatched_erp_rows
 FROM x
 """
+
+
+# Reports over other queries' results.
+_CHECK_TABLES = {"t01": "crm_cust_info", "t02": "crm_cust_info", "t03": "crm_cust_info", "t04": "crm_cust_info",
+                 "t05": "crm_cust_info", "t06": "crm_prd_info", "t07": "crm_prd_info", "t08": "crm_prd_info",
+                 "t09": "crm_prd_info", "t10": "crm_prd_info", "t11": "crm_sales_details",
+                 "t12": "crm_sales_details", "t13": "erp_cust_az12", "t14": "erp_cust_az12", "t15": "erp_loc_a101",
+                 "t16": "erp_px_cat_g1v2", "t17": "erp_px_cat_g1v2"}
+_LISTINGS = ("t04", "t05", "t09", "t14", "t15", "t17")
+
+QUERIES["quality_report"] = "\nUNION ALL\n".join(
+    f"SELECT '{cid}' AS check_id, '{t}' AS table_name, (SELECT count(*) FROM ({QUERIES['check_' + cid]})) "
+    f"AS offending_rows, "
+    + ("CAST(NULL AS BOOLEAN)" if cid in _LISTINGS else
+       f"(SELECT count(*) FROM ({QUERIES['check_' + cid]})) = 0")
+    + " AS passed"
+    for cid, t in _CHECK_TABLES.items())
+
+QUERIES["load_silver"] = "\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, 'loaded' AS status, (SELECT count(*) FROM {s}) AS rows_written"
+    for t, s in _SILVER_OF.items())
+
+_VIEWS = ("sales_by_product", "sales_by_region", "sales_by_month", "sales_by_quarter", "sales_by_year",
+          "customer_behavior", "customer_segments", "sales_trend_monthly", "sales_trend_yearly", "key_metrics")
+QUERIES["publish_report_views"] = "\nUNION ALL\n".join(
+    f"SELECT '{v}' AS view_name, (SELECT count(*) FROM ({QUERIES[v]})) AS rows" for v in _VIEWS)
