@@ -29,13 +29,32 @@ def _body(c: Column) -> Column:
     return F.when(c.endswith("\r"), c.substr(F.lit(1), F.length(c) - 1)).otherwise(c)
 
 
-def field(i: int) -> Column:
-    return F.col("_fields").getItem(i)
+def integer_ok(raw: Column, value: Column) -> Column:
+    """An empty field, or an optional minus sign and ASCII digits whose typed ``value`` fits the column."""
+    return (raw == F.lit("")) | (raw.rlike(INTEGER_PATTERN) & value.isNotNull())
 
 
-def integer_ok(raw: Column, type_name: str) -> Column:
-    """An empty field, or an optional minus sign and ASCII digits that fit ``type_name``."""
-    return (raw == F.lit("")) | (raw.rlike(INTEGER_PATTERN) & raw.try_cast(type_name).isNotNull())
+def _parse_fields(fields: Column) -> Column:
+    """The reject reason and the nine typed values of one line's comma-separated fields, as a struct."""
+    bad_int, too_long, typed = None, None, []
+    for i, name in enumerate(SALES_COLUMNS):
+        raw = F.get(fields, i)
+        if name in SALES_INTEGER_TYPES:
+            value = raw.try_cast(SALES_INTEGER_TYPES[name])
+            bad = ~integer_ok(raw, value)
+            bad_int = bad if bad_int is None else bad_int | bad
+        else:
+            value = F.nullif(raw, F.lit(""))
+            long = F.char_length(raw) > STRING_WIDTH
+            too_long = long if too_long is None else too_long | long
+        typed.append(value.alias(name))
+    reason = (
+        F.when((F.size(fields) == 1) & (F.get(fields, 0) == F.lit("")), F.lit("blank"))
+        .when(F.size(fields) != len(SALES_COLUMNS), F.lit("field_count"))
+        .when(bad_int, F.lit("bad_integer"))
+        .when(too_long, F.lit("too_long"))
+    )
+    return F.struct(reason.alias("reason"), *typed)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -44,35 +63,19 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Input columns: ``file_name``, ``line_no``, ``line`` and any others, which
     are carried along. Output adds the nine typed sales columns (NULL for
     rejected lines) and ``reason``.
+
+    The split fields are bound once as a lambda variable, so every check
+    reads the same array instead of each check splitting the line again when
+    Spark pushes a filter on ``reason`` below the projection.
     """
     data = lines.where(F.col("line_no") > 1)
-    body = _body(F.col("line"))
-    staged = data.withColumn("_body", body).withColumn("_fields", F.split(F.col("_body"), ",", -1))
-    n = len(SALES_COLUMNS)
-    bad_int = None
-    for i, name in enumerate(SALES_COLUMNS):
-        if name in SALES_INTEGER_TYPES:
-            ok = integer_ok(field(i), SALES_INTEGER_TYPES[name])
-            bad_int = ~ok if bad_int is None else bad_int | ~ok
-    too_long = None
-    for i, name in enumerate(SALES_COLUMNS):
-        if name in SALES_STRING_COLUMNS:
-            t = F.char_length(field(i)) > STRING_WIDTH
-            too_long = t if too_long is None else too_long | t
-    reason = (
-        F.when(F.col("_body") == F.lit(""), F.lit("blank"))
-        .when(F.size("_fields") != n, F.lit("field_count"))
-        .when(bad_int, F.lit("bad_integer"))
-        .when(too_long, F.lit("too_long"))
-    )
-    staged = staged.withColumn("reason", reason)
-    typed = []
-    for i, name in enumerate(SALES_COLUMNS):
-        raw = F.nullif(field(i), F.lit(""))
-        value = raw.try_cast(SALES_INTEGER_TYPES[name]) if name in SALES_INTEGER_TYPES else raw
-        typed.append(F.when(F.col("reason").isNull(), value).alias(name))
-    carry = [c for c in lines.columns if c not in ("line",) and c not in SALES_COLUMNS]
-    return staged.select(*carry, "line", *typed, "reason")
+    fields = F.split(_body(F.col("line")), ",", -1)
+    parsed = F.transform(F.array(fields), _parse_fields)[0]
+    carry = [c for c in lines.columns if c != "line" and c not in SALES_COLUMNS]
+    staged = data.select(*carry, "line", parsed.alias("_p"))
+    accepted_only = F.col("_p.reason").isNull()
+    return staged.select(*carry, "line", *[F.when(accepted_only, F.col(f"_p.{c}")).alias(c) for c in SALES_COLUMNS],
+                         F.col("_p.reason").alias("reason"))
 
 
 def accepted(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:
