@@ -32,6 +32,7 @@ def extract_file_stream(spark: SparkSession, landing_dir: str, files_per_trigger
     return (spark.readStream.schema(EXTRACT_LINES)
             .option("maxFilesPerTrigger", files_per_trigger)
             .option("latestFirst", "false")
+            .option("recursiveFileLookup", "true")
             .parquet(landing_dir)
             .select(*EXTRACT_LINES.fieldNames()))
 
