@@ -24,7 +24,7 @@ from layercake.plans.model import Model
 from layercake.plans.silver import silver_table
 from layercake.schemas import BRONZE, SOURCE_TABLES
 from layercake.sources.csv_extracts import read_bronze_extract
-from layercake.sources.warehouse import Warehouse, new_run_id
+from layercake.sources.warehouse import Warehouse, attempt_id, new_run_id
 
 BRONZE_RESULT = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -85,7 +85,7 @@ def _bronze_table(spark: SparkSession, warehouse: Warehouse, extract_dir: str, t
     start = time.monotonic()
     parsed = read_bronze_extract(spark, extract_dir, table)
     staged = parsed.withColumn("load_status", F.when(F.col("reason").isNull(), "loaded").otherwise("rejected"))
-    path = warehouse.path("bronze_staging", table, f"version={run_id}")
+    path = warehouse.path("bronze_staging", table, f"version={attempt_id(run_id)}")
     obs = Observation(f"bronze_{table}_{run_id}")
     staged.observe(obs, F.count_if(F.col("reason").isNull()).alias("ok"),
                    F.count_if(F.col("reason").isNotNull()).alias("bad")) \

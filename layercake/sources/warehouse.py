@@ -59,6 +59,22 @@ def new_run_id() -> str:
     return _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def attempt_id(run_id: str) -> str:
+    """A folder name unique to one write attempt of a run, so a resumed run never meets a half-written folder."""
+    return f"{run_id}-{uuid.uuid4().hex[:6]}"
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materializes ``df`` in the session's checkpoint folder when one is set, so later passes read it back.
+
+    Without a checkpoint folder the plan is returned unchanged and later
+    passes recompute it.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
+
+
 class Warehouse:
     """Layered tables under one root folder."""
 
@@ -122,7 +138,7 @@ class Warehouse:
 
         The row count is observed during the write, without a second pass.
         """
-        path = self.path(layer, name, f"version={run_id}")
+        path = self.path(layer, name, f"version={attempt_id(run_id)}")
         obs = Observation(f"rows_{layer}_{name}_{uuid.uuid4().hex[:6]}")
         writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("errorifexists")
         if partition_by:
