@@ -160,3 +160,112 @@ def incremental_silver_sales(current_silver: DataFrame, extract_rows: DataFrame,
     untouched = current_silver.select(*SALES_COLUMNS).join(
         _extract_keys(extract_rows), ["sls_ord_num", "sls_prd_key"], "left_anti")
     return untouched.unionByName(clean_sales(extract_upserts(extract_rows), rules))
+
+
+# Persistent jobs ------------------------------------------------------------------------------------------
+
+EXTRACT_LOAD_COLUMNS = [*SF.PARSED_COLUMNS, "received_at", "line", "reason", "status"]
+
+
+def _extract_load_schema(spark):
+    from layercake.schemas import EXTRACT_LINES
+    empty = spark.createDataFrame([], EXTRACT_LINES)
+    return SF.parse_lines(empty).withColumn("status", F.lit("x")).select(*EXTRACT_LOAD_COLUMNS).schema
+
+
+def load_extract_files(lines: DataFrame, warehouse, run_id: str | None = None) -> dict:
+    """Loads every extract file whose name no earlier load took in: accepted rows to bronze, rejects to quarantine.
+
+    One pass writes the parsed lines of the new files as one committed load,
+    split by status into the bronze rows and the quarantined lines. A rerun
+    over the same files adds nothing.
+    """
+    from layercake.sources.warehouse import new_run_id
+    spark = lines.sparkSession
+    loaded = loaded_extract_lines(warehouse)
+    new = lines.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
+    parsed = SF.parse_lines(new).withColumn(
+        "status", F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")).select(*EXTRACT_LOAD_COLUMNS)
+    _, rows = warehouse.append_version("bronze", "extract_lines", parsed, run_id or new_run_id(), ["status"])
+    return {"lines": rows}
+
+
+def loaded_extract_lines(warehouse) -> DataFrame:
+    return warehouse.read_versions("bronze", "extract_lines", _extract_load_schema(warehouse.spark))
+
+
+def bronze_extract_rows(warehouse) -> DataFrame:
+    """Accepted extract rows of every committed load."""
+    return loaded_extract_lines(warehouse).where(F.col("status") == "accepted").select(*SF.PARSED_COLUMNS)
+
+
+def quarantined_extract_lines(warehouse) -> DataFrame:
+    return loaded_extract_lines(warehouse).where(F.col("status") == "rejected") \
+        .select("file_name", "line_no", "line", "reason")
+
+
+def apply_sales_corrections(warehouse, lines: DataFrame, seed: DataFrame | None = None,
+                            run_id: str | None = None) -> DataFrame:
+    """Merges the accepted rows of extract files not merged before into the bronze order lines.
+
+    The new bronze version and the list of files merged into it are written
+    together and committed as one version, so a merge is applied at most once
+    per file even when a run stops between steps. ``seed`` supplies the order
+    lines when bronze holds none yet.
+    """
+    from layercake.sources.warehouse import new_run_id
+    spark = lines.sparkSession
+    cur = warehouse.current("bronze", "crm_sales_details")
+    if cur is None:
+        if seed is None:
+            raise LookupError("no bronze order lines to merge into")
+        target, merged_files = seed.select(*SALES_COLUMNS), spark.createDataFrame([], "file_name string")
+    else:
+        target = warehouse.spark.read.parquet(cur["path"]).select(*SALES_COLUMNS)
+        merged_files = spark.read.parquet(warehouse.commit_sidecar(cur["path"], "merged_files"))
+    new_lines = lines.join(merged_files, "file_name", "left_anti")
+    if cur is not None and new_lines.limit(1).count() == 0:
+        return warehouse.spark.read.parquet(cur["path"])
+    rows = latest_extract_rows(new_lines)
+    files = merged_files.unionByName(new_lines.select("file_name").distinct())
+    run_id = run_id or new_run_id()
+    path, n = warehouse.write_version("bronze", "crm_sales_details", merge_sales_corrections(target, rows), run_id)
+    files.distinct().coalesce(1).write.mode("errorifexists").parquet(warehouse.commit_sidecar(path, "merged_files"))
+    warehouse.commit("bronze", "crm_sales_details", run_id, path, n)
+    return warehouse.spark.read.parquet(path)
+
+
+def month_partition(date_col: str = "sls_order_dt"):
+    return F.date_format(F.col(date_col), "yyyy-MM")
+
+
+def write_silver_sales_by_month(silver_sales: DataFrame, table_path: str) -> None:
+    """Writes silver sales as a table partitioned by order month, ready for in-place updates."""
+    silver_sales.select(*SALES_COLUMNS).withColumn("order_month", month_partition()) \
+        .write.mode("errorifexists").partitionBy("order_month").parquet(table_path)
+
+
+def update_silver_sales_in_place(table_path: str, extract_rows: DataFrame, staging_path: str,
+                                 rules: R.Rules = R.Rules(on_invalid_date="null")) -> int:
+    """Refreshes a silver sales table partitioned by ``order_month`` after a corrections merge.
+
+    Only the months holding a replaced line or receiving a new one are
+    recomputed: their current rows minus the replaced keys, plus the cleaned
+    winners. The recomputed months are staged first and then swapped in with
+    a dynamic partition overwrite, so untouched months are never rewritten.
+    Returns the number of rows written to the touched months.
+    """
+    spark = extract_rows.sparkSession
+    current = spark.read.parquet(table_path)
+    keys = _extract_keys(extract_rows)
+    fresh = clean_sales(extract_upserts(extract_rows), rules).withColumn("order_month", month_partition())
+    touched = current.join(keys, ["sls_ord_num", "sls_prd_key"], "left_semi").select("order_month") \
+        .unionByName(fresh.select("order_month")).distinct()
+    kept = current.join(touched, current["order_month"].eqNullSafe(touched["order_month"]), "left_semi") \
+        .join(keys, ["sls_ord_num", "sls_prd_key"], "left_anti")
+    recomputed = kept.select(*SALES_COLUMNS, "order_month").unionByName(fresh.select(*SALES_COLUMNS, "order_month"))
+    recomputed.write.mode("errorifexists").partitionBy("order_month").parquet(staging_path)
+    staged = spark.read.parquet(staging_path)
+    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("order_month") \
+        .parquet(table_path)
+    return staged.count()

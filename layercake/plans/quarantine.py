@@ -45,3 +45,17 @@ def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
     clean = checked.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
     held = checked.where(F.size("reasons") > 0)
     return clean, held
+
+
+def write_quarantine(checked: DataFrame, warehouse, run_id: str) -> str:
+    """Writes clean lines and quarantined lines (with reasons) as two tables of the silver layer.
+
+    One pass writes both, split by a status partition; each half is then
+    committed as its own table. Returns the folder holding both halves.
+    """
+    staged = checked.withColumn("status", F.when(F.size("reasons") == 0, "clean").otherwise("quarantined"))
+    path, _ = warehouse.write_version("silver", "sales_checked", staged, run_id, ["status"])
+    counts = {r["status"]: r["count"] for r in warehouse.spark.read.parquet(path).groupBy("status").count().collect()}
+    warehouse.commit("silver", "sales_clean", run_id, f"{path}/status=clean", counts.get("clean", 0))
+    warehouse.commit("silver", "sales_quarantined", run_id, f"{path}/status=quarantined", counts.get("quarantined", 0))
+    return path

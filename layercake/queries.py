@@ -26,7 +26,10 @@ from layercake.plans import quarantine as QR
 from layercake.plans.model import Model
 from layercake.plans.silver import stamp
 from layercake.sources.tables import read_table
-from layercake.sources.warehouse import Warehouse
+from layercake.schemas import SALES_COLUMNS
+from layercake.sources.warehouse import Warehouse, new_run_id
+
+EXTRACT_FILES_SCHEMA = "file_name string"
 
 
 def model(spark: SparkSession, source_dir: str, as_of: _dt.date = R.DEFAULT_AS_OF) -> Model:
@@ -479,3 +482,50 @@ def customer_clusters(spark, source_dir):
 def sales_forecast_monthly(spark, source_dir):
     """Monthly sales forecast for the year after the scope."""
     return AN.sales_forecast_monthly(model(spark, source_dir).in_scope())
+
+
+# Persistent jobs behind the queries ------------------------------------------------------------------------
+
+def _job_warehouse(spark: SparkSession, source_dir: str, job: str) -> Warehouse:
+    base = Warehouse.for_source(spark, source_dir)
+    return Warehouse(spark, base.path("jobs", job))
+
+
+def load_sales_extract_files_into_bronze(spark, source_dir):
+    """Loads every extract file not loaded before into bronze (rejects quarantined) and returns the bronze rows."""
+    wh = _job_warehouse(spark, source_dir, "extract_load")
+    EX.load_extract_files(_lines(spark, source_dir), wh)
+    return EX.bronze_extract_rows(wh)
+
+
+def merge_sales_corrections_into_bronze(spark, source_dir):
+    """Applies the corrections of extract files not merged before to the bronze order lines and returns them."""
+    wh = _job_warehouse(spark, source_dir, "corrections")
+    seed = read_table(spark, source_dir, "crm_sales_details")
+    return EX.apply_sales_corrections(wh, _lines(spark, source_dir), seed=seed).select(*SALES_COLUMNS)
+
+
+def incremental_silver_sales_in_place(spark, source_dir):
+    """Keeps a month-partitioned silver sales table current with the extract corrections, updating touched months only."""
+    wh = _job_warehouse(spark, source_dir, "silver_sales_by_month")
+    table = wh.path("silver", "crm_sales_details")
+    m = model(spark, source_dir)
+    applied = wh.read_versions("log", "applied_files", EXTRACT_FILES_SCHEMA)
+    if not wh.exists("silver", "crm_sales_details_by_month"):
+        EX.write_silver_sales_by_month(m.sales_lenient(), table)
+        wh.commit("silver", "crm_sales_details_by_month", "initial", table, 0)
+    lines = _lines(spark, source_dir).join(applied, "file_name", "left_anti")
+    if lines.limit(1).count() > 0:
+        run_id = new_run_id()
+        EX.update_silver_sales_in_place(table, EX.latest_extract_rows(lines), wh.path("staging", run_id),
+                                        m.rules(on_invalid_date="null"))
+        wh.append_version("log", "applied_files", lines.select("file_name").distinct(), run_id)
+    return spark.read.parquet(table).select(*SALES_COLUMNS)
+
+
+def quarantine_sales_tables(spark, source_dir):
+    """Writes clean and quarantined silver sales lines as two tables and returns the checked lines."""
+    checked = quarantine_sales(spark, source_dir)
+    wh = _job_warehouse(spark, source_dir, "quarantine")
+    path = QR.write_quarantine(checked, wh, new_run_id())
+    return spark.read.parquet(path).select(*SALES_COLUMNS, "reasons")

@@ -158,6 +158,37 @@ class Warehouse:
         self.commit(layer, name, run_id, path, rows)
         return rows
 
+    def commit_sidecar(self, version_path: str, name: str) -> str:
+        """A folder inside a version that travels with its commit; names starting with '_' are not table data."""
+        return f"{version_path}/_{name}"
+
+    # Committed appends ------------------------------------------------------------------------------
+
+    def append_version(self, layer: str, name: str, df: DataFrame, run_id: str,
+                       partition_by: list[str] | None = None) -> tuple[str, int]:
+        """Adds ``df`` to an append-only table as one committed load; returns its path and row count.
+
+        Readers see a load only after its commit record exists, so a load that
+        fails half-way adds nothing.
+        """
+        path, rows = self.write_version(layer, name, df, run_id, partition_by)
+        self.commit(f"{layer}+", name, run_id, path, rows)
+        return path, rows
+
+    def committed_paths(self, layer: str, name: str) -> list[str]:
+        log = self._commit_log()
+        if log is None:
+            return []
+        rows = log.where((F.col("layer") == f"{layer}+") & (F.col("table_name") == name)).select("path").collect()
+        return sorted(r["path"] for r in rows)
+
+    def read_versions(self, layer: str, name: str, schema: T.StructType) -> DataFrame:
+        """Every committed load of an append-only table; empty with ``schema`` when there is none."""
+        paths = self.committed_paths(layer, name)
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).option("basePath", self.path(layer, name)).parquet(*paths)
+
     # Append-only tables -----------------------------------------------------------------------------
 
     def append(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
