@@ -181,9 +181,9 @@ def check_t17(spark, source_dir):
 
 
 def quality_report(spark, source_dir):
-    """All seventeen checks counted in one report."""
+    """All seventeen checks counted in one report, written as a table of the quality layer."""
     m = model(spark, source_dir)
-    return QP.quality_report(m.silver_all(), m.as_of)
+    return _written(spark, source_dir, "quality", "quality_report", QP.quality_report(m.silver_all(), m.as_of))
 
 
 def check_padding_both_ends(spark, source_dir):
@@ -203,19 +203,28 @@ def check_referential_integrity(spark, source_dir):
 
 # Gold ---------------------------------------------------------------------------------------------------
 
+def _written(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame,
+             partition_by: list[str] | None = None) -> DataFrame:
+    """Replaces table ``layer.name`` of the session's warehouse with ``df`` and returns the stored rows."""
+    wh = Warehouse.for_source(spark, source_dir)
+    wh.replace(layer, name, df, new_run_id(), partition_by)
+    return wh.read(layer, name).select(*[c for c in df.columns if c not in (partition_by or [])])
+
+
 def dim_customer(spark, source_dir):
-    """The customer dimension."""
-    return model(spark, source_dir).dim_customer()
+    """The customer dimension, written to the gold layer."""
+    return _written(spark, source_dir, "gold", "dim_customer", model(spark, source_dir).dim_customer())
 
 
 def dim_product(spark, source_dir):
-    """The product dimension."""
-    return model(spark, source_dir).dim_product()
+    """The product dimension, written to the gold layer."""
+    return _written(spark, source_dir, "gold", "dim_product", model(spark, source_dir).dim_product())
 
 
 def fact_sales(spark, source_dir):
-    """The sales fact."""
-    return model(spark, source_dir).fact_sales()
+    """The sales fact, written to the gold layer partitioned by order year."""
+    fact = model(spark, source_dir).fact_sales().withColumn("order_year", F.year("order_date"))
+    return _written(spark, source_dir, "gold", "fact_sales", fact, ["order_year"])
 
 
 def sales_in_scope(spark, source_dir):

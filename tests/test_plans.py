@@ -15,7 +15,9 @@ from layercake.sources.warehouse import Warehouse
 from tests.conftest import data_dir
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
-WRITERS = {"load_silver", "publish_report_views"}
+WRITERS = {"load_silver", "publish_report_views", "quality_report", "dim_customer", "dim_product", "fact_sales",
+           "load_sales_extract_files_into_bronze", "merge_sales_corrections_into_bronze",
+           "incremental_silver_sales_in_place", "quarantine_sales_tables"}
 READ_ONLY = sorted(n for n, f in vars(q).items()
                    if callable(f) and getattr(f, "__module__", "") == q.__name__ and not n.startswith("_")
                    and n not in WRITERS and n != "model")
