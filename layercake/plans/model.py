@@ -118,6 +118,8 @@ class Model:
             "sales_by_age_band": lambda: reports.sales_by_age_band(s(), self.dim_customer(), self.as_of),
             "sales_by_gender_marital": lambda: reports.sales_by_gender_marital(s(), self.dim_customer()),
             "sales_by_product_line": lambda: reports.sales_by_product_line(s(), self.dim_product()),
+            "monthly_sales_by_category": lambda: reports.monthly_sales_by_category(s()),
+            "customer_churn_risk": lambda: reports.customer_churn_risk(s(), self.as_of),
         }
         return self._once(("report", name), builders[name])
 
@@ -128,5 +130,6 @@ REPORT_NAMES = (
     "top_products_by_category", "top_customers", "sales_rollup_by_category", "customer_360",
     "sales_pivot_category_year", "sales_cube_country_year", "yoy_growth_by_category",
     "cohort_retention_monthly", "repeat_purchase_gaps", "order_value_percentiles", "shipping_lead_times",
-    "sales_by_age_band", "sales_by_gender_marital", "sales_by_product_line",
+    "sales_by_age_band", "sales_by_gender_marital", "sales_by_product_line", "monthly_sales_by_category",
+    "customer_churn_risk",
 )

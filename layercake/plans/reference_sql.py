@@ -692,3 +692,28 @@ _VIEWS = ("sales_by_product", "sales_by_region", "sales_by_month", "sales_by_qua
           "customer_behavior", "customer_segments", "sales_trend_monthly", "sales_trend_yearly", "key_metrics")
 QUERIES["publish_report_views"] = "\nUNION ALL\n".join(
     f"SELECT '{v}' AS view_name, (SELECT count(*) FROM ({QUERIES[v]})) AS rows" for v in _VIEWS)
+
+
+# Reports added beyond the original report list.
+QUERIES["monthly_sales_by_category"] = """
+WITH c AS (SELECT DISTINCT category FROM sales_in_scope),
+m AS (SELECT CAST(d AS DATE) AS period_start FROM range(DATE '2020-01-01', DATE '2025-01-01', INTERVAL 1 MONTH) t(d)),
+s AS (SELECT category, CAST(date_trunc('month', order_date) AS DATE) AS p, sum(sales_amount) AS v, count(*) AS n
+      FROM sales_in_scope GROUP BY 1, 2),
+f AS (SELECT c.category, m.period_start, coalesce(s.v, 0)::BIGINT AS total_sales, coalesce(s.n, 0)::BIGINT AS order_lines
+      FROM c, m LEFT JOIN s ON s.category IS NOT DISTINCT FROM c.category AND s.p = m.period_start)
+SELECT *, CASE WHEN sum(total_sales) OVER (PARTITION BY period_start) <> 0
+               THEN total_sales::DOUBLE / sum(total_sales) OVER (PARTITION BY period_start) END AS share_of_month
+FROM f
+"""
+
+QUERIES["customer_churn_risk"] = f"""
+WITH g AS ({QUERIES['repeat_purchase_gaps']}),
+l AS (SELECT customer_id, max(order_date) AS last_order_date FROM sales_in_scope
+      WHERE customer_id IS NOT NULL GROUP BY customer_id)
+SELECT g.customer_id, g.order_days, g.avg_gap_days, l.last_order_date,
+       CAST({AS_OF} - l.last_order_date AS INTEGER) AS days_since_last,
+       CASE WHEN g.avg_gap_days > 0 THEN ({AS_OF} - l.last_order_date) / g.avg_gap_days END AS gap_ratio,
+       CASE WHEN g.avg_gap_days > 0 THEN ({AS_OF} - l.last_order_date) / g.avg_gap_days > 2.0 END AS at_risk
+FROM g JOIN l USING (customer_id)
+"""

@@ -201,7 +201,9 @@ def yoy_growth_by_category(scope: DataFrame, first_year: int = R.SCOPE_FIRST_YEA
     per = scope.groupBy("category", F.year("order_date").alias("year")).agg(F.sum("sales_amount").alias("_s"))
     grid = scope.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
-    full = grid.join(per, ["category", "year"], "left").select(
+    per = per.withColumnRenamed("category", "_pc").withColumnRenamed("year", "_py")
+    on = grid["category"].eqNullSafe(per["_pc"]) & (grid["year"] == per["_py"])
+    full = grid.join(per, on, "left").select(
         "category", "year", F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("total_sales"))
     wc = Window.partitionBy("category").orderBy("year")
     wy = Window.partitionBy("year")
@@ -367,3 +369,42 @@ def customer_360(customers: DataFrame, behavior: DataFrame) -> DataFrame:
         F.coalesce(F.col("orders"), F.lit(0)).cast("bigint").alias("orders"),
         "total_sales", "first_order_date", "last_order_date", "segment",
     )
+
+
+def monthly_sales_by_category(scope: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
+                              last_year: int = R.SCOPE_LAST_YEAR) -> DataFrame:
+    """Sales and lines for every category and month of the scope, empty months as 0, with the category's share.
+
+    The grid of months is generated per distinct category (an explode, not a
+    join of two tables), then matched to the grouped totals on a NULL-safe key.
+    """
+    per = scope.groupBy(F.col("category").alias("_c"), F.trunc("order_date", "month").alias("_m")).agg(
+        F.sum("sales_amount").alias("_s"), F.count(F.lit(1)).alias("_n"))
+    grid = scope.select("category").distinct().select(
+        "category", F.explode(F.sequence(F.lit(_dt.date(first_year, 1, 1)), F.lit(_dt.date(last_year, 12, 1)),
+                                         F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
+    on = grid["category"].eqNullSafe(per["_c"]) & (grid["period_start"] == per["_m"])
+    full = grid.join(per, on, "left").select(
+        "category", "period_start",
+        F.coalesce(F.col("_s"), F.lit(0)).cast("bigint").alias("total_sales"),
+        F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("order_lines"))
+    month_total = F.sum("total_sales").over(Window.partitionBy("period_start"))
+    return full.withColumn("share_of_month", F.when(month_total != 0, F.col("total_sales") / month_total))
+
+
+def customer_churn_risk(scope: DataFrame, as_of: _dt.date = R.DEFAULT_AS_OF, factor: float = 2.0) -> DataFrame:
+    """Customers whose time since their last order is long against their own usual repeat gap.
+
+    ``gap_ratio`` is days since the last order divided by the customer's mean
+    gap between order days; ``at_risk`` marks ratios above ``factor``. Both are
+    NULL for customers with a single order day, who have no usual gap yet.
+    """
+    gaps = repeat_purchase_gaps(scope)
+    last = scope.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.max("order_date").alias("last_order_date"))
+    joined = gaps.join(last, "customer_id")
+    days = F.datediff(F.lit(as_of), F.col("last_order_date"))
+    ratio = F.when(F.col("avg_gap_days") > 0, days / F.col("avg_gap_days"))
+    return joined.select(
+        "customer_id", "order_days", "avg_gap_days", "last_order_date", days.alias("days_since_last"),
+        ratio.alias("gap_ratio"), (ratio > F.lit(factor)).alias("at_risk"))

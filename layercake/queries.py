@@ -356,6 +356,16 @@ def sales_by_product_line(spark, source_dir):
     return _report("sales_by_product_line", spark, source_dir)
 
 
+def monthly_sales_by_category(spark, source_dir):
+    """Sales per category and month of the scope, empty months filled, with the category's share of the month."""
+    return _report("monthly_sales_by_category", spark, source_dir)
+
+
+def customer_churn_risk(spark, source_dir):
+    """Customers whose time since the last order is long against their own usual repeat gap."""
+    return _report("customer_churn_risk", spark, source_dir)
+
+
 # Daily extract files --------------------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, source_dir: str) -> DataFrame:
