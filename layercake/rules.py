@@ -1,7 +1,7 @@
 """Cleansing rules: code maps, thresholds and the two rule presets.
 
-The silver load can follow the cleansing code exactly as it has always run
-(``AS_WRITTEN``) or the behaviour its comments describe (``AS_DOCUMENTED``).
+The silver load keeps its long-standing cleansing behaviour (``AS_WRITTEN``)
+or applies the documented intent where the two differ (``AS_DOCUMENTED``).
 The presets differ in which duplicate customer survives, how product end
 dates are derived, whether an impossible integer date fails the load, and
 whether quality checks notice trailing spaces.
