@@ -6,7 +6,7 @@ file name, its arrival time, the line number and the text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from layercake import rules as R
@@ -117,24 +117,38 @@ def latest_extract_rows(lines: DataFrame) -> DataFrame:
     return SF.accepted(SF.parse_lines(lines), keep=["received_at"])
 
 
+def _keyed() -> Column:
+    return F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()
+
+
 def extract_upserts(extract_rows: DataFrame) -> DataFrame:
     """What an extract contributes to the order lines: one winning row per key, plus rows with a NULL key part.
 
     Per (order number, product key) the row received last wins, ties by the
-    greatest file name, then line number. The winner is a grouped maximum,
-    combined on the map side.
+    greatest file name, then line number. A row with a NULL key part groups
+    on its own file and line number, so one grouped maximum, combined on the
+    map side, yields both the winners and the unkeyed rows in a single pass.
+    Output: the nine sales columns and ``keyed``.
     """
-    keyed = extract_rows.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull())
-    winners = keyed.groupBy("sls_ord_num", "sls_prd_key").agg(
-        F.max(F.struct("received_at", "file_name", "line_no", *SALES_COLUMNS[2:])).alias("w")
-    ).select("sls_ord_num", "sls_prd_key", *[F.col(f"w.{c}").alias(c) for c in SALES_COLUMNS[2:]])
-    unkeyed = extract_rows.where(F.col("sls_ord_num").isNull() | F.col("sls_prd_key").isNull()).select(*SALES_COLUMNS)
-    return winners.select(*SALES_COLUMNS).unionByName(unkeyed)
+    keyed = _keyed()
+    group = F.struct(F.when(keyed, F.col("sls_ord_num")).alias("o"), F.when(keyed, F.col("sls_prd_key")).alias("p"),
+                     F.when(~keyed, F.col("file_name")).alias("f"), F.when(~keyed, F.col("line_no")).alias("l"))
+    best = extract_rows.groupBy(group.alias("_g")).agg(
+        F.max(F.struct("received_at", "file_name", "line_no", *SALES_COLUMNS)).alias("_w"))
+    return best.select(*[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS],
+                       (F.col("_g.o").isNotNull()).alias("keyed"))
 
 
-def _extract_keys(extract_rows: DataFrame) -> DataFrame:
-    return extract_rows.where(F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()) \
-        .select("sls_ord_num", "sls_prd_key").distinct()
+def merge_upserts(target: DataFrame, upserts: DataFrame) -> DataFrame:
+    """Target rows whose key no upsert holds, unchanged, plus every upsert row.
+
+    Target rows with a NULL key part can match nothing, so they bypass the
+    anti-join instead of all hashing to one shuffle partition.
+    """
+    keys = upserts.where("keyed").select("sls_ord_num", "sls_prd_key")
+    rows = target.select(*SALES_COLUMNS)
+    kept = rows.where(_keyed()).join(keys, ["sls_ord_num", "sls_prd_key"], "left_anti")
+    return kept.unionByName(rows.where(~_keyed())).unionByName(upserts.select(*SALES_COLUMNS))
 
 
 def merge_sales_corrections(target: DataFrame, extract_rows: DataFrame) -> DataFrame:
@@ -143,10 +157,10 @@ def merge_sales_corrections(target: DataFrame, extract_rows: DataFrame) -> DataF
     Each extract winner replaces every target row with its key; target rows
     with other keys stay unchanged, repeats included; extract rows with a
     NULL key part never match and are added as they are. Keys compare
-    exactly, so case and spaces matter.
+    exactly, so case and spaces matter. The key list for the anti-join is
+    taken from the same aggregate as the winners, so Spark computes it once.
     """
-    kept = target.select(*SALES_COLUMNS).join(_extract_keys(extract_rows), ["sls_ord_num", "sls_prd_key"], "left_anti")
-    return kept.unionByName(extract_upserts(extract_rows))
+    return merge_upserts(target, extract_upserts(extract_rows))
 
 
 def incremental_silver_sales(current_silver: DataFrame, extract_rows: DataFrame,
@@ -157,9 +171,9 @@ def incremental_silver_sales(current_silver: DataFrame, extract_rows: DataFrame,
     equals keeping the current silver rows whose key the extract does not
     touch and cleaning only the extract's winners and unkeyed rows.
     """
-    untouched = current_silver.select(*SALES_COLUMNS).join(
-        _extract_keys(extract_rows), ["sls_ord_num", "sls_prd_key"], "left_anti")
-    return untouched.unionByName(clean_sales(extract_upserts(extract_rows), rules))
+    upserts = extract_upserts(extract_rows)
+    return merge_upserts(current_silver, clean_sales(upserts.select(*SALES_COLUMNS), rules).withColumn(
+        "keyed", F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()))
 
 
 # Persistent jobs ------------------------------------------------------------------------------------------
@@ -210,10 +224,12 @@ def apply_sales_corrections(warehouse, lines: DataFrame, seed: DataFrame | None
 
     The new bronze version and the list of files merged into it are written
     together and committed as one version, so a merge is applied at most once
-    per file even when a run stops between steps. ``seed`` supplies the order
-    lines when bronze holds none yet.
+    per file even when a run stops between steps. The extract's winning rows
+    are staged once and read back, as both the anti-join keys and the added
+    rows come from them. ``seed`` supplies the order lines when bronze holds
+    none yet.
     """
-    from layercake.sources.warehouse import new_run_id
+    from layercake.sources.warehouse import attempt_id, new_run_id
     spark = lines.sparkSession
     cur = warehouse.current("bronze", "crm_sales_details")
     if cur is None:
@@ -226,10 +242,12 @@ def apply_sales_corrections(warehouse, lines: DataFrame, seed: DataFrame | None
     new_lines = lines.join(merged_files, "file_name", "left_anti")
     if cur is not None and new_lines.limit(1).count() == 0:
         return warehouse.spark.read.parquet(cur["path"])
-    rows = latest_extract_rows(new_lines)
     files = merged_files.unionByName(new_lines.select("file_name").distinct())
     run_id = run_id or new_run_id()
-    path, n = warehouse.write_version("bronze", "crm_sales_details", merge_sales_corrections(target, rows), run_id)
+    staged = warehouse.path("bronze_staging", "sales_upserts", f"version={attempt_id(run_id)}")
+    extract_upserts(latest_extract_rows(new_lines)).write.mode("errorifexists").parquet(staged)
+    upserts = spark.read.parquet(staged)
+    path, n = warehouse.write_version("bronze", "crm_sales_details", merge_upserts(target, upserts), run_id)
     files.distinct().coalesce(1).write.mode("errorifexists").parquet(warehouse.commit_sidecar(path, "merged_files"))
     warehouse.commit("bronze", "crm_sales_details", run_id, path, n)
     return warehouse.spark.read.parquet(path)
@@ -257,8 +275,9 @@ def update_silver_sales_in_place(table_path: str, extract_rows: DataFrame, stagi
     """
     spark = extract_rows.sparkSession
     current = spark.read.parquet(table_path)
-    keys = _extract_keys(extract_rows)
-    fresh = clean_sales(extract_upserts(extract_rows), rules).withColumn("order_month", month_partition())
+    upserts = extract_upserts(extract_rows)
+    keys = upserts.where("keyed").select("sls_ord_num", "sls_prd_key")
+    fresh = clean_sales(upserts.select(*SALES_COLUMNS), rules).withColumn("order_month", month_partition())
     touched = current.join(keys, ["sls_ord_num", "sls_prd_key"], "left_semi").select("order_month") \
         .unionByName(fresh.select("order_month")).distinct()
     kept = current.join(touched, current["order_month"].eqNullSafe(touched["order_month"]), "left_semi") \
