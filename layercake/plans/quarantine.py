@@ -13,28 +13,39 @@ REASONS = ("amount_inconsistent", "due_before_order", "no_order_date", "ship_bef
            "unknown_customer", "unknown_product")
 
 
+def _orphans(sales: DataFrame, key: str, parents: DataFrame, parent_key: str, flag: str) -> DataFrame:
+    """The non-NULL values of ``key`` used by sales lines that no parent row holds, flagged.
+
+    Built from the distinct keys the lines use (combined on the map side), so
+    it is as large as the set of unknown keys, not as the sales lines.
+    """
+    used = sales.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
+    known = parents.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull())
+    return used.join(known, "_k", "left_anti").select(F.col("_k").alias(f"{flag}_key"), F.lit(True).alias(flag))
+
+
 def quarantine_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every silver sales line with the sorted list of reasons it fails; an empty list marks a clean line.
 
-    Parent lookups join against the distinct parent keys only. Where one
-    customer holds a large share of the lines, adaptive execution splits the
-    skewed join partition, or broadcasts the key list when it is small.
+    Parent lookups join the lines only to the keys that have no parent.
+    That set is usually small, so adaptive execution broadcasts it once
+    measured and the lines are never shuffled; when it is large the join is
+    shuffled and skewed partitions are split.
     """
-    cust_keys = customers.select(F.col("cst_id").alias("_cid")).where(F.col("_cid").isNotNull()).distinct() \
-        .withColumn("_cfound", F.lit(True))
-    prod_keys = products.select(F.col("prd_key").alias("_pkey")).where(F.col("_pkey").isNotNull()).distinct() \
-        .withColumn("_pfound", F.lit(True))
-    joined = sales.select(*SALES_COLUMNS) \
-        .join(cust_keys, F.col("sls_cust_id") == F.col("_cid"), "left") \
-        .join(prod_keys, F.col("sls_prd_key") == F.col("_pkey"), "left")
+    lines = sales.select(*SALES_COLUMNS)
+    no_cust = _orphans(lines, "sls_cust_id", customers, "cst_id", "_corphan")
+    no_prod = _orphans(lines, "sls_prd_key", products, "prd_key", "_porphan")
+    joined = lines \
+        .join(no_cust, F.col("sls_cust_id") == F.col("_corphan_key"), "left") \
+        .join(no_prod, F.col("sls_prd_key") == F.col("_porphan_key"), "left")
     order_dt = F.col("sls_order_dt")
     checks = {
         "no_order_date": order_dt.isNull(),
         "ship_before_order": F.coalesce(F.col("sls_ship_dt") < order_dt, F.lit(False)),
         "due_before_order": F.coalesce(F.col("sls_due_dt") < order_dt, F.lit(False)),
         "amount_inconsistent": amount_inconsistent("sls_sales", "sls_quantity", "sls_price"),
-        "unknown_customer": F.col("_cfound").isNull(),
-        "unknown_product": F.col("_pfound").isNull(),
+        "unknown_customer": F.col("sls_cust_id").isNull() | F.col("_corphan").isNotNull(),
+        "unknown_product": F.col("sls_prd_key").isNull() | F.col("_porphan").isNotNull(),
     }
     reasons = F.filter(F.array(*[F.when(checks[r], F.lit(r)) for r in REASONS]), lambda x: x.isNotNull())
     return joined.select(*SALES_COLUMNS, reasons.alias("reasons"))

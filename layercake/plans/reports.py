@@ -314,47 +314,62 @@ def age_band(age_col: str = "age"):
     return F.when(F.col(age_col).isNull(), F.lit("unknown")).otherwise(expr)
 
 
-def _with_customer(scope: DataFrame, customers: DataFrame, cols) -> DataFrame:
+def _per_key(scope: DataFrame, key: str) -> DataFrame:
+    """Partial totals per key (NULL keys forming one group), combined on the map side before any join."""
+    return scope.groupBy(key).agg(
+        F.sum("sales_amount").alias("_sales"),
+        F.sum("quantity").alias("_qty"),
+        F.count(F.lit(1)).alias("_lines"),
+    )
+
+
+def _per_customer_with(scope: DataFrame, customers: DataFrame, cols) -> DataFrame:
+    """Per-customer partial totals joined to the customer dimension: one row per customer on both sides."""
     dims = customers.select(F.col("customer_id").alias("_cid"), *cols, F.lit(True).alias("_cmatch"))
-    return scope.join(dims, scope["customer_id"] == dims["_cid"], "left")
+    per = _per_key(scope, "customer_id")
+    return per.join(dims, per["customer_id"] == dims["_cid"], "left")
 
 
-def sales_by_age_band(scope: DataFrame, customers: DataFrame, as_of: _dt.date = R.DEFAULT_AS_OF) -> DataFrame:
-    """Sales, customers and lines per age band on ``as_of``."""
-    joined = _with_customer(scope, customers, ["birthdate"])
-    age = C.whole_years("birthdate", as_of)
-    return joined.withColumn("age", age).groupBy(age_band("age").alias("age_band")).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.count(F.lit(1)).alias("order_lines"),
+def _band_totals(grouped) -> DataFrame:
+    return grouped.agg(
+        F.count("customer_id").alias("customers"),
+        F.sum("_sales").alias("total_sales"),
+        F.sum("_lines").alias("order_lines"),
     )
 
 
+def sales_by_age_band(scope: DataFrame, customers: DataFrame, as_of: _dt.date = R.DEFAULT_AS_OF) -> DataFrame:
+    """Sales, customers and lines per age band on ``as_of``.
+
+    Lines are first totalled per customer, so the dimension join sees one
+    row per customer however many lines the busiest customer holds.
+    """
+    joined = _per_customer_with(scope, customers, ["birthdate"]).withColumn("age", C.whole_years("birthdate", as_of))
+    return _band_totals(joined.groupBy(age_band("age").alias("age_band")))
+
+
 def sales_by_gender_marital(scope: DataFrame, customers: DataFrame) -> DataFrame:
-    """Sales, customers and lines per customer gender and marital status."""
-    joined = _with_customer(scope, customers, ["gender", "marital_status"])
+    """Sales, customers and lines per customer gender and marital status, totalled per customer first."""
+    joined = _per_customer_with(scope, customers, ["gender", "marital_status"])
     matched = F.col("_cmatch").isNotNull()
-    return joined.groupBy(
+    return _band_totals(joined.groupBy(
         F.when(matched, F.col("gender")).otherwise(F.lit(R.UNKNOWN)).alias("gender"),
         F.when(matched, F.col("marital_status")).otherwise(F.lit(R.UNKNOWN)).alias("marital_status"),
-    ).agg(
-        F.count_distinct("customer_id").alias("customers"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.count(F.lit(1)).alias("order_lines"),
-    )
+    ))
 
 
 def sales_by_product_line(scope: DataFrame, products: DataFrame) -> DataFrame:
-    """Products, sales, quantity and lines per product line."""
+    """Products, sales, quantity and lines per product line, totalled per product key first."""
     dims = products.select(F.col("product_key").alias("_pkey"), F.col("product_line").alias("_line"),
                            F.lit(True).alias("_pmatch"))
-    joined = scope.join(dims, scope["product_key"] == dims["_pkey"], "left")
+    per = _per_key(scope, "product_key")
+    joined = per.join(dims, per["product_key"] == dims["_pkey"], "left")
     line = F.when(F.col("_pmatch").isNotNull(), F.col("_line")).otherwise(F.lit(R.UNKNOWN))
     return joined.groupBy(line.alias("product_line")).agg(
-        F.count_distinct("product_key").alias("products"),
-        F.sum("sales_amount").alias("total_sales"),
-        F.sum("quantity").alias("total_quantity"),
-        F.count(F.lit(1)).alias("order_lines"),
+        F.count("product_key").alias("products"),
+        F.sum("_sales").alias("total_sales"),
+        F.sum("_qty").alias("total_quantity"),
+        F.sum("_lines").alias("order_lines"),
     )
 
 
