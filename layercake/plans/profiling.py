@@ -38,36 +38,39 @@ def bronze_silver_reconciliation(bronze: Callable[[str], DataFrame], silver: Map
 def column_profile(table_name: str, df: DataFrame) -> DataFrame:
     """Per column: rows, NULLs, distinct values and, for strings, blanks, padded values and lengths.
 
-    The table is unpivoted into (column, value) once, so one scan feeds every
-    column; distinct values come from a second, map-side combined aggregate
-    over (column, value).
+    Counts and lengths come from one wide aggregate over the table, whose
+    single result row is then unpivoted. Only the distinct counts need the
+    table unpivoted into (column, value) pairs, which a map-side combined
+    aggregate reduces to distinct pairs before the shuffle.
     """
     fields = df.schema.fields
     is_str = {f.name: isinstance(f.dataType, T.StringType) for f in fields}
+    stats = []
+    for f in fields:
+        c = F.col(f.name)
+        text = is_str[f.name]
+        stats.append(F.struct(
+            F.lit(f.name).alias("column_name"),
+            F.count_if(c.isNull()).alias("nulls"),
+            (F.count_if(F.trim(c) == F.lit("")) if text else F.lit(None).cast("bigint")).alias("blanks"),
+            (F.count_if(c.startswith(" ") | c.endswith(" ")) if text else F.lit(None).cast("bigint")).alias("padded"),
+            (F.min(F.char_length(c)) if text else F.lit(None).cast("int")).alias("min_length"),
+            (F.max(F.char_length(c)) if text else F.lit(None).cast("int")).alias("max_length"),
+        ).alias(f.name))
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *stats)
+    per_column = wide.select("_rows", F.explode(F.array(*[F.col(f.name) for f in fields])).alias("x")) \
+        .select(F.col("_rows").alias("rows"), "x.*")
     long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v"),
-                 F.lit(is_str[f.name]).alias("s"))
-        for f in fields])).alias("x")).select("x.*")
-    stats = long.groupBy("column_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_if(F.col("v").isNull()).alias("nulls"),
-        F.first("s").alias("s"),
-        F.count_if(F.trim(F.col("v")) == F.lit("")).alias("_blanks"),
-        F.count_if(F.col("v").startswith(" ") | F.col("v").endswith(" ")).alias("_padded"),
-        F.min(F.char_length("v")).alias("_minl"),
-        F.max(F.char_length("v")).alias("_maxl"),
-    )
-    distinct = long.where(F.col("v").isNotNull()).groupBy("column_name", "v").agg(F.lit(1).alias("one")) \
+        F.struct(F.lit(f.name).alias("column_name"), F.col(f.name).cast("string").alias("v")) for f in fields
+    ])).alias("x")).select("x.*").where(F.col("v").isNotNull())
+    distinct = long.groupBy("column_name", "v").agg(F.lit(1).alias("one")) \
         .groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
-    out = stats.join(distinct, "column_name", "left")
-    s = F.col("s")
+    out = per_column.join(distinct, "column_name", "left")
     return out.select(
         F.lit(table_name).alias("table_name"), "column_name", "rows", "nulls",
         F.coalesce(F.col("distinct_values"), F.lit(0)).cast("bigint").alias("distinct_values"),
-        F.when(s, F.col("_blanks")).alias("blanks"),
-        F.when(s, F.col("_padded")).alias("padded"),
-        F.when(s, F.col("_minl")).cast("int").alias("min_length"),
-        F.when(s, F.col("_maxl")).cast("int").alias("max_length"),
+        "blanks", "padded", F.col("min_length").cast("int").alias("min_length"),
+        F.col("max_length").cast("int").alias("max_length"),
     )
 
 
