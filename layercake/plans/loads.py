@@ -75,6 +75,16 @@ def create_layers(spark: SparkSession, layers=("bronze", "silver", "gold")) -> N
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
 
 
+def define_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
+    """Creates the six bronze tables and six silver tables empty, with their declared schemas."""
+    run_id = run_id or new_run_id()
+    spark = warehouse.spark
+    for table in SOURCE_TABLES:
+        warehouse.define_table("bronze", table, BRONZE[table], run_id)
+        empty = silver_table(table, spark.createDataFrame([], BRONZE[table]), R.AS_WRITTEN, _dt.datetime(2000, 1, 1))
+        warehouse.define_table("silver", table, empty.schema, run_id)
+
+
 def _error_text(exc: BaseException) -> str:
     return f"{type(exc).__name__}: {exc}".split("\n")[0][:1000]
 

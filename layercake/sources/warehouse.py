@@ -158,6 +158,10 @@ class Warehouse:
         self.commit(layer, name, run_id, path, rows)
         return rows
 
+    def define_table(self, layer: str, name: str, schema: T.StructType, run_id: str) -> None:
+        """Creates a table empty with ``schema``, replacing its current version if there is one."""
+        self.replace(layer, name, self.spark.createDataFrame([], schema), run_id)
+
     def commit_sidecar(self, version_path: str, name: str) -> str:
         """A folder inside a version that travels with its commit; names starting with '_' are not table data."""
         return f"{version_path}/_{name}"

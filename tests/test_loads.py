@@ -144,3 +144,15 @@ def test_refresh_resumes_after_a_stop(spark):
     commits = spark.read.parquet(wh.path("_commits"))
     assert commits.where("layer = 'bronze' AND table_name = 'crm_cust_info'").count() == 1
     assert spark.sql("SELECT count(*) FROM gold.key_metrics").collect()[0][0] == 1
+
+
+def test_tables_are_defined_empty_with_their_schemas(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    loads.create_layers(spark)
+    loads.define_tables(wh)
+    assert loads.read_bronze(wh, "crm_sales_details").schema == BRONZE["crm_sales_details"]
+    silver = wh.read("silver", "crm_prd_info")
+    assert silver.count() == 0
+    assert silver.columns == ["prd_id", "cat_id", "prd_key", "prd_nm", "prd_cost", "prd_line", "prd_start_dt",
+                              "prd_end_dt", "dwh_create_date"]
+    assert dict(silver.dtypes)["dwh_create_date"] == "timestamp_ntz"
