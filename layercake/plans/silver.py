@@ -83,14 +83,15 @@ def clean_products(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN) -> DataFram
     )
 
 
-def clean_sales(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN) -> DataFrame:
+def clean_sales(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN, carry: tuple[str, ...] = ()) -> DataFrame:
     """Integer dates become dates; amounts are repaired; missing prices are derived.
 
     The amount is replaced by quantity x |price| when it is NULL, at most 0 or
     definitely unequal to that product. A NULL or non-positive price becomes
     the repaired amount divided by quantity, truncated toward zero. An
     impossible ``yyyyMMdd`` value fails the job unless
-    ``rules.on_invalid_date == "null"``.
+    ``rules.on_invalid_date == "null"``. Columns named in ``carry`` pass
+    through unchanged after the sales columns.
     """
     new_amount = C.repaired_amount("sls_sales", "sls_quantity", "sls_price")
     staged = bronze.select(
@@ -99,12 +100,14 @@ def clean_sales(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN) -> DataFrame:
         new_amount.alias("_new_sales"),
         "sls_quantity",
         "sls_price",
+        *carry,
     )
     return staged.select(
         "sls_ord_num", "sls_prd_key", "sls_cust_id", "sls_order_dt", "sls_ship_dt", "sls_due_dt",
         F.col("_new_sales").alias("sls_sales"),
         "sls_quantity",
         C.derived_price("sls_price", F.col("_new_sales"), "sls_quantity").alias("sls_price"),
+        *carry,
     )
 
 

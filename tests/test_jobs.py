@@ -41,7 +41,28 @@ def test_corrections_merge_once_per_file_in_arrival_order(spark):
     EX.apply_sales_corrections(wh, lines.where(F.col("file_name").isin(order[:5])), seed=target)
     EX.apply_sales_corrections(wh, lines, seed=target)
     again = EX.apply_sales_corrections(wh, lines, seed=target)
-    assert rows(again) == want
+    assert rows(again.select(*EX.SALES_COLUMNS)) == want
+
+
+def test_reapplying_upserts_changes_nothing(spark):
+    folder = data_dir("sf0.01")
+    m = q.model(spark, folder)
+    lines = read_table(spark, folder, "sales_extract_lines")
+    first_file = sorted(r[0] for r in lines.select("file_name").distinct().collect())[0]
+    # The extract rows of one file, plus a made-up line whose order number is missing.
+    extra = spark.createDataFrame([(first_file, lines.where(F.col("file_name") == first_file)
+                                    .agg(F.max("received_at")).collect()[0][0], 100000,
+                                    ",P-1,11000,20240105,20240110,20240115,5,1,5")], lines.schema)
+    some = lines.where((F.col("file_name") == first_file) & (F.col("line_no") <= 30)).unionByName(extra)
+    scratch = tempfile.mkdtemp(prefix="silver-")
+    table = os.path.join(scratch, "sales")
+    EX.write_silver_sales_by_month(m.sales_lenient(), table)
+    extract = EX.latest_extract_rows(some)
+    EX.update_silver_sales_in_place(table, extract, os.path.join(scratch, "s1"))
+    once = rows(spark.read.parquet(table).select(*EX.SALES_COLUMNS))
+    EX.update_silver_sales_in_place(table, extract, os.path.join(scratch, "s2"))
+    assert rows(spark.read.parquet(table).select(*EX.SALES_COLUMNS)) == once
+    assert once == rows(EX.incremental_silver_sales(m.sales_lenient(), extract))
 
 
 def test_silver_sales_update_rewrites_touched_months_only(spark):
