@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from layercake import rules as R
 from layercake.plans.silver import clean_sales
-from layercake.schemas import SALES_COLUMNS
+from layercake.schemas import EXTRACT_LINES, SALES_COLUMNS
 from layercake.sources import sales_files as SF
+from layercake.sources.warehouse import attempt_id, new_run_id
 
 LATE_AFTER_DAYS = 7
 
@@ -184,7 +185,6 @@ EXTRACT_LOAD_COLUMNS = [*SF.PARSED_COLUMNS, "received_at", "line", "reason", "st
 
 
 def _extract_load_schema(spark):
-    from layercake.schemas import EXTRACT_LINES
     empty = spark.createDataFrame([], EXTRACT_LINES)
     return SF.parse_lines(empty).withColumn("status", F.lit("x")).select(*EXTRACT_LOAD_COLUMNS).schema
 
@@ -196,8 +196,6 @@ def load_extract_files(lines: DataFrame, warehouse, run_id: str | None = None) -
     split by status into the bronze rows and the quarantined lines. A rerun
     over the same files adds nothing.
     """
-    from layercake.sources.warehouse import new_run_id
-    spark = lines.sparkSession
     loaded = loaded_extract_lines(warehouse)
     new = lines.join(loaded.select("file_name").distinct(), "file_name", "left_anti")
     parsed = SF.parse_lines(new).withColumn(
@@ -277,7 +275,6 @@ def apply_sales_corrections(warehouse, lines: DataFrame, seed: DataFrame | None
     its files are logged can simply run again. ``seed`` supplies the order
     lines when bronze holds none yet. Returns the bronze order lines.
     """
-    from layercake.sources.warehouse import attempt_id, new_run_id
     spark = lines.sparkSession
     table = warehouse.path("bronze", "crm_sales_details_by_month")
     if not warehouse.exists("bronze", "crm_sales_details_by_month"):

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from layercake.rules import STRING_WIDTH
-from layercake.schemas import SALES_COLUMNS, SALES_INTEGER_TYPES, SALES_STRING_COLUMNS
+from layercake.schemas import SALES_COLUMNS, SALES_INTEGER_TYPES
 
 # Reasons a line is rejected, in the order they are tested.
 REJECT_REASONS = ("blank", "field_count", "bad_integer", "too_long")
