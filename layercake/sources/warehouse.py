@@ -16,6 +16,8 @@ a cluster both name shared storage.
 from __future__ import annotations
 
 import datetime as _dt
+import hashlib
+import os
 import uuid
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -49,8 +51,6 @@ def checkpoint_root(spark: SparkSession, fallback: str) -> str:
 
 def source_tag(source_dir: str) -> str:
     """A short, stable folder name for the warehouse built from ``source_dir``."""
-    import hashlib
-    import os
     base = os.path.basename(source_dir.rstrip("/")) or "source"
     return f"{base}-{hashlib.sha1(source_dir.encode()).hexdigest()[:8]}"
 
