@@ -145,6 +145,16 @@ def read_bronze(warehouse: Warehouse, table: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
+def read_bronze_rejects(warehouse: Warehouse, table: str) -> DataFrame:
+    """The rows the latest bronze load of ``table`` rejected, with their reasons and raw line when the field count was wrong."""
+    schema = T.StructType([*BRONZE[table].fields, T.StructField("reason", T.StringType()),
+                           T.StructField("raw_line", T.StringType())])
+    cur = warehouse.current("bronze_rejects", table)
+    if cur is None or cur["rows"] == 0:
+        return warehouse.spark.createDataFrame([], schema)
+    return warehouse.spark.read.schema(schema).parquet(cur["path"])
+
+
 def load_silver(spark: SparkSession, bronze: Callable[[str], DataFrame], warehouse: Warehouse,
                 rules: R.Rules = R.AS_WRITTEN, load_time: _dt.datetime | None = None,
                 run_id: str | None = None, tables=SOURCE_TABLES) -> LayerResult:

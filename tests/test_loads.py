@@ -74,8 +74,9 @@ def test_error_limit_keeps_previous_contents(spark):
     _good_and_bad(os.path.join(bad, "crm_cust_info"), 11)
     first = loads.load_bronze(spark, good, wh, tables=("crm_cust_info",))
     assert [(t.status, t.rows, t.rejects) for t in first.tables] == [("loaded", 2, 10)]
-    rejects = spark.read.parquet(wh.current("bronze_rejects", "crm_cust_info")["path"])
+    rejects = loads.read_bronze_rejects(wh, "crm_cust_info")
     assert rejects.where(F.col("reason") == "bad_value").count() == 10
+    assert loads.read_bronze_rejects(wh, "crm_prd_info").count() == 0
 
     second = loads.load_bronze(spark, bad, wh, tables=("crm_cust_info", "crm_prd_info"))
     assert [(t.table_name, t.status, t.rows) for t in second.tables] == \
