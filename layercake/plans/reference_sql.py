@@ -284,7 +284,7 @@ FROM g
 
 QUERIES["top_products_by_category"] = f"""
 SELECT category, CAST(rn AS INTEGER) AS rank, product_key, total_sales FROM (
-  SELECT *, row_number() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST, product_key) AS rn
+  SELECT *, row_number() OVER (PARTITION BY category ORDER BY total_sales DESC NULLS LAST, product_key ASC NULLS FIRST) AS rn
   FROM ({QUERIES['sales_by_product']})
 ) WHERE rn <= 5
 """
