@@ -80,6 +80,50 @@ def previous_next_value(
     return df.withColumn(alias, F.lead(v, 1).over(w))
 
 
+def next_value_by_buckets(
+    df: DataFrame,
+    partition: Sequence[str],
+    order: Sequence[tuple[str, str, str]],
+    value: str,
+    alias: str,
+    unit: str = "month",
+) -> DataFrame:
+    """Adds the next row's ``value`` within ``partition`` under ``order``, like ``lead``, without one task per key.
+
+    The first ``order`` column must be a date or timestamp sorted ascending
+    with NULLs first. Rows are bucketed by that column's calendar ``unit``;
+    the lead is taken within each (key, bucket), and the last row of a bucket
+    takes the first row of the key's next bucket, found by a window over one
+    row per bucket. A key with very many rows thus spreads over as many tasks
+    as it has buckets, and the per-key window only sees its buckets.
+    """
+    first_col, direction, nulls = order[0]
+    if direction != "asc" or nulls != "first":
+        raise ValueError("the first order column must be ascending with NULLs first")
+    keys = list(partition)
+    staged = df.withColumn("_bucket", F.trunc(F.col(first_col).cast("date"), unit))
+    sort_cols = [F.col(n).asc_nulls_first() if (d, nl) == ("asc", "first") else
+                 F.col(n).asc_nulls_last() if d == "asc" else
+                 F.col(n).desc_nulls_first() if nl == "first" else F.col(n).desc_nulls_last()
+                 for n, d, nl in order]
+    inner = Window.partitionBy(*keys, "_bucket").orderBy(*sort_cols)
+    staged = staged.withColumn("_next_in", F.lead(F.struct(F.col(value).alias("v")), 1).over(inner))
+    firsts = staged.groupBy(*keys, "_bucket").agg(
+        F.min(F.struct(*[p.alias(f"_s{i}") for i, p in enumerate(_sort_parts(staged, order))],
+                       F.col(value).alias("v"))).alias("_first"))
+    across = Window.partitionBy(*keys).orderBy(F.col("_bucket").asc_nulls_first())
+    following = firsts.select(
+        *[F.col(k).alias(f"_nk_{k}") for k in keys], F.col("_bucket").alias("_nk__bucket"),
+        F.lead(F.struct(F.col("_first.v").alias("v")), 1).over(across).alias("_next_bucket"))
+    on = None
+    for k in [*keys, "_bucket"]:
+        c = staged[k].eqNullSafe(following[f"_nk_{k}"])
+        on = c if on is None else on & c
+    joined = staged.join(following, on, "left")
+    nxt = F.when(F.col("_next_in").isNotNull(), F.col("_next_in.v")).otherwise(F.col("_next_bucket.v"))
+    return joined.select(*df.columns, nxt.alias(alias))
+
+
 def key_counts(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
     """Rows per key, NULL keys forming one group; partially aggregated before the shuffle."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))

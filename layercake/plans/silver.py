@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from layercake import rules as R
 from layercake.functions import cleanse as C
-from layercake.operators.keyed import keep_one_per_key, previous_next_value
+from layercake.operators.keyed import keep_one_per_key, next_value_by_buckets
 from layercake.schemas import LOAD_TIME_COLUMN, SILVER_COLUMNS
 
 
@@ -59,7 +59,8 @@ def clean_products(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN) -> DataFram
 
     End dates are derived first, over versions sharing the exact raw key (the
     category prefix included), ordered by raw start, then ``prd_id``, then the
-    other columns. ``rules.end_basis == "next_end"`` takes the next version's
+    other columns; the next version is found per start month and then across
+    months, so one key with very many versions does not sit in one task. ``rules.end_basis == "next_end"`` takes the next version's
     raw end date minus one day; ``"next_start"`` its start minus one day.
     """
     order = [("prd_start_dt", "asc", "first"), ("prd_id", "asc", "first"), ("prd_nm", "asc", "first"),
@@ -70,7 +71,7 @@ def clean_products(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN) -> DataFram
         basis = "prd_start_dt"
     else:
         raise ValueError(f"end_basis must be 'next_end' or 'next_start', not {rules.end_basis!r}")
-    with_next = previous_next_value(bronze, ["prd_key"], order, basis, "_next")
+    with_next = next_value_by_buckets(bronze, ["prd_key"], order, basis, "_next")
     return with_next.select(
         "prd_id",
         C.category_id("prd_key").alias("cat_id"),
