@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from layercake.llm import packing, shared, token_planes
+from layercake.llm import packing, shared, simhash_trie, substring_factors, token_planes
 from layercake.llm.tokens import default_tokenizer
 
 
@@ -18,3 +19,14 @@ def token_files(spark: SparkSession, source_dir: str) -> DataFrame:
 def packed_sequences(spark: SparkSession, source_dir: str) -> DataFrame:
     """Packs all documents into sequences of at most 4096 tokens."""
     return packing.pack(shared.documents(spark, source_dir), default_tokenizer(), end_id=1, capacity=4096)
+
+
+def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Removes passages of 35 words or more that occur elsewhere, with a digest of the text that is left."""
+    left = substring_factors.remove_repeats(shared.documents(spark, source_dir), window=35)
+    return left.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Groups all documents whose fingerprints over three-word shingles differ in at most three bits."""
+    return simhash_trie.near_duplicates(shared.documents(spark, source_dir), shingle_words=3, max_bits=3)
