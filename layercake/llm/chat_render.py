@@ -121,3 +121,11 @@ def read_back(formatted: DataFrame) -> DataFrame:
 
     return formatted.select("conv_id", "formatted", "loss_spans").mapInArrow(
         parse, "conv_id long, n_turns long, turns_text string, loss_text string, formatted_chars long")
+
+
+def digests(conversations: DataFrame) -> DataFrame:
+    """Formats ``conversations`` and sums up what the output holds: turns, text under the loss mask and length."""
+    return read_back(format_conversations(conversations)).select(
+        "conv_id", "n_turns", F.sha2("turns_text", 256).alias("turns_sha256"),
+        F.length("loss_text").cast("long").alias("loss_chars"), F.sha2("loss_text", 256).alias("loss_sha256"),
+        "formatted_chars")
