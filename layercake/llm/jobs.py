@@ -30,8 +30,8 @@ def personal_data_found(spark: SparkSession, source_dir: str) -> DataFrame:
     """Personal data and disclosing words in all documents: counts, and spans as kind:start:end."""
     found = disclosure.personal_data(shared.documents(spark, source_dir))
     joined = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    counts = (F.size(F.filter("spans", lambda s, k=kind: s["kind"] == k)).cast("long").alias(f"n_{kind}")
-              for kind in disclosure.KINDS)
+    of_kind = lambda kind: F.filter("spans", lambda s: s["kind"] == kind)
+    counts = (F.size(of_kind(kind)).cast("long").alias(f"n_{kind}") for kind in disclosure.KINDS)
     patterns = F.filter("spans", lambda s: s["kind"] != "term")
     return found.select("doc_id", *counts, F.sha2(joined(patterns), 256).alias("base_sha256"), joined("spans").alias("spans"))
 
