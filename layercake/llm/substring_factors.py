@@ -134,14 +134,15 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     marks = bitmap(anchor_counts(texts, window).where("n > 1"))
     marked_factors(texts, marks, window).withColumn("content", F.xxhash64("windows")).write.parquet(path)
     factors = spark.read.parquet(path)
-    contents = factors.groupBy("anchor", "content").agg(F.count("*").alias("n"))
-    whole = factors.join(contents.where("n > 1"), ["anchor", "content"]).select(
+    # One factor stands for all with its content, so that copies are put together before anything is joined.
+    contents = factors.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min_by(
+        F.struct("doc_id", "text_key", "start", "windows"), F.struct("doc_id", "text_key", "start")).alias("f"))
+    whole = factors.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select(
         "doc_id", "text_key", "start", F.size("windows").cast("long").alias("n"))
     several = contents.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
-    # One factor stands for all with its content: their windows are already known to be repeated.
-    each = factors.join(several, "anchor").groupBy("anchor", "content").agg(
-        F.min_by(F.struct("doc_id", "text_key", "start", "windows"), F.struct("doc_id", "text_key", "start")).alias("f"))
-    each = each.select("anchor", "f.doc_id", "f.text_key", "f.start", F.posexplode("f.windows").alias("k", "hash"))
+    each = contents.join(several, "anchor").select(
+        "anchor", "f.doc_id", "f.text_key", "f.start", F.posexplode("f.windows").alias("k", "hash"))
+    each = each.repartition("anchor", "hash")
     again = each.groupBy("anchor", "hash").agg(F.count("*").alias("m")).where("m > 1").select("anchor", "hash")
     parts = each.join(again, ["anchor", "hash"]).select(
         "doc_id", "text_key", (F.col("start") + F.col("k")).alias("start"), F.lit(1).cast("long").alias("n"))
