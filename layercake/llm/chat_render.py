@@ -36,7 +36,7 @@ FORMATTED = ("conv_id long, formatted string, turn_ends array<long>, "
 
 def escape(text: str) -> str:
     """``text`` without any ``<|``: each gets a backslash, and one more where it has some already."""
-    return re.sub(r"<(\\*)\|", r"<\\\1|", text)
+    return re.sub(r"<(\\*)\|", r"<\\\1|", text) if "|" in text else text
 
 
 def unescape(text: str) -> str:

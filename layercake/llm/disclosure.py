@@ -146,7 +146,7 @@ def disclosing_terms(texts: DataFrame, threshold: float, min_contexts: int, reac
     total = F.lit(float(max(texts.count(), 2)))
     information = F.log(F.col("both") * total / (F.col("n_value") * F.greatest("n", "both")))
     told = information / F.log(total / F.least("n_value", total - 1))
-    return pairs.join(counts, "term").where(told >= threshold).select("term").distinct()
+    return shared.checkpointed(pairs.join(counts, "term").where(told >= threshold).select("term").distinct())
 
 
 def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
