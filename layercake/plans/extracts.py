@@ -80,13 +80,15 @@ def duplicate_extract_files(lines: DataFrame) -> DataFrame:
     its original with a join on line number, so a fingerprint collision can
     never report two different files as copies.
     """
-    data = lines.where(F.col("line_no") > 1).select(
-        "file_name", "received_at", "line_no", SF._body(F.col("line")).alias("body"))
-    files = data.groupBy("file_name").agg(
+    every = lines.select("file_name", "received_at", "line_no", SF._body(F.col("line")).alias("body"))
+    data = every.where(F.col("line_no") > 1)
+    of_data = lambda c: F.when(F.col("line_no") > 1, c)
+    # A file of only a header has no data lines, and equals other such files.
+    files = every.groupBy("file_name").agg(
         F.max("received_at").alias("received_at"),
-        F.count(F.lit(1)).alias("data_lines"),
-        F.bit_xor(F.xxhash64("line_no", "body")).alias("_h1"),
-        F.bit_xor(F.hash("body", "line_no").cast("bigint")).alias("_h2"),
+        F.count_if(F.col("line_no") > 1).alias("data_lines"),
+        F.coalesce(F.bit_xor(of_data(F.xxhash64("line_no", "body"))), F.lit(0)).alias("_h1"),
+        F.coalesce(F.bit_xor(of_data(F.hash("body", "line_no").cast("bigint"))), F.lit(0)).alias("_h2"),
         F.max("line_no").alias("_last"),
     )
     w = Window.partitionBy("data_lines", "_h1", "_h2", "_last")
@@ -94,7 +96,7 @@ def duplicate_extract_files(lines: DataFrame) -> DataFrame:
     grouped = files.withColumn("original_file", first.getField("file_name"))
     candidates = grouped.where(F.col("original_file") != F.col("file_name")) \
         .select("file_name", "original_file", "data_lines")
-    cand_lines = candidates.join(data.select("file_name", "line_no", "body"), "file_name")
+    cand_lines = candidates.join(data.select("file_name", "line_no", "body"), "file_name", "left")
     orig_lines = data.select(F.col("file_name").alias("original_file"), "line_no", F.col("body").alias("orig_body"))
     matched = cand_lines.join(orig_lines, ["original_file", "line_no"], "left") \
         .groupBy("file_name", "original_file", "data_lines") \

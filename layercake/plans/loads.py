@@ -24,7 +24,7 @@ from layercake.plans.model import Model
 from layercake.plans.silver import silver_table
 from layercake.schemas import BRONZE, SOURCE_TABLES
 from layercake.sources.csv_extracts import read_bronze_extract
-from layercake.sources.warehouse import Warehouse, attempt_id, new_run_id
+from layercake.sources.warehouse import Warehouse, attempt_id, new_run_id, started_at
 
 BRONZE_RESULT = T.StructType([
     T.StructField("table_name", T.StringType()),
@@ -86,7 +86,8 @@ def define_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
 
 
 def _error_text(exc: BaseException) -> str:
-    return f"{type(exc).__name__}: {exc}".split("\n")[0][:1000]
+    """The whole message: for a failed Spark job the root cause comes late in it."""
+    return f"{type(exc).__name__}: {exc}"
 
 
 def _bronze_table(spark: SparkSession, warehouse: Warehouse, extract_dir: str, table: str, run_id: str,
@@ -294,10 +295,14 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, bronze_for_silver:
     """
     run_id, finished = _unfinished_run(warehouse)
     run_id = run_id or new_run_id()
-    done_now = 0
+    done_now, began = 0, time.monotonic()
 
     def record(layer: str, name: str, rows: int) -> None:
-        nonlocal done_now
+        nonlocal done_now, began
+        if layer in ("quality", "gold"):
+            step = TableResult(layer, name, "loaded", int(rows), 0, time.monotonic() - began)
+            record_audit(spark, warehouse, run_id, LayerResult([step]))
+        began = time.monotonic()
         frame = spark.createDataFrame([(run_id, layer, name, int(rows), _dt.datetime.now())], STEPS)
         warehouse.append("refresh", "steps", frame.coalesce(1))
         finished[(layer, name)] = int(rows)
@@ -305,31 +310,26 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, bronze_for_silver:
         if stop_after is not None and done_now >= stop_after and name != RUN_COMPLETE:
             raise RefreshStopped(f"stopped after {done_now} steps of run {run_id}")
 
-    audit_results: list[LayerResult] = []
     todo_bronze = [t for t in SOURCE_TABLES if ("bronze", t) not in finished]
     for table in todo_bronze:
         res = load_bronze(spark, extract_dir, warehouse, run_id, tables=(table,))
-        audit_results.append(res)
+        record_audit(spark, warehouse, run_id, res)
         t = res.tables[0]
         if t.status != "loaded":
-            record_audit(spark, warehouse, run_id, *audit_results)
             raise RefreshStopped(f"bronze load of {table} failed: {t.error}")
         record("bronze", table, t.rows)
 
     bronze_src = bronze_for_silver or (lambda name: read_bronze(warehouse, name))
-    load_time = _dt.datetime.now().replace(microsecond=0)
+    load_time = started_at(run_id)
     for table in SOURCE_TABLES:
         if ("silver", table) in finished:
             continue
         res = load_silver(spark, bronze_src, warehouse, load_time=load_time, run_id=run_id, tables=(table,))
-        audit_results.append(res)
+        record_audit(spark, warehouse, run_id, res)
         t = res.tables[0]
         if t.status != "loaded":
-            record_audit(spark, warehouse, run_id, *audit_results)
             raise RefreshStopped(f"silver load of {table} failed: {t.error}")
         record("silver", table, t.rows)
-    if audit_results:
-        record_audit(spark, warehouse, run_id, *audit_results)
 
     silver_tables = {name: warehouse.read("silver", name) for name in SOURCE_TABLES}
     if ("quality", "quality_report") not in finished:

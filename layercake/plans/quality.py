@@ -142,7 +142,7 @@ def run_check(check_id: str, silver: Mapping[str, DataFrame], as_of: _dt.date =
 
 def _distinct_with_null(c: str) -> Column:
     """Distinct values of ``c`` with NULL counted as one value."""
-    return F.count_distinct(F.col(c)) + F.max(F.col(c).isNull().cast("int"))
+    return F.count_distinct(F.col(c)) + F.coalesce(F.max(F.col(c).isNull().cast("int")), F.lit(0))
 
 
 def _count(cond: Column) -> Column:

@@ -41,11 +41,16 @@ def _now() -> _dt.datetime:
     return _dt.datetime.now().replace(microsecond=0)
 
 
+def _silver_written(spark: SparkSession, source_dir: str, table: str) -> DataFrame:
+    """Replaces the silver table, or leaves it as it is if cleaning fails, and returns what was stored."""
+    return _written(spark, source_dir, "silver", table, stamp(model(spark, source_dir).silver(table), _now()))
+
+
 # Silver tables -------------------------------------------------------------------------------------------
 
 def silver_crm_cust_info(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver customers: the oldest record per id, trimmed names, decoded codes, stamped."""
-    return stamp(model(spark, source_dir).silver("crm_cust_info"), _now())
+    return _silver_written(spark, source_dir, "crm_cust_info")
 
 
 def silver_crm_cust_info_latest(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,7 +60,7 @@ def silver_crm_cust_info_latest(spark: SparkSession, source_dir: str) -> DataFra
 
 def silver_crm_prd_info(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver product versions with end dates from the next version's raw end date."""
-    return stamp(model(spark, source_dir).silver("crm_prd_info"), _now())
+    return _silver_written(spark, source_dir, "crm_prd_info")
 
 
 def silver_crm_prd_info_next_start(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -65,7 +70,7 @@ def silver_crm_prd_info_next_start(spark: SparkSession, source_dir: str) -> Data
 
 def silver_crm_sales_details(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver sales lines; an impossible integer date fails the job."""
-    return stamp(model(spark, source_dir).silver("crm_sales_details"), _now())
+    return _silver_written(spark, source_dir, "crm_sales_details")
 
 
 def silver_crm_sales_details_lenient_dates(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,17 +80,17 @@ def silver_crm_sales_details_lenient_dates(spark: SparkSession, source_dir: str)
 
 def silver_erp_cust_az12(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver ERP demographics."""
-    return stamp(model(spark, source_dir).silver("erp_cust_az12"), _now())
+    return _silver_written(spark, source_dir, "erp_cust_az12")
 
 
 def silver_erp_loc_a101(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver ERP locations."""
-    return stamp(model(spark, source_dir).silver("erp_loc_a101"), _now())
+    return _silver_written(spark, source_dir, "erp_loc_a101")
 
 
 def silver_erp_px_cat_g1v2(spark: SparkSession, source_dir: str) -> DataFrame:
     """Silver ERP categories, an unchanged copy."""
-    return stamp(model(spark, source_dir).silver("erp_px_cat_g1v2"), _now())
+    return _silver_written(spark, source_dir, "erp_px_cat_g1v2")
 
 
 # Quality checks ------------------------------------------------------------------------------------------

@@ -20,7 +20,7 @@ from layercake.schemas import SALES_COLUMNS, SALES_INTEGER_TYPES
 REJECT_REASONS = ("blank", "field_count", "bad_integer", "too_long")
 
 PARSED_COLUMNS = ["file_name", "line_no", *SALES_COLUMNS]
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 BUSINESS_DATE_PATTERN = r"sales_details_([0-9]{8})"
 
 

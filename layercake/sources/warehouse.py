@@ -5,8 +5,9 @@ complete, so a failed load would leave an empty table. Here every full
 refresh writes a new version folder, and only after the write succeeds is a
 commit record appended to the warehouse's commit log. Readers take the latest
 committed version, so a failed load leaves the previous contents in place.
-Commit records are tiny append-only Parquet files; no file is ever rewritten
-in place.
+Commit records are tiny Parquet files, each written to a folder of its own, so
+jobs that commit at the same time never share a folder; no file is ever
+rewritten in place.
 
 The warehouse root comes from the session: ``spark.layercake.warehouse`` if
 set, otherwise a ``layercake`` folder under ``spark.sql.warehouse.dir``. On
@@ -59,6 +60,11 @@ def new_run_id() -> str:
     return _dt.datetime.now().strftime("%Y%m%dT%H%M%S") + "-" + uuid.uuid4().hex[:8]
 
 
+def started_at(run_id: str) -> _dt.datetime:
+    """When the run began; the same for a run that was stopped and resumed."""
+    return _dt.datetime.strptime(run_id.split("-")[0], "%Y%m%dT%H%M%S")
+
+
 def attempt_id(run_id: str) -> str:
     """A folder name unique to one write attempt of a run, so a resumed run never meets a half-written folder."""
     return f"{run_id}-{uuid.uuid4().hex[:6]}"
@@ -99,7 +105,7 @@ class Warehouse:
 
     def _commit_log(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema(COMMITS).parquet(self.path("_commits"))
+            return self.spark.read.schema(COMMITS).option("recursiveFileLookup", "true").parquet(self.path("_commits"))
         except Exception as exc:
             if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
                 return None
@@ -114,15 +120,6 @@ class Warehouse:
                 .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
         return rows[0].asDict() if rows else None
 
-    def committed_tables(self) -> DataFrame | None:
-        """The latest commit of every table."""
-        log = self._commit_log()
-        if log is None:
-            return None
-        latest = log.groupBy("layer", "table_name").agg(F.max(F.struct("committed_at", "version", "path", "rows"))
-                                                         .alias("c"))
-        return latest.select("layer", "table_name", "c.version", "c.path", "c.rows", "c.committed_at")
-
     def read(self, layer: str, name: str) -> DataFrame:
         cur = self.current(layer, name)
         if cur is None:
@@ -149,7 +146,7 @@ class Warehouse:
     def commit(self, layer: str, name: str, version: str, path: str, rows: int) -> None:
         record = self.spark.createDataFrame(
             [(layer, name, version, path, rows, _dt.datetime.now())], COMMITS)
-        record.coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        record.coalesce(1).write.parquet(self.path("_commits", uuid.uuid4().hex))
 
     def replace(self, layer: str, name: str, df: DataFrame, run_id: str,
                 partition_by: list[str] | None = None) -> int:
@@ -162,10 +159,6 @@ class Warehouse:
         """Creates a table empty with ``schema``, replacing its current version if there is one."""
         self.replace(layer, name, self.spark.createDataFrame([], schema), run_id)
 
-    def commit_sidecar(self, version_path: str, name: str) -> str:
-        """A folder inside a version that travels with its commit; names starting with '_' are not table data."""
-        return f"{version_path}/_{name}"
-
     # Committed appends ------------------------------------------------------------------------------
 
     def append_version(self, layer: str, name: str, df: DataFrame, run_id: str,
@@ -195,16 +188,14 @@ class Warehouse:
 
     # Append-only tables -----------------------------------------------------------------------------
 
-    def append(self, layer: str, name: str, df: DataFrame, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(layer, name))
+    def append(self, layer: str, name: str, df: DataFrame) -> None:
+        """Adds rows in a folder of their own, so that several jobs can append at the same time."""
+        df.write.parquet(self.path(layer, name, uuid.uuid4().hex))
 
     def read_appended(self, layer: str, name: str, schema: T.StructType | None = None) -> DataFrame | None:
         reader = self.spark.read
         if schema is not None:
-            reader = reader.schema(schema)
+            reader = reader.schema(schema).option("recursiveFileLookup", "true")
         try:
             return reader.parquet(self.path(layer, name))
         except Exception as exc:

@@ -142,8 +142,12 @@ def test_refresh_resumes_after_a_stop(spark):
         loads.refresh_warehouse(spark, extracts, bronze, wh, stop_after=8)
     resumed = loads.refresh_warehouse(spark, extracts, bronze, wh)
     assert sorted(tuple(r) for r in resumed.collect()) == expected
-    commits = spark.read.parquet(wh.path("_commits"))
+    commits = wh._commit_log()
     assert commits.where("layer = 'bronze' AND table_name = 'crm_cust_info'").count() == 1
+    stamps = {r[0] for t in ("crm_cust_info", "erp_px_cat_g1v2") for r in wh.read("silver", t).select("dwh_create_date").distinct().collect()}
+    assert len(stamps) == 1
+    audited = loads.read_audit(wh).select("layer", "table_name").distinct().count()
+    assert audited == len(expected)
     assert spark.sql("SELECT count(*) FROM gold.key_metrics").collect()[0][0] == 1
 
 
