@@ -132,16 +132,18 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     spark = texts.sparkSession
     path = shared.new_folder(spark, "factors")
     marks = bitmap(anchor_counts(texts, window).where("n > 1"))
-    marked_factors(texts, marks, window).withColumn("content", F.xxhash64("windows")).write.parquet(path)
+    marked_factors(texts, marks, window).withColumns(
+        {"content": F.xxhash64("windows"), "n_windows": F.size("windows").cast("long")}).write.parquet(path)
     factors = spark.read.parquet(path)
     # One factor stands for all with its content, so that copies are put together before anything is joined.
-    contents = factors.groupBy("anchor", "content").agg(F.count("*").alias("n"), F.min_by(
-        F.struct("doc_id", "text_key", "start", "windows"), F.struct("doc_id", "text_key", "start")).alias("f"))
+    contents = factors.groupBy("anchor", "content").agg(F.count("*").alias("n"),
+                                                        F.min(F.struct("doc_id", "text_key", "start")).alias("f"))
     whole = factors.join(contents.where("n > 1").select("anchor", "content"), ["anchor", "content"]).select(
-        "doc_id", "text_key", "start", F.size("windows").cast("long").alias("n"))
+        "doc_id", "text_key", "start", F.col("n_windows").alias("n"))
     several = contents.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
-    each = contents.join(several, "anchor").select(
-        "anchor", "f.doc_id", "f.text_key", "f.start", F.posexplode("f.windows").alias("k", "hash"))
+    different = contents.join(several, "anchor").select("anchor", "content", "f.*")
+    each = factors.join(different, different.columns, "left_semi").select(
+        "anchor", "doc_id", "text_key", "start", F.posexplode("windows").alias("k", "hash"))
     each = each.repartition("anchor", "hash")
     again = each.groupBy("anchor", "hash").agg(F.count("*").alias("m")).where("m > 1").select("anchor", "hash")
     parts = each.join(again, ["anchor", "hash"]).select(
