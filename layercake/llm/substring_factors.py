@@ -10,8 +10,8 @@ anchor form a factor. The factors of an anchor are that anchor's reference
 block.
 
 1. Anchors are counted over the whole corpus. Those that occur twice or more
-   are marked in a bitmap of fixed size; where marks collide, later steps
-   merely see more factors.
+   are marked in a bitmap of fixed size, and those with different factors in
+   another; where marks collide, later steps merely see more factors.
 2. Marked factors that occur whole elsewhere are duplicates from end to end.
 3. Where one anchor has different factors, the boundaries are checked: the
    windows of each different factor are compared one by one.
@@ -73,67 +73,80 @@ class Factors:
         places = slice(start, start + n)
         return mixed((self.sums[size:][places] - self.sums[places]) * powers(INVERSE, start + n - 1)[places])
 
+    def contents(self) -> np.ndarray:
+        """A hash of all the words under each factor."""
+        if not self.n_windows:
+            return self.anchors
+        ends = self.starts + self.counts + self.window - 1
+        scale = powers(INVERSE, self.n_windows)[self.starts]
+        return mixed((self.sums[ends] - self.sums[self.starts]) * scale).view(np.int64)
+
     def windows(self) -> np.ndarray:
         return self._hashes(0, self.n_windows, self.window).view(np.int64)
 
 
 def anchor_counts(texts: DataFrame, window: int) -> DataFrame:
-    """How often each anchor occurs."""
+    """How often each anchor occurs, with the least and the greatest hash of its factors' contents."""
 
     def anchors(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
-            own = [Factors(t, window).anchors for t in batch["text"].to_pylist()]
-            found, counts = np.unique(np.concatenate(own).astype(np.int64), return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(counts)], names=["anchor", "n"])
-
-    return texts.select("text").mapInArrow(anchors, "anchor long, n long").groupBy("anchor").agg(F.sum("n").alias("n"))
-
-
-def bitmap(anchors: DataFrame) -> np.ndarray:
-    """A bit for each of ``anchors``, 8 MB whatever their number."""
-    bit = F.pmod("anchor", F.lit(BITMAP_BITS))
-    slots = anchors.groupBy(F.shiftright(bit, 6).alias("slot")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(pmod(anchor, {BITMAP_BITS}) % 64 AS int))")).alias("bits")).toArrow()
-    out = np.zeros(BITMAP_BITS // 64, dtype=np.int64)
-    out[slots["slot"].to_numpy()] = slots["bits"].to_numpy()
+            own = [Factors(t, window) for t in batch["text"].to_pylist()]
+            found = pa.table({"anchor": np.concatenate([f.anchors for f in own]),
+                              "content": np.concatenate([f.contents() for f in own])})
+            counted = found.group_by("anchor").aggregate([("content", k) for k in ("count", "min", "max")])
+            yield from counted.rename_columns(["anchor", "n", "low", "high"]).to_batches()
+
+    return texts.select("text").mapInArrow(anchors, "anchor long, n long, low long, high long").groupBy("anchor").agg(
+        F.sum("n").alias("n"), F.min("low").alias("low"), F.max("high").alias("high"))
+
+
+def bitmaps(anchors: DataFrame) -> np.ndarray:
+    """Two bitmaps of 8 MB each, whatever the number of ``anchors``: one marks all, one those with different factors."""
+    slot = F.shiftright(F.pmod("anchor", F.lit(BITMAP_BITS)), 6)
+    bit = F.expr(f"shiftleft(1L, cast(pmod(anchor, {BITMAP_BITS}) % 64 AS int))")
+    slots = anchors.groupBy(slot.alias("slot")).agg(
+        F.bit_or(bit).alias("all"), F.bit_or(F.when(F.col("low") != F.col("high"), bit).otherwise(0)).alias("several")).toArrow()
+    out = np.zeros((2, BITMAP_BITS // 64), dtype=np.int64)
+    out[:, slots["slot"].to_numpy()] = slots["all"].to_numpy(), slots["several"].to_numpy()
     return out
 
 
 def marked_factors(texts: DataFrame, marks: np.ndarray, window: int) -> DataFrame:
-    """The factors with a marked anchor, with the hashes of their windows."""
+    """The factors with a marked anchor; those whose anchor has different factors carry the hashes of their windows."""
     sent = texts.sparkSession.sparkContext.broadcast(marks)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
-            rows, sizes, columns = [], [], ([], [], [])
+            rows, sizes, columns = [], [], ([], [], [], [], [])
             for k, text in enumerate(batch["text"].to_pylist()):
                 own = Factors(text, window)
                 bits = own.anchors % BITMAP_BITS
-                marked = (sent.value[bits >> 6] >> (bits & 63) & 1).astype(bool)
+                marked, several = (sent.value[:, bits >> 6] >> (bits & 63) & 1).astype(bool)
                 if marked.any():
-                    counts = own.counts[marked]
-                    rows.append(np.full(len(counts), k))
-                    sizes.append(counts)
-                    columns[0].append(own.anchors[marked])
-                    columns[1].append(own.starts[marked])
-                    columns[2].append(own.windows()[np.repeat(marked, own.counts)])
+                    rows.append(np.full(marked.sum(), k))
+                    sizes.append((own.counts * several)[marked])
+                    hashes = own.windows()[np.repeat(several, own.counts)]
+                    found = (c[marked] for c in (own.anchors, own.contents(), own.starts, own.counts))
+                    for column, values in zip(columns, (*found, hashes)):
+                        column.append(values)
             if rows:
-                anchor, start, hashes = (pa.array(np.concatenate(c)) for c in columns)
+                *found, hashes = (pa.array(np.concatenate(c)) for c in columns)
                 ends = pa.array(np.r_[0, np.cumsum(np.concatenate(sizes))].astype(np.int32))
                 own = batch.select(["doc_id", "text_key"]).take(pa.array(np.concatenate(rows)))
-                yield pa.RecordBatch.from_arrays([*own.columns, anchor, start, pa.ListArray.from_arrays(ends, hashes)],
-                                                 names=["doc_id", "text_key", "anchor", "start", "windows"])
+                yield pa.RecordBatch.from_arrays(
+                    [*own.columns, *found, pa.ListArray.from_arrays(ends, hashes)],
+                    names=["doc_id", "text_key", "anchor", "content", "start", "n_windows", "windows"])
 
-    return texts.mapInArrow(find, "doc_id long, text_key long, anchor long, start long, windows array<long>")
+    return texts.mapInArrow(find, "doc_id long, text_key long, anchor long, content long, start long, n_windows long, "
+                                  "windows array<long>")
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     """Runs of repeated windows by document: first window and number of windows."""
     spark = texts.sparkSession
     path = shared.new_folder(spark, "factors")
-    marks = bitmap(anchor_counts(texts, window).where("n > 1"))
-    marked_factors(texts, marks, window).withColumns(
-        {"content": F.xxhash64("windows"), "n_windows": F.size("windows").cast("long")}).write.parquet(path)
+    marks = bitmaps(anchor_counts(texts, window).where("n > 1"))
+    marked_factors(texts, marks, window).write.parquet(path)
     factors = spark.read.parquet(path)
     # One factor stands for all with its content, so that copies are put together before anything is joined.
     contents = factors.groupBy("anchor", "content").agg(F.count("*").alias("n"),
@@ -142,7 +155,7 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
         "doc_id", "text_key", "start", F.col("n_windows").alias("n"))
     several = contents.groupBy("anchor").agg(F.count("*").alias("m")).where("m > 1").select("anchor")
     different = contents.join(several, "anchor").select("anchor", "content", "f.*")
-    each = factors.join(different, different.columns, "left_semi").select(
+    each = factors.where(F.size("windows") > 0).join(different, different.columns, "left_semi").select(
         "anchor", "doc_id", "text_key", "start", F.posexplode("windows").alias("k", "hash"))
     each = each.repartition("anchor", "hash")
     again = each.groupBy("anchor", "hash").agg(F.count("*").alias("m")).where("m > 1").select("anchor", "hash")
