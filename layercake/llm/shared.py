@@ -42,11 +42,16 @@ def checkpointed(df: DataFrame) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``size`` bytes of text each, to bound what a task works on at once."""
+    """The same rows in batches of about ``size`` bytes of text each, to bound what a task works on at once.
+
+    ``column`` holds the texts or their lengths.
+    """
     for batch in batches:
         if not batch.num_rows:
             continue
-        ends = np.cumsum(pc.binary_length(batch[column]).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        texts = batch[column]
+        lengths = texts if pa.types.is_integer(texts.type) else pc.binary_length(texts).fill_null(0)
+        ends = np.cumsum(lengths.to_numpy(zero_copy_only=False), dtype=np.int64)
         at = 0
         while at < batch.num_rows:
             before = ends[at - 1] if at else 0

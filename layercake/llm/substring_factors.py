@@ -164,6 +164,22 @@ def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
     return whole.union(parts)
 
 
+def compressed(texts: DataFrame) -> DataFrame:
+    """The texts as zstandard frames with their length in bytes, to be sent through a shuffle at less than half the size."""
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = pa.Codec("zstd")
+        for batch in shared.slices(batches):
+            raw = [t.encode() for t in batch["text"].to_pylist()]
+            yield pa.RecordBatch.from_arrays(
+                [batch["doc_id"], batch["text_key"], pa.array(map(len, raw), pa.int64()),
+                 pa.array([codec.compress(t, asbytes=True) for t in raw], pa.binary())],
+                names=["doc_id", "text_key", "size", "packed"])
+
+    return texts.select("doc_id", "text_key", "text").mapInArrow(
+        pack, "doc_id long, text_key long, size long, packed binary")
+
+
 def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     """Each document's words, how many of them lie in repeated windows, and the text that is left.
 
@@ -174,14 +190,15 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
     texts = shared.texts_of(docs).withColumn("text_key", F.xxhash64("text"))
     runs = repeated_windows(texts.withColumn("doc_id", F.coalesce("doc_id", F.lit(0))), window)
     runs = runs.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
-    joined = texts.withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.lit(0))).join(
+    joined = compressed(texts).withColumn("own_id", F.col("doc_id")).withColumn("doc_id", F.coalesce("doc_id", F.lit(0))).join(
         runs, ["doc_id", "text_key"], "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in shared.slices(batches):
+        codec = pa.Codec("zstd")
+        for batch in shared.slices(batches, "size"):
             out = []
-            for text, own in zip(batch["text"].to_pylist(), batch["runs"]):
-                words = text.encode().split()
+            for size, packed, own in zip(batch["size"].to_pylist(), batch["packed"].to_pylist(), batch["runs"]):
+                words = codec.decompress(packed, size, asbytes=True).split()
                 steps = np.zeros(len(words) + 1, dtype=np.int64)
                 if own.is_valid:
                     start, n = (own.values.field(k).to_numpy() for k in (0, 1))
@@ -194,5 +211,5 @@ def remove_repeats(docs: DataFrame, window: int = 35) -> DataFrame:
                 [batch["own_id"], *(pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.binary())))],
                 names=["doc_id", "n_words", "n_removed", "kept"])
 
-    return joined.select("own_id", "text", "runs").mapInArrow(
+    return joined.select("own_id", "size", "packed", "runs").mapInArrow(
         cut, "doc_id long, n_words long, n_removed long, kept binary").withColumn("kept", F.col("kept").cast("string"))
