@@ -13,9 +13,10 @@ from layercake import rules as R
 from layercake.plans.silver import clean_sales
 from layercake.schemas import EXTRACT_LINES, SALES_COLUMNS
 from layercake.sources import sales_files as SF
-from layercake.sources.warehouse import attempt_id, new_run_id
+from layercake.sources.warehouse import new_run_id
 
 LATE_AFTER_DAYS = 7
+KEY = ["sls_ord_num", "sls_prd_key"]
 
 
 def parsed_extract_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +133,7 @@ def extract_upserts(extract_rows: DataFrame) -> DataFrame:
     on its own file and line number, so one grouped maximum, combined on the
     map side, yields both the winners and the unkeyed rows in a single pass.
     Output: the nine sales columns, ``keyed``, and the winner's
-    ``source_file`` and ``source_line``.
+    ``received_at``, ``source_file`` and ``source_line``.
     """
     keyed = _keyed()
     group = F.struct(F.when(keyed, F.col("sls_ord_num")).alias("o"), F.when(keyed, F.col("sls_prd_key")).alias("p"),
@@ -140,20 +141,23 @@ def extract_upserts(extract_rows: DataFrame) -> DataFrame:
     best = extract_rows.groupBy(group.alias("_g")).agg(
         F.max(F.struct("received_at", "file_name", "line_no", *SALES_COLUMNS)).alias("_w"))
     return best.select(*[F.col(f"_w.{c}").alias(c) for c in SALES_COLUMNS],
-                       (F.col("_g.o").isNotNull()).alias("keyed"),
+                       (F.col("_g.o").isNotNull()).alias("keyed"), F.col("_w.received_at").alias("received_at"),
                        F.col("_w.file_name").alias("source_file"), F.col("_w.line_no").alias("source_line"))
 
 
-def merge_upserts(target: DataFrame, upserts: DataFrame) -> DataFrame:
-    """Target rows whose key no upsert holds, unchanged, plus every upsert row.
+def without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows whose (order number, product key) is not among ``keys``.
 
-    Target rows with a NULL key part can match nothing, so they bypass the
-    anti-join instead of all hashing to one shuffle partition.
+    Rows with a NULL key part can match nothing, so they bypass the anti-join
+    instead of all hashing to one shuffle partition.
     """
-    keys = upserts.where("keyed").select("sls_ord_num", "sls_prd_key")
-    rows = target.select(*SALES_COLUMNS)
-    kept = rows.where(_keyed()).join(keys, ["sls_ord_num", "sls_prd_key"], "left_anti")
-    return kept.unionByName(rows.where(~_keyed())).unionByName(upserts.select(*SALES_COLUMNS))
+    return rows.where(_keyed()).join(keys, KEY, "left_anti").unionByName(rows.where(~_keyed()))
+
+
+def merge_upserts(target: DataFrame, upserts: DataFrame) -> DataFrame:
+    """Target rows whose key no upsert holds, unchanged, plus every upsert row."""
+    kept = without_keys(target.select(*SALES_COLUMNS), upserts.where("keyed").select(*KEY))
+    return kept.unionByName(upserts.select(*SALES_COLUMNS))
 
 
 def merge_sales_corrections(target: DataFrame, extract_rows: DataFrame) -> DataFrame:
@@ -218,103 +222,3 @@ def bronze_extract_rows(warehouse) -> DataFrame:
 def quarantined_extract_lines(warehouse) -> DataFrame:
     return loaded_extract_lines(warehouse).where(F.col("status") == "rejected") \
         .select("file_name", "line_no", "line", "reason")
-
-
-def upsert_partitions(table_path: str, upserts: DataFrame, staging_path: str, part: str = "order_month") -> int:
-    """Applies upserts to a table partitioned by ``part``, rewriting only the partitions they touch.
-
-    ``upserts`` holds the table's columns plus ``keyed``. A keyed upsert
-    replaces every row with its (order number, product key); an unkeyed one
-    replaces the row that came from the same source file and line, so
-    applying the same upserts twice leaves the table as applying them once.
-    Touched partitions are found from the key columns only, recomputed into
-    ``staging_path`` and swapped in with a dynamic partition overwrite;
-    partitions no upsert touches are not rewritten. Returns the rows staged.
-    """
-    spark = upserts.sparkSession
-    current = spark.read.parquet(table_path)
-    cols = current.columns
-    keys = upserts.where("keyed").select("sls_ord_num", "sls_prd_key")
-    ids = upserts.where(~F.col("keyed")).select("source_file", "source_line")
-    touched = current.join(keys, ["sls_ord_num", "sls_prd_key"], "left_semi").select(part) \
-        .unionByName(upserts.select(part)).distinct()
-    in_touched = current.join(touched, current[part].eqNullSafe(touched[part]), "left_semi")
-    kept_keyed = in_touched.where(_keyed()).join(keys, ["sls_ord_num", "sls_prd_key"], "left_anti")
-    kept_other = in_touched.where(~_keyed()).join(ids, ["source_file", "source_line"], "left_anti")
-    recomputed = kept_keyed.unionByName(kept_other).unionByName(upserts.select(*cols))
-    recomputed.write.mode("errorifexists").partitionBy(part).parquet(staging_path)
-    staged = spark.read.parquet(staging_path)
-    staged.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(part) \
-        .parquet(table_path)
-    return staged.count()
-
-
-def order_month_of_int(col: str = "sls_order_dt"):
-    """The ``yyyyMM`` month of an 8-digit ``yyyyMMdd`` integer; NULL otherwise."""
-    c = F.col(col)
-    return F.when(c.between(10_000_000, 99_999_999), F.call_function("div", c, F.lit(100))).cast("int")
-
-
-def month_partition(date_col: str = "sls_order_dt"):
-    return F.date_format(F.col(date_col), "yyyy-MM")
-
-
-SOURCE_COLUMNS = ["source_file", "source_line"]
-
-
-def _applied_files(warehouse, log: str) -> DataFrame:
-    return warehouse.read_versions("log", log, "file_name string")
-
-
-def apply_sales_corrections(warehouse, lines: DataFrame, seed: DataFrame | None = None,
-                            run_id: str | None = None) -> DataFrame:
-    """Merges the accepted rows of extract files not merged before into the bronze order lines.
-
-    Bronze order lines are kept partitioned by order month (``yyyyMM`` of
-    the integer order date), with the source file and line of rows that came
-    from extracts. A merge rewrites only the months it touches, and
-    re-applying a file replaces its own rows, so a merge that stops before
-    its files are logged can simply run again. ``seed`` supplies the order
-    lines when bronze holds none yet. Returns the bronze order lines.
-    """
-    spark = lines.sparkSession
-    table = warehouse.path("bronze", "crm_sales_details_by_month")
-    if not warehouse.exists("bronze", "crm_sales_details_by_month"):
-        if seed is None:
-            raise LookupError("no bronze order lines to merge into")
-        seed.select(*SALES_COLUMNS, *[F.lit(None).cast(t).alias(c) for c, t in zip(SOURCE_COLUMNS, ("string", "int"))]) \
-            .withColumn("order_month", order_month_of_int()) \
-            .write.mode("errorifexists").partitionBy("order_month").parquet(table)
-        warehouse.commit("bronze", "crm_sales_details_by_month", "seed", table, 0)
-    new_lines = lines.join(_applied_files(warehouse, "merged_files"), "file_name", "left_anti")
-    if new_lines.limit(1).count() > 0:
-        run_id = run_id or new_run_id()
-        staged = warehouse.path("bronze_staging", "sales_upserts", f"version={attempt_id(run_id)}")
-        extract_upserts(latest_extract_rows(new_lines)).withColumn("order_month", order_month_of_int()) \
-            .write.mode("errorifexists").parquet(staged)
-        upsert_partitions(table, spark.read.parquet(staged),
-                          warehouse.path("bronze_staging", "sales_months", f"version={attempt_id(run_id)}"))
-        warehouse.append_version("log", "merged_files", new_lines.select("file_name").distinct(), run_id)
-    return spark.read.parquet(table)
-
-
-def write_silver_sales_by_month(silver_sales: DataFrame, table_path: str) -> None:
-    """Writes silver sales as a table partitioned by order month, ready for in-place updates."""
-    silver_sales.select(*SALES_COLUMNS) \
-        .select("*", *[F.lit(None).cast(t).alias(c) for c, t in zip(SOURCE_COLUMNS, ("string", "int"))]) \
-        .withColumn("order_month", month_partition()) \
-        .write.mode("errorifexists").partitionBy("order_month").parquet(table_path)
-
-
-def update_silver_sales_in_place(table_path: str, extract_rows: DataFrame, staging_path: str,
-                                 rules: R.Rules = R.Rules(on_invalid_date="null")) -> int:
-    """Refreshes a silver sales table partitioned by ``order_month`` after a corrections merge.
-
-    Only the months holding a replaced line or receiving a new one are
-    rewritten (see ``upsert_partitions``); the extract's winners are cleaned
-    with the silver rules on the way in. Returns the rows written to the
-    touched months.
-    """
-    upserts = extract_upserts(extract_rows)
-    fresh = clean_sales(upserts, rules, carry=("keyed", *SOURCE_COLUMNS)).withColumn("order_month", month_partition())
-    return upsert_partitions(table_path, fresh, staging_path)

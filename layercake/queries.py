@@ -23,14 +23,13 @@ from layercake.plans import products as PR
 from layercake.plans import profiling as PF
 from layercake.plans import quality as QP
 from layercake.plans import quarantine as QR
+from layercake.plans import sales_months as SM
 from layercake.plans.model import Model
 from layercake.plans.silver import stamp
-from layercake.sources.tables import read_table
+from layercake.sources.tables import read_table, table_version
 from layercake.schemas import SALES_COLUMNS
 from layercake.sources.warehouse import Warehouse, new_run_id
 
-EXTRACT_FILES_SCHEMA = "file_name string"
-
 
 def model(spark: SparkSession, source_dir: str, as_of: _dt.date = R.DEFAULT_AS_OF) -> Model:
     """The warehouse model over the source tables in ``source_dir``."""
@@ -522,29 +521,21 @@ def load_sales_extract_files_into_bronze(spark, source_dir):
     return EX.bronze_extract_rows(wh)
 
 
+def _corrected_months(spark, source_dir) -> dict[str, str]:
+    return SM.merge_corrections(Warehouse.for_source(spark, source_dir), _lines(spark, source_dir),
+                                read_table(spark, source_dir, "crm_sales_details"),
+                                table_version(spark, source_dir, "crm_sales_details"))
+
+
 def merge_sales_corrections_into_bronze(spark, source_dir):
     """Applies the corrections of extract files not merged before to the bronze order lines and returns them."""
-    wh = _job_warehouse(spark, source_dir, "corrections")
-    seed = read_table(spark, source_dir, "crm_sales_details")
-    return EX.apply_sales_corrections(wh, _lines(spark, source_dir), seed=seed).select(*SALES_COLUMNS)
+    return SM.order_lines(spark, _corrected_months(spark, source_dir))
 
 
 def incremental_silver_sales_in_place(spark, source_dir):
-    """Keeps a month-partitioned silver sales table current with the extract corrections, updating touched months only."""
-    wh = _job_warehouse(spark, source_dir, "silver_sales_by_month")
-    table = wh.path("silver", "crm_sales_details")
-    m = model(spark, source_dir)
-    if not wh.exists("silver", "crm_sales_details_by_month"):
-        EX.write_silver_sales_by_month(m.sales_lenient(), table)
-        wh.commit("silver", "crm_sales_details_by_month", "initial", table, 0)
-    applied = wh.read_versions("log", "applied_files", EXTRACT_FILES_SCHEMA)
-    lines = _lines(spark, source_dir).join(applied, "file_name", "left_anti")
-    if lines.limit(1).count() > 0:
-        run_id = new_run_id()
-        EX.update_silver_sales_in_place(table, EX.latest_extract_rows(lines), wh.path("staging", run_id),
-                                        m.rules(on_invalid_date="null"))
-        wh.append_version("log", "applied_files", lines.select("file_name").distinct(), run_id)
-    return spark.read.parquet(table).select(*SALES_COLUMNS)
+    """Merges new corrections into bronze, cleans the order months that changed and returns all silver order lines."""
+    rules = model(spark, source_dir).rules(on_invalid_date="null")
+    return SM.refresh_silver(Warehouse.for_source(spark, source_dir), _corrected_months(spark, source_dir), rules)
 
 
 def quarantine_sales_tables(spark, source_dir):

@@ -23,3 +23,10 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if schema is None:
         return df
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def table_version(spark: SparkSession, folder: str, name: str) -> str:
+    """Changes whenever the table's files do; read from their names, sizes and times, not from their contents."""
+    files = spark.read.parquet(table_path(folder, name)).select(
+        "_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time").distinct()
+    return str(files.agg(F.bit_xor(F.xxhash64(*files.columns))).first()[0])

@@ -1,8 +1,8 @@
-"""Persistent jobs: extract loads take each file once, corrections merge once per file, silver updates in place."""
+"""Persistent jobs: extract loads take each file once, corrections merge once per file, silver follows by month."""
 
 from __future__ import annotations
 
-import os
+import datetime as dt
 import tempfile
 
 from pyspark.sql import functions as F
@@ -10,6 +10,10 @@ from pyspark.sql import functions as F
 from layercake import queries as q
 from layercake.plans import extracts as EX
 from layercake.plans import quarantine as QR
+from layercake.plans import sales_months as SM
+from layercake.plans.silver import clean_sales
+from layercake.rules import Rules
+from layercake.schemas import BRONZE
 from layercake.sources.tables import read_table
 from layercake.sources.warehouse import Warehouse
 from tests.conftest import data_dir
@@ -30,59 +34,68 @@ def test_extract_load_takes_each_file_once(spark):
     assert rows(EX.quarantined_extract_lines(wh)) == rows(EX.sales_extract_rejects(lines))
 
 
-def test_corrections_merge_once_per_file_in_arrival_order(spark):
+def test_corrections_merge_once_per_file_in_any_order(spark):
     folder = data_dir("sf0.01")
     lines = read_table(spark, folder, "sales_extract_lines")
-    target = read_table(spark, folder, "crm_sales_details")
-    want = rows(EX.merge_sales_corrections(target, EX.latest_extract_rows(lines)))
-    order = [r[0] for r in lines.groupBy("file_name").agg(F.max("received_at").alias("t"))
-             .orderBy("t", "file_name").collect()]
+    source = read_table(spark, folder, "crm_sales_details")
+    want = rows(EX.merge_sales_corrections(source, EX.latest_extract_rows(lines)))
+    last_first = [r[0] for r in lines.groupBy("file_name").agg(F.max("received_at").alias("t"))
+                  .orderBy(F.desc("t"), F.desc("file_name")).collect()]
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
-    EX.apply_sales_corrections(wh, lines.where(F.col("file_name").isin(order[:5])), seed=target)
-    EX.apply_sales_corrections(wh, lines, seed=target)
-    again = EX.apply_sales_corrections(wh, lines, seed=target)
-    assert rows(again.select(*EX.SALES_COLUMNS)) == want
+    SM.merge_corrections(wh, lines.where(F.col("file_name").isin(last_first[:5])), source, "1")
+    months = SM.merge_corrections(wh, lines, source, "1")
+    assert rows(SM.order_lines(spark, months)) == want
+    assert SM.merge_corrections(wh, lines, source, "1") == months
 
 
-def test_reapplying_upserts_changes_nothing(spark):
-    folder = data_dir("sf0.01")
-    m = q.model(spark, folder)
-    lines = read_table(spark, folder, "sales_extract_lines")
-    first_file = sorted(r[0] for r in lines.select("file_name").distinct().collect())[0]
-    # The extract rows of one file, plus a made-up line whose order number is missing.
-    extra = spark.createDataFrame([(first_file, lines.where(F.col("file_name") == first_file)
-                                    .agg(F.max("received_at")).collect()[0][0], 100000,
-                                    ",P-1,11000,20240105,20240110,20240115,5,1,5")], lines.schema)
-    some = lines.where((F.col("file_name") == first_file) & (F.col("line_no") <= 30)).unionByName(extra)
-    scratch = tempfile.mkdtemp(prefix="silver-")
-    table = os.path.join(scratch, "sales")
-    EX.write_silver_sales_by_month(m.sales_lenient(), table)
-    extract = EX.latest_extract_rows(some)
-    EX.update_silver_sales_in_place(table, extract, os.path.join(scratch, "s1"))
-    once = rows(spark.read.parquet(table).select(*EX.SALES_COLUMNS))
-    EX.update_silver_sales_in_place(table, extract, os.path.join(scratch, "s2"))
-    assert rows(spark.read.parquet(table).select(*EX.SALES_COLUMNS)) == once
-    assert once == rows(EX.incremental_silver_sales(m.sales_lenient(), extract))
-
-
-def test_silver_sales_update_rewrites_touched_months_only(spark):
-    folder = data_dir("sf0.01")
-    m = q.model(spark, folder)
-    lines = read_table(spark, folder, "sales_extract_lines")
-    scratch = tempfile.mkdtemp(prefix="silver-")
-    table = os.path.join(scratch, "sales")
-    EX.write_silver_sales_by_month(m.sales_lenient(), table)
-    before = {d: os.listdir(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("order_month=")}
-    first_file = sorted(r[0] for r in lines.select("file_name").distinct().collect())[0]
-    few = lines.where((F.col("file_name") == first_file) & (F.col("line_no") <= 12))
-    rows_ = EX.latest_extract_rows(few)
-    EX.update_silver_sales_in_place(table, rows_, os.path.join(scratch, "staging"))
-    after_df = spark.read.parquet(table).select(*EX.SALES_COLUMNS)
-    want = EX.incremental_silver_sales(m.sales_lenient(), rows_)
-    assert rows(after_df) == rows(want)
-    after = {d: os.listdir(os.path.join(table, d)) for d in os.listdir(table) if d.startswith("order_month=")}
-    unchanged = [d for d in before if d in after and before[d] == after[d]]
-    assert unchanged, "every month was rewritten"
+# Made-up order lines and extract files: (order, product, customer, three dates, amount, quantity, price).
+JANUARY = ("SO1", "P-1", 1, 20240105, 20240106, 20240107, 10, 1, 10)
+MARCH = ("SO2", "P-1", 2, 20240301, 20240302, 20240303, 20, 2, 10)
+
+
+def extract_file(spark, name, day, *lines):
+    received = dt.datetime(2024, 4, day)
+    texts = ["header", *(",".join("" if v is None else str(v) for v in line) for line in lines)]
+    return spark.createDataFrame([(name, received, i + 1, t) for i, t in enumerate(texts)],
+                                 "file_name string, received_at timestamp_ntz, line_no int, line string")
+
+
+def order_rows(spark, *lines):
+    return spark.createDataFrame(list(lines), BRONZE["crm_sales_details"])
+
+
+def test_a_correction_can_empty_a_month_and_an_older_file_does_not_undo_it(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    source = order_rows(spark, JANUARY, MARCH)
+    moved = (*JANUARY[:3], 20240205, *JANUARY[4:])
+    unkeyed = (None, *MARCH[1:])
+    new = extract_file(spark, "b", 2, moved, unkeyed)
+    assert set(SM.merge_corrections(wh, new, source, "1")) == {"202402", "202403"}
+    old = extract_file(spark, "a", 1, (*JANUARY[:6], 99, 1, 99))
+    months = SM.merge_corrections(wh, new.union(old), source, "1")
+    assert rows(SM.order_lines(spark, months)) == rows(order_rows(spark, moved, MARCH, unkeyed))
+    silver = SM.refresh_silver(wh, months, Rules(on_invalid_date="null"))
+    assert rows(silver) == rows(clean_sales(order_rows(spark, moved, MARCH, unkeyed), Rules(on_invalid_date="null")))
+
+
+def test_a_replaced_source_is_merged_anew(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    fixed = (*JANUARY[:6], 30, 3, 10)
+    lines = extract_file(spark, "a", 1, fixed)
+    SM.merge_corrections(wh, lines, order_rows(spark, JANUARY, MARCH), "1")
+    months = SM.merge_corrections(wh, lines, order_rows(spark, JANUARY), "2")
+    assert rows(SM.order_lines(spark, months)) == [fixed]
+
+
+def test_silver_refresh_cleans_changed_months_only(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    source, rules = order_rows(spark, JANUARY, MARCH), Rules(on_invalid_date="null")
+    first = extract_file(spark, "a", 1)
+    before = SM.refresh_silver(wh, SM.merge_corrections(wh, first, source, "1"), rules).inputFiles()
+    both = first.union(extract_file(spark, "b", 2, (*JANUARY[:6], 30, 3, 10)))
+    after = SM.refresh_silver(wh, SM.merge_corrections(wh, both, source, "1"), rules)
+    assert [f for f in after.inputFiles() if "order_month=202403" in f] == [f for f in before if "order_month=202403" in f]
+    assert sorted(r.sls_sales for r in after.collect()) == [20, 30]
 
 
 def test_quarantine_tables_split_clean_and_held(spark):
