@@ -88,7 +88,16 @@ class Model:
         return self._once("customer_behavior", lambda: reports.customer_behavior(self.in_scope(), self.as_of))
 
     def sales_by_product(self) -> DataFrame:
-        return self._once("sales_by_product", lambda: reports.sales_by_product(self.in_scope()))
+        return self._once("sales_by_product", lambda: reports.sales_by_product(
+            self.in_scope(), self.dim_product()))
+
+    def product_months(self) -> DataFrame:
+        return self._once("product_months", lambda: reports.monthly_sums(
+            self.in_scope(), "product_key", self.dim_product(), "category", "subcategory"))
+
+    def customer_months(self) -> DataFrame:
+        return self._once("customer_months", lambda: reports.monthly_sums(
+            self.in_scope(), "customer_id", self.dim_customer(), "country"))
 
     def report(self, name: str) -> DataFrame:
         """A gold report by name."""
@@ -106,11 +115,11 @@ class Model:
             "sales_trend_yearly": lambda: reports.sales_trend(s(), "year"),
             "top_products_by_category": lambda: reports.top_products_by_category(self.sales_by_product()),
             "top_customers": lambda: reports.top_customers(self.customer_behavior(), self.dim_customer()),
-            "sales_rollup_by_category": lambda: reports.sales_rollup_by_category(s()),
+            "sales_rollup_by_category": lambda: reports.sales_rollup_by_category(self.product_months()),
             "customer_360": lambda: reports.customer_360(self.dim_customer(), self.customer_behavior()),
-            "sales_pivot_category_year": lambda: reports.sales_pivot_category_year(s()),
-            "sales_cube_country_year": lambda: reports.sales_cube_country_year(s()),
-            "yoy_growth_by_category": lambda: reports.yoy_growth_by_category(s()),
+            "sales_pivot_category_year": lambda: reports.sales_pivot_category_year(self.product_months()),
+            "sales_cube_country_year": lambda: reports.sales_cube_country_year(self.customer_months()),
+            "yoy_growth_by_category": lambda: reports.yoy_growth_by_category(self.product_months()),
             "cohort_retention_monthly": lambda: reports.cohort_retention_monthly(s()),
             "repeat_purchase_gaps": lambda: reports.repeat_purchase_gaps(s()),
             "order_value_percentiles": lambda: reports.order_value_percentiles(s()),
@@ -118,7 +127,7 @@ class Model:
             "sales_by_age_band": lambda: reports.sales_by_age_band(s(), self.dim_customer(), self.as_of),
             "sales_by_gender_marital": lambda: reports.sales_by_gender_marital(s(), self.dim_customer()),
             "sales_by_product_line": lambda: reports.sales_by_product_line(s(), self.dim_product()),
-            "monthly_sales_by_category": lambda: reports.monthly_sales_by_category(s()),
+            "monthly_sales_by_category": lambda: reports.monthly_sales_by_category(self.product_months()),
             "customer_churn_risk": lambda: reports.customer_churn_risk(s(), self.as_of),
         }
         return self._once(("report", name), builders[name])

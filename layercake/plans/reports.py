@@ -27,13 +27,29 @@ def _totals(*extra):
     ]
 
 
-def sales_by_product(scope: DataFrame) -> DataFrame:
+def _labelled(sums: DataFrame, key: str, dimension: DataFrame, *labels: str) -> DataFrame:
+    """``sums`` with the labels that ``dimension`` has for their key, 'n/a' where it lacks the key."""
+    dims = dimension.select(F.col(key).alias("_key"), *[F.col(c).alias(f"_{c}") for c in labels],
+                            F.lit(True).alias("_found"))
+    return sums.join(dims, sums[key] == dims["_key"], "left").select(
+        *sums.columns, *[F.when(F.col("_found"), F.col(f"_{c}")).otherwise(F.lit(R.UNKNOWN)).alias(c) for c in labels])
+
+
+def monthly_sums(scope: DataFrame, key: str, dimension: DataFrame, *labels: str) -> DataFrame:
+    """Sales and lines per ``key`` and order month, labelled from ``dimension``.
+
+    Reports by label sum these rows again, so that no sales line is joined or
+    shuffled for its label.
+    """
+    sums = scope.groupBy(key, F.trunc("order_date", "month").alias("order_date")).agg(
+        F.sum("sales_amount").alias("sales_amount"), F.count(F.lit(1)).alias("lines"))
+    return _labelled(sums, key, dimension, *labels)
+
+
+def sales_by_product(scope: DataFrame, products: DataFrame) -> DataFrame:
     """Sales, quantity and lines per product key, with its category and subcategory."""
-    return scope.groupBy("product_key").agg(
-        F.min("category").alias("category"),
-        F.min("subcategory").alias("subcategory"),
-        *_totals(),
-    ).select("product_key", "category", "subcategory", "total_sales", "total_quantity", "order_lines")
+    sums = scope.groupBy("product_key").agg(*_totals())
+    return _labelled(sums, "product_key", products, "category", "subcategory").select("product_key", "category", "subcategory", "total_sales", "total_quantity", "order_lines")
 
 
 def sales_by_region(scope: DataFrame) -> DataFrame:
@@ -154,26 +170,27 @@ def top_customers(behavior: DataFrame, customers: DataFrame, k: int = 100) -> Da
     ranked = top.select("*", F.row_number().over(
         Window.orderBy(F.col("total_sales").desc_nulls_last(), F.col("customer_id").asc())).alias("rank"))
     dims = customers.select("customer_id", "customer_number", "country")
-    return dims.join(F.broadcast(ranked), "customer_id", "right").select(
+    matched = dims.join(F.broadcast(ranked.select("customer_id")), "customer_id", "left_semi")
+    return ranked.join(matched, "customer_id", "left").select(
         "rank", "customer_id", "customer_number", "country", "orders", "total_sales")
 
 
-def sales_rollup_by_category(scope: DataFrame) -> DataFrame:
+def sales_rollup_by_category(sums: DataFrame) -> DataFrame:
     """Sales by category and subcategory with category subtotals and a grand total."""
-    g = scope.rollup("category", "subcategory").agg(
+    g = sums.rollup("category", "subcategory").agg(
         F.sum("sales_amount").alias("total_sales"),
-        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("lines").alias("order_lines"),
         F.grouping_id().alias("_gid"),
     )
     level = F.when(F.col("_gid") == 0, "subcategory").when(F.col("_gid") == 1, "category").otherwise("total")
     return g.select(level.alias("level"), "category", "subcategory", "total_sales", "order_lines")
 
 
-def sales_cube_country_year(scope: DataFrame) -> DataFrame:
+def sales_cube_country_year(sums: DataFrame) -> DataFrame:
     """Sales for every country and year, with subtotals per country, per year and overall."""
-    g = scope.withColumn("year", F.year("order_date")).cube("country", "year").agg(
+    g = sums.withColumn("year", F.year("order_date")).cube("country", "year").agg(
         F.sum("sales_amount").alias("total_sales"),
-        F.count(F.lit(1)).alias("order_lines"),
+        F.sum("lines").alias("order_lines"),
         F.grouping("country").alias("_gc"),
         F.grouping("year").alias("_gy"),
     )
@@ -181,11 +198,11 @@ def sales_cube_country_year(scope: DataFrame) -> DataFrame:
                     (F.col("_gy") == 1).alias("year_total"), "total_sales", "order_lines")
 
 
-def sales_pivot_category_year(scope: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
+def sales_pivot_category_year(sums: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
                               last_year: int = R.SCOPE_LAST_YEAR) -> DataFrame:
     """One row per category with one sales column per year."""
     years = list(range(first_year, last_year + 1))
-    p = scope.withColumn("_year", F.year("order_date")).groupBy("category").pivot("_year", years) \
+    p = sums.withColumn("_year", F.year("order_date")).groupBy("category").pivot("_year", years) \
         .agg(F.sum("sales_amount"))
     cols = [F.coalesce(F.col(str(y)), F.lit(0)).cast("bigint").alias(f"y{y}") for y in years]
     out = p.select("category", *cols)
@@ -195,11 +212,11 @@ def sales_pivot_category_year(scope: DataFrame, first_year: int = R.SCOPE_FIRST_
     return out.withColumn("total", total)
 
 
-def yoy_growth_by_category(scope: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
+def yoy_growth_by_category(sums: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
                            last_year: int = R.SCOPE_LAST_YEAR) -> DataFrame:
     """Each category's yearly sales against its prior year, and its share of the year's sales."""
-    per = scope.groupBy("category", F.year("order_date").alias("year")).agg(F.sum("sales_amount").alias("_s"))
-    grid = scope.select("category").distinct().select(
+    per = sums.groupBy("category", F.year("order_date").alias("year")).agg(F.sum("sales_amount").alias("_s"))
+    grid = sums.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(first_year), F.lit(last_year))).alias("year"))
     per = per.withColumnRenamed("category", "_pc").withColumnRenamed("year", "_py")
     on = grid["category"].eqNullSafe(per["_pc"]) & (grid["year"] == per["_py"])
@@ -386,16 +403,16 @@ def customer_360(customers: DataFrame, behavior: DataFrame) -> DataFrame:
     )
 
 
-def monthly_sales_by_category(scope: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
+def monthly_sales_by_category(sums: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR,
                               last_year: int = R.SCOPE_LAST_YEAR) -> DataFrame:
     """Sales and lines for every category and month of the scope, empty months as 0, with the category's share.
 
     The grid of months is generated per distinct category (an explode, not a
     join of two tables), then matched to the grouped totals on a NULL-safe key.
     """
-    per = scope.groupBy(F.col("category").alias("_c"), F.trunc("order_date", "month").alias("_m")).agg(
-        F.sum("sales_amount").alias("_s"), F.count(F.lit(1)).alias("_n"))
-    grid = scope.select("category").distinct().select(
+    per = sums.groupBy(F.col("category").alias("_c"), F.trunc("order_date", "month").alias("_m")).agg(
+        F.sum("sales_amount").alias("_s"), F.sum("lines").alias("_n"))
+    grid = sums.select("category").distinct().select(
         "category", F.explode(F.sequence(F.lit(_dt.date(first_year, 1, 1)), F.lit(_dt.date(last_year, 12, 1)),
                                          F.expr("INTERVAL 1 MONTH"))).alias("period_start"))
     on = grid["category"].eqNullSafe(per["_c"]) & (grid["period_start"] == per["_m"])

@@ -55,3 +55,18 @@ def test_reports_prune_fact_partitions(spark):
     wh.replace("gold", "fact_sales", fact, "r1", ["order_year"])
     text = plan_text(gold.in_scope(wh.read("gold", "fact_sales")).groupBy("country").count())
     assert "PartitionFilters: [isnotnull(order_year" in text and "order_year#" in text
+
+
+@pytest.mark.parametrize("name, key", [("sales_by_product", "sls_prd_key"), ("sales_rollup_by_category", "sls_prd_key"),
+                                       ("sales_cube_country_year", "sls_cust_id")])
+def test_lines_are_summed_before_a_dimension_join(spark, name, key):
+    plan = getattr(q, name)(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    at = next(i for i, line in enumerate(plan) if "Relation" in line and key in line)
+    above, least = [], depth(plan[at])
+    for line in reversed(plan[:at]):
+        if depth(line) < least:
+            above.append(line)
+            least = depth(line)
+    first = next(line for line in above if "Aggregate" in line or "Join" in line)
+    assert "Aggregate" in first
