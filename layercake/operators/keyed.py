@@ -60,26 +60,6 @@ def keep_one_per_key(
     return out.select(*keys, *[F.col(f"_best.{c}").alias(c) for c in payload]).select(*df.columns)
 
 
-def previous_next_value(
-    df: DataFrame,
-    partition: Sequence[str],
-    order: Sequence[tuple[str, str, str]],
-    value: str | Column,
-    alias: str,
-) -> DataFrame:
-    """Adds the next row's ``value`` within ``partition`` under ``order`` (NULL for the last row)."""
-    sort_cols = []
-    for name, direction, nulls in order:
-        c = F.col(name)
-        if direction == "asc":
-            sort_cols.append(c.asc_nulls_first() if nulls == "first" else c.asc_nulls_last())
-        else:
-            sort_cols.append(c.desc_nulls_first() if nulls == "first" else c.desc_nulls_last())
-    w = Window.partitionBy(*partition).orderBy(*sort_cols)
-    v = F.col(value) if isinstance(value, str) else value
-    return df.withColumn(alias, F.lead(v, 1).over(w))
-
-
 def next_value_by_buckets(
     df: DataFrame,
     partition: Sequence[str],
@@ -124,11 +104,6 @@ def next_value_by_buckets(
     return joined.select(*df.columns, nxt.alias(alias))
 
 
-def key_counts(df: DataFrame, keys: Sequence[str], name: str = "row_count") -> DataFrame:
-    """Rows per key, NULL keys forming one group; partially aggregated before the shuffle."""
-    return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(name))
-
-
 def distinct_row_counts(df: DataFrame, keys: Sequence[str], columns: Sequence[str]) -> DataFrame:
     """Per key: all rows and distinct whole rows over ``columns`` (NULL equal to NULL).
 

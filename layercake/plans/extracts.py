@@ -185,6 +185,32 @@ def incremental_silver_sales(current_silver: DataFrame, extract_rows: DataFrame,
         "keyed", F.col("sls_ord_num").isNotNull() & F.col("sls_prd_key").isNotNull()))
 
 
+def sales_restatements(target: DataFrame, extract_rows: DataFrame, rules: R.Rules) -> DataFrame:
+    """Monthly sales before and after a corrections merge, and how much of the change is new orders.
+
+    ``target`` is the bronze order lines. Lines and amounts of before, of the
+    lines that stay and of the extract's lines are put below each other and
+    summed once.
+    """
+    upserts = extract_upserts(extract_rows)
+    keys = upserts.where("keyed").select(*KEY)
+    silver = clean_sales(target, rules)
+    known = target.select(*KEY).join(keys, KEY, "left_semi").distinct().withColumn("known", F.lit(True))
+    added = clean_sales(upserts, rules).join(known, KEY, "left")
+
+    def part(lines: DataFrame, before: int, after: int, new: Column) -> DataFrame:
+        sales = F.coalesce("sls_sales", F.lit(0)).cast("bigint")
+        return lines.select(
+            F.trunc("sls_order_dt", "month").alias("order_month"), F.lit(before).alias("lines_before"),
+            F.lit(after).alias("lines_after"), (sales * before).alias("sales_before"), (sales * after).alias("sales_after"),
+            F.when(new, sales).otherwise(0).alias("new_sales"))
+
+    rows = part(silver, 1, 0, F.lit(False)).union(part(without_keys(silver, keys), 0, 1, F.lit(False))).union(
+        part(added, 0, 1, F.col("known").isNull()))
+    sums = rows.groupBy("order_month").agg(*(F.sum(c).alias(c) for c in rows.columns[1:]))
+    return sums.withColumn("restated_sales", F.col("sales_after") - F.col("new_sales") - F.col("sales_before"))
+
+
 # Persistent jobs ------------------------------------------------------------------------------------------
 
 EXTRACT_LOAD_COLUMNS = [*SF.PARSED_COLUMNS, "received_at", "line", "reason", "status"]

@@ -12,6 +12,7 @@ import datetime as _dt
 import time
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -85,13 +86,13 @@ def define_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
         warehouse.define_table("silver", table, empty.schema, run_id)
 
 
-def _error_text(exc: BaseException) -> str:
+def error_text(exc: BaseException) -> str:
     """The whole message: for a failed Spark job the root cause comes late in it."""
     return f"{type(exc).__name__}: {exc}"
 
 
 def _bronze_table(spark: SparkSession, warehouse: Warehouse, extract_dir: str, table: str, run_id: str,
-                  max_errors: int) -> TableResult:
+                  max_errors: int, max_share: float) -> TableResult:
     """Loads one extract: a single pass writes accepted and rejected rows as two partitions of a new version."""
     start = time.monotonic()
     parsed = read_bronze_extract(spark, extract_dir, table)
@@ -103,20 +104,22 @@ def _bronze_table(spark: SparkSession, warehouse: Warehouse, extract_dir: str, t
         .write.mode("errorifexists").partitionBy("load_status").parquet(path)
     ok, bad = int(obs.get["ok"]), int(obs.get["bad"])
     seconds = time.monotonic() - start
-    if bad > max_errors:
+    if bad > max_errors and bad / (ok + bad) > max_share:
         return TableResult("bronze", table, "failed", 0, bad, seconds,
-                           f"{bad} rejected rows exceed the error limit of {max_errors}")
+                           f"{bad} rejected rows exceed the error limits of {max_errors} rows and {max_share:.2%}")
     warehouse.commit("bronze", table, run_id, f"{path}/load_status=loaded", ok)
     warehouse.commit("bronze_rejects", table, run_id, f"{path}/load_status=rejected", bad)
     return TableResult("bronze", table, "loaded", ok, bad, time.monotonic() - start)
 
 
 def load_bronze(spark: SparkSession, extract_dir: str, warehouse: Warehouse, run_id: str | None = None,
-                max_errors: int = R.MAX_LOAD_ERRORS, tables=SOURCE_TABLES) -> LayerResult:
+                max_errors: int = R.MAX_LOAD_ERRORS, max_share: float = R.MAX_LOAD_ERROR_SHARE,
+                tables=SOURCE_TABLES) -> LayerResult:
     """Loads every CSV extract under ``extract_dir`` into bronze, CRM before ERP.
 
-    A table with more than ``max_errors`` rejects, or whose load raises, is
-    'failed' and keeps its previous contents; every later table is 'skipped'.
+    A table whose rejects are more than ``max_errors`` and more than
+    ``max_share`` of its rows, or whose load raises, is 'failed' and keeps its
+    previous contents; every later table is 'skipped'.
     Rejected rows are kept with their reasons in ``bronze_rejects``.
     """
     run_id = run_id or new_run_id()
@@ -127,16 +130,16 @@ def load_bronze(spark: SparkSession, extract_dir: str, warehouse: Warehouse, run
             continue
         start = time.monotonic()
         try:
-            out.tables.append(_bronze_table(spark, warehouse, extract_dir, table, run_id, max_errors))
+            out.tables.append(_bronze_table(spark, warehouse, extract_dir, table, run_id, max_errors, max_share))
         except Exception as exc:
             out.tables.append(TableResult("bronze", table, "failed", 0, 0, time.monotonic() - start,
-                                          _error_text(exc)))
+                                          error_text(exc)))
     return out
 
 
-def read_bronze(warehouse: Warehouse, table: str) -> DataFrame:
-    """The committed bronze table, held to its declared schema."""
-    cur = warehouse.current("bronze", table)
+def read_bronze(warehouse: Warehouse, table: str, run_id: str | None = None) -> DataFrame:
+    """The committed bronze table (with ``run_id``, as that run loaded it), held to its declared schema."""
+    cur = warehouse.current("bronze", table, run_id)
     schema = BRONZE[table]
     if cur is None:
         raise LookupError(f"bronze.{table} has no committed version")
@@ -177,7 +180,7 @@ def load_silver(spark: SparkSession, bronze: Callable[[str], DataFrame], warehou
             out.tables.append(TableResult("silver", table, "loaded", rows, 0, time.monotonic() - start))
         except Exception as exc:
             out.tables.append(TableResult("silver", table, "failed", 0, 0, time.monotonic() - start,
-                                          _error_text(exc)))
+                                          error_text(exc)))
     return out
 
 
@@ -217,6 +220,34 @@ def audited_load(spark: SparkSession, extract_dir: str, bronze_for_silver: Calla
     return record_audit(spark, warehouse, run_id, b, s)
 
 
+def rebuild_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehouse) -> DataFrame:
+    """Drops all layers, defines their tables afresh and loads bronze, then silver from it.
+
+    Returns one row per layer, table and column with its position, type and
+    number of filled rows. A table whose load failed stays empty.
+    """
+    warehouse.drop_layers(("bronze", "bronze_rejects", "silver", "gold"))
+    create_layers(spark)
+    define_tables(warehouse)
+    run_id = new_run_id()
+    bronze = load_bronze(spark, extract_dir, warehouse, run_id)
+    silver = load_silver(spark, lambda table: read_bronze(warehouse, table), warehouse, run_id=run_id)
+    record_audit(spark, warehouse, run_id, bronze, silver)
+    return reduce(DataFrame.union, [
+        *(column_fill(read_bronze(warehouse, table), "bronze", table) for table in SOURCE_TABLES),
+        *(column_fill(warehouse.read("silver", table), "silver", table) for table in SOURCE_TABLES)])
+
+
+def column_fill(df: DataFrame, layer: str, table: str) -> DataFrame:
+    """One row per column of ``df``: its place, type and number of non-NULL values."""
+    columns = F.array(*(
+        F.struct(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), F.lit(f.name).alias("column_name"),
+                 F.lit(k).alias("position"), F.lit(f.dataType.simpleString()).alias("column_type"),
+                 F.count(f.name).alias("filled"))
+        for k, f in enumerate(df.schema.fields, 1)))
+    return df.agg(columns.alias("columns")).select(F.inline("columns"))
+
+
 # Report views ---------------------------------------------------------------------------------------------
 
 PUBLISHED_REPORTS = (
@@ -242,7 +273,7 @@ def publish_report_views(spark: SparkSession, model: Model, warehouse: Warehouse
     counts = []
     for name in reports:
         rows = warehouse.replace("gold", name, model.report(name), run_id)
-        publish_view(spark, schema, name, warehouse.current("gold", name)["path"])
+        publish_view(spark, schema, name, warehouse.current("gold", name, run_id)["path"])
         counts.append((name, rows))
     return spark.createDataFrame(counts, "view_name string, rows bigint")
 
@@ -282,16 +313,16 @@ def _unfinished_run(warehouse: Warehouse) -> tuple[str | None, dict]:
     return run_id, finished
 
 
-def refresh_warehouse(spark: SparkSession, extract_dir: str, bronze_for_silver: Callable[[str], DataFrame] | None,
-                      warehouse: Warehouse, as_of: _dt.date = R.DEFAULT_AS_OF,
-                      stop_after: int | None = None) -> DataFrame:
+def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehouse,
+                      as_of: _dt.date = R.DEFAULT_AS_OF, stop_after: int | None = None) -> DataFrame:
     """Bronze load, silver load, quality report, gold model and reports, resuming after a stop.
 
-    Every finished object is recorded in an append-only step log. A rerun
-    after a stop or failure continues the unfinished run and skips the
-    objects it already wrote. ``bronze_for_silver`` supplies the silver
-    load's input (by default the bronze tables just loaded). ``stop_after``
-    stops the run after that many steps, to exercise resuming.
+    Every step after the bronze load reads the tables that this run wrote, so
+    rows rejected by bronze reach no later layer, and other jobs that replace
+    a table meanwhile do not change the result. Every finished object is
+    recorded in an append-only step log. A rerun after a stop or failure
+    continues the unfinished run and skips the objects it already wrote.
+    ``stop_after`` stops the run after that many steps, to exercise resuming.
     """
     run_id, finished = _unfinished_run(warehouse)
     run_id = run_id or new_run_id()
@@ -319,7 +350,7 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, bronze_for_silver:
             raise RefreshStopped(f"bronze load of {table} failed: {t.error}")
         record("bronze", table, t.rows)
 
-    bronze_src = bronze_for_silver or (lambda name: read_bronze(warehouse, name))
+    bronze_src = lambda name: read_bronze(warehouse, name, run_id)
     load_time = started_at(run_id)
     for table in SOURCE_TABLES:
         if ("silver", table) in finished:
@@ -331,7 +362,7 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, bronze_for_silver:
             raise RefreshStopped(f"silver load of {table} failed: {t.error}")
         record("silver", table, t.rows)
 
-    silver_tables = {name: warehouse.read("silver", name) for name in SOURCE_TABLES}
+    silver_tables = {name: warehouse.read("silver", name, run_id) for name in SOURCE_TABLES}
     if ("quality", "quality_report") not in finished:
         rows = warehouse.replace("quality", "quality_report", QP.quality_report(silver_tables, as_of), run_id)
         record("quality", "quality_report", rows)
@@ -342,18 +373,18 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, bronze_for_silver:
         if ("gold", name) not in finished:
             record("gold", name, warehouse.replace("gold", name, build(), run_id, parts))
     if ("gold", "fact_sales") not in finished:
-        fact = G.fact_sales(model.sales_lenient(), warehouse.read("gold", "dim_customer"),
-                            warehouse.read("gold", "dim_product"))
+        fact = G.fact_sales(model.sales_lenient(), warehouse.read("gold", "dim_customer", run_id),
+                            warehouse.read("gold", "dim_product", run_id))
         fact = fact.withColumn("order_year", F.year("order_date"))
         record("gold", "fact_sales", warehouse.replace("gold", "fact_sales", fact, run_id, ["order_year"]))
 
-    stored = Model(bronze_src, as_of, fact_override=lambda: warehouse.read("gold", "fact_sales"))
-    stored._memo["dim_customer"] = warehouse.read("gold", "dim_customer")
-    stored._memo["dim_product"] = warehouse.read("gold", "dim_product")
+    stored = Model(bronze_src, as_of, fact_override=lambda: warehouse.read("gold", "fact_sales", run_id))
+    stored._memo["dim_customer"] = warehouse.read("gold", "dim_customer", run_id)
+    stored._memo["dim_product"] = warehouse.read("gold", "dim_product", run_id)
     for name in REFRESH_REPORTS:
         if ("gold", name) not in finished:
             rows = warehouse.replace("gold", name, stored.report(name), run_id)
-            publish_view(spark, "gold", name, warehouse.current("gold", name)["path"])
+            publish_view(spark, "gold", name, warehouse.current("gold", name, run_id)["path"])
             record("gold", name, rows)
     record("run", RUN_COMPLETE, 0)
     objects = [(layer, name, rows) for (layer, name), rows in finished.items() if name != RUN_COMPLETE]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from layercake import rules as R
 from layercake.operators.intervals import overlapping_versions, version_at_date
 
 
@@ -58,3 +59,21 @@ def product_cost_history(products: DataFrame) -> DataFrame:
         change.alias("cost_change"),
         F.when(first_cost != 0, change.cast("double") / first_cost).alias("cost_change_pct"),
     )
+
+
+def product_profitability(lines: DataFrame, first_year: int = R.SCOPE_FIRST_YEAR, last_year: int = R.SCOPE_LAST_YEAR) -> DataFrame:
+    """Sales, gross margin and margin rate per product and year; ``lines`` is ``product_version_at_order``.
+
+    Silver stores an unknown cost as 0, so only lines with a cost above 0 count as costed.
+    """
+    costed = F.col("margin").isNotNull() & (F.col("prd_cost") > 0)
+    year = F.year("sls_order_dt")
+    sums = lines.where(year.between(first_year, last_year)).groupBy(
+        F.col("sls_prd_key").alias("product_key"), year.alias("year")).agg(
+        F.sum("sls_sales").alias("total_sales"),
+        F.count_if(costed).alias("costed_lines"),
+        (F.count("*") - F.count_if(costed)).alias("uncosted_lines"),
+        F.sum(F.when(costed, F.col("margin"))).alias("gross_margin"),
+        F.sum(F.when(costed, F.col("sls_sales"))).alias("_costed_sales"))
+    rate = F.when(F.col("_costed_sales") != 0, F.col("gross_margin").cast("double") / F.col("_costed_sales"))
+    return sums.withColumn("margin_rate", rate).drop("_costed_sales")

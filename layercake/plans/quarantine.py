@@ -51,13 +51,6 @@ def quarantine_sales(sales: DataFrame, customers: DataFrame, products: DataFrame
     return joined.select(*SALES_COLUMNS, reasons.alias("reasons"))
 
 
-def split_quarantine(checked: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Clean lines (no reason) and quarantined lines (with their reasons)."""
-    clean = checked.where(F.size("reasons") == 0).select(*SALES_COLUMNS)
-    held = checked.where(F.size("reasons") > 0)
-    return clean, held
-
-
 def write_quarantine(checked: DataFrame, warehouse, run_id: str) -> str:
     """Writes clean lines and quarantined lines (with reasons) as two tables of the silver layer.
 

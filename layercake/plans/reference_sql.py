@@ -717,3 +717,109 @@ SELECT g.customer_id, g.order_days, g.avg_gap_days, l.last_order_date,
        CASE WHEN g.avg_gap_days > 0 THEN ({AS_OF} - l.last_order_date) / g.avg_gap_days > 2.0 END AS at_risk
 FROM g JOIN l USING (customer_id)
 """
+
+
+# Deliveries, customer versions, baskets and restatements.
+QUERIES["customer_history"] = """
+WITH v AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY cst_id, cst_create_date ORDER BY cst_key NULLS FIRST,
+             cst_firstname NULLS FIRST, cst_lastname NULLS FIRST, cst_marital_status NULLS FIRST, cst_gndr NULLS FIRST) AS rn
+           FROM crm_cust_info WHERE cst_id IS NOT NULL) WHERE rn = 1),
+c AS (SELECT cst_id AS customer_id, cst_create_date AS valid_from, cst_key AS customer_number,
+             trim(cst_firstname, ' ') AS first_name, trim(cst_lastname, ' ') AS last_name,
+             CASE upper(trim(cst_marital_status, ' ')) WHEN 'S' THEN 'Single' WHEN 'M' THEN 'Married' ELSE 'n/a' END
+               AS marital_status,
+             CASE upper(trim(cst_gndr, ' ')) WHEN 'M' THEN 'Male' WHEN 'F' THEN 'Female' ELSE 'n/a' END AS gender FROM v),
+p AS (SELECT *, row_number() OVER w AS n, lag(customer_number) OVER w AS a, lag(first_name) OVER w AS b,
+             lag(last_name) OVER w AS c, lag(marital_status) OVER w AS d, lag(gender) OVER w AS e
+      FROM c WINDOW w AS (PARTITION BY customer_id ORDER BY valid_from NULLS FIRST)),
+k AS (SELECT * FROM p WHERE n = 1 OR a IS DISTINCT FROM customer_number OR b IS DISTINCT FROM first_name
+        OR c IS DISTINCT FROM last_name OR d <> marital_status OR e <> gender)
+SELECT customer_id, valid_from, CAST(lead(valid_from) OVER w - 1 AS DATE) AS valid_to, lead(n) OVER w IS NULL AS is_current,
+       customer_number, first_name, last_name, marital_status, gender
+FROM k WINDOW w AS (PARTITION BY customer_id ORDER BY n)
+"""
+
+_NUMBER = "replace(regexp_replace(upper(trim({c}, ' ')), '^NAS', ''), '-', '')"
+QUERIES["customer_key_crosswalk"] = f"""
+WITH u AS (SELECT 'erp_cust_az12' AS source, cid FROM erp_cust_az12 UNION ALL SELECT 'erp_loc_a101', cid FROM erp_loc_a101),
+g AS (SELECT source, cid, {_NUMBER.format(c='cid')} AS customer_number, count(*) AS source_rows FROM u GROUP BY source, cid)
+SELECT source, cid, customer_number, min(cst_id) AS customer_id, count(DISTINCT cst_id) AS candidates,
+       any_value(source_rows) AS source_rows
+FROM g LEFT JOIN crm_cust_info ON customer_number = {_NUMBER.format(c='cst_key')} AND customer_number <> ''
+GROUP BY source, cid, customer_number
+"""
+
+QUERIES["deduplicate_sales_lines"] = "SELECT *, count(*) AS copies FROM s_sales GROUP BY ALL"
+
+QUERIES["product_affinity"] = """
+WITH b AS (SELECT DISTINCT order_number AS o, product_key AS p FROM sales_in_scope
+           WHERE order_number IS NOT NULL AND product_key IS NOT NULL),
+s AS (SELECT p, count(*) AS n FROM b GROUP BY p),
+t AS (SELECT x.p AS product_a, y.p AS product_b, count(*) AS orders_together
+      FROM b x JOIN b y ON x.o = y.o AND x.p < y.p GROUP BY ALL)
+SELECT product_a, product_b, orders_together, sa.n AS orders_a, sb.n AS orders_b,
+       orders_together / sa.n AS confidence_a_to_b, orders_together / sb.n AS confidence_b_to_a,
+       orders_together * (SELECT count(DISTINCT o) FROM b)::DOUBLE / (sa.n * sb.n) AS lift
+FROM t JOIN s sa ON sa.p = product_a JOIN s sb ON sb.p = product_b
+"""
+
+QUERIES["product_profitability"] = f"""
+WITH l AS ({QUERIES['product_version_at_order']}),
+c AS (SELECT *, coalesce(margin IS NOT NULL AND prd_cost > 0, false) AS costed FROM l
+      WHERE sls_order_dt BETWEEN DATE '2020-01-01' AND DATE '2024-12-31')
+SELECT sls_prd_key AS product_key, CAST(year(sls_order_dt) AS INTEGER) AS year, sum(sls_sales)::BIGINT AS total_sales,
+       count(*) FILTER (WHERE costed) AS costed_lines, count(*) FILTER (WHERE NOT costed) AS uncosted_lines,
+       (sum(margin) FILTER (WHERE costed))::BIGINT AS gross_margin,
+       (sum(margin) FILTER (WHERE costed))::DOUBLE / nullif(sum(sls_sales) FILTER (WHERE costed), 0) AS margin_rate
+FROM c GROUP BY 1, 2
+"""
+
+QUERIES["sales_restatements"] = f"""
+WITH a AS ({QUERIES['incremental_silver_sales']}),
+k AS (SELECT DISTINCT sls_ord_num AS o, sls_prd_key AS p FROM crm_sales_details
+      WHERE sls_ord_num IS NOT NULL AND sls_prd_key IS NOT NULL),
+nulls AS (SELECT sls_order_dt, sls_sales FROM s_sales WHERE sls_ord_num IS NULL OR sls_prd_key IS NULL),
+r AS (SELECT sls_order_dt AS d, 1 AS lb, 0 AS la, sls_sales AS sb, 0 AS sa, 0 AS nw FROM s_sales
+      UNION ALL SELECT sls_order_dt, 0, 1, 0, sls_sales, CASE WHEN k.o IS NULL THEN sls_sales ELSE 0 END
+                FROM a LEFT JOIN k ON k.o = a.sls_ord_num AND k.p = a.sls_prd_key
+      -- Given lines without a whole key stay as they are; they are not new.
+      UNION ALL SELECT sls_order_dt, 0, 0, 0, 0, -sls_sales FROM nulls),
+g AS (SELECT CAST(date_trunc('month', d) AS DATE) AS order_month, sum(lb)::BIGINT AS lines_before,
+             sum(la)::BIGINT AS lines_after, coalesce(sum(sb), 0)::BIGINT AS sales_before,
+             coalesce(sum(sa), 0)::BIGINT AS sales_after, coalesce(sum(nw), 0)::BIGINT AS new_sales FROM r GROUP BY 1)
+SELECT *, sales_after - new_sales - sales_before AS restated_sales FROM g
+"""
+
+QUERIES["verify_extract_completeness"] = """
+WITH f AS (SELECT file_name, count(*) FILTER (WHERE line_no > 1) AS delivered,
+                  greatest(max(line_no), 0) - count(DISTINCT line_no) FILTER (WHERE line_no >= 1) AS missing
+           FROM sales_extract_lines GROUP BY file_name),
+n AS (SELECT file_name FROM f UNION SELECT file_name FROM extract_deliveries WHERE source_table = 'sales_extract_lines')
+SELECT n.file_name, coalesce(delivered, 0) AS delivered, record_count AS announced, coalesce(missing, 0) AS missing_lines,
+       CASE WHEN f.file_name IS NULL THEN 'not_delivered' WHEN d.file_name IS NULL THEN 'not_announced'
+            WHEN record_count IS NULL THEN 'no_count' WHEN delivered < record_count THEN 'short'
+            WHEN delivered > record_count THEN 'long' WHEN missing > 0 THEN 'gaps' ELSE 'complete' END AS status
+FROM n LEFT JOIN f USING (file_name) LEFT JOIN extract_deliveries d USING (file_name)
+"""
+
+QUERIES["data_freshness_report"] = """
+WITH l AS (SELECT file_name, min(received_at) AS came FROM sales_extract_lines GROUP BY file_name),
+f AS (SELECT coalesce(d.file_name, l.file_name) AS name, coalesce(source_table, 'sales_extract_lines') AS source_table,
+             CASE WHEN d.file_name IS NULL
+                  THEN CAST(try_strptime(regexp_extract(l.file_name, 'sales_details_([0-9]{8})', 1), '%Y%m%d') AS DATE)
+                  ELSE business_date END AS newest_business_date,
+             due_at, coalesce(received_at, came) AS received_at
+      FROM extract_deliveries d FULL JOIN l ON d.file_name = l.file_name),
+s AS (SELECT *, CAST(floor((epoch_us(received_at) - epoch_us(due_at)) / 60000000) AS BIGINT) AS lag_minutes,
+             CASE WHEN received_at IS NULL THEN 'missing' WHEN due_at IS NULL THEN 'unscheduled'
+                  WHEN received_at > due_at THEN 'late' ELSE 'on_time' END AS status FROM f),
+t AS (SELECT *, row_number() OVER (PARTITION BY source_table ORDER BY received_at IS NULL,
+               newest_business_date DESC NULLS LAST, received_at DESC, name DESC) AS rn,
+             max(CASE WHEN received_at IS NULL THEN newest_business_date END) OVER (PARTITION BY source_table) AS gone FROM s)
+SELECT 'file' AS level, name, source_table, newest_business_date, due_at, received_at, lag_minutes, status FROM s
+UNION ALL
+SELECT 'table', source_table, source_table, CASE WHEN received_at IS NOT NULL THEN newest_business_date END,
+       CASE WHEN received_at IS NOT NULL THEN due_at END, received_at, lag_minutes,
+       CASE WHEN gone > newest_business_date THEN 'missing' ELSE status END
+FROM t WHERE rn = 1
+"""

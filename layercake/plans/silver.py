@@ -17,6 +17,10 @@ from layercake.functions import cleanse as C
 from layercake.operators.keyed import keep_one_per_key, next_value_by_buckets
 from layercake.schemas import LOAD_TIME_COLUMN, SILVER_COLUMNS
 
+# Between customer records of one date the smallest by these columns counts.
+CUSTOMER_TIES = [(c, "asc", "first") for c in
+                 ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
+
 
 def load_time_literal(load_time: _dt.datetime) -> Column:
     """The run's load time as a TIMESTAMP_NTZ literal, equal on every row."""
@@ -34,16 +38,19 @@ def clean_customers(bronze: DataFrame, rules: R.Rules = R.AS_WRITTEN) -> DataFra
     ``"latest"`` keeps the newest (NULL last). Ties go to the row smallest by
     the remaining columns, NULLs first, so the choice is deterministic.
     """
-    tie_break = [(c, "asc", "first") for c in
-                 ("cst_key", "cst_firstname", "cst_lastname", "cst_marital_status", "cst_gndr")]
     if rules.keep == "earliest":
         first = ("cst_create_date", "asc", "first")
     elif rules.keep == "latest":
         first = ("cst_create_date", "desc", "last")
     else:
         raise ValueError(f"keep must be 'earliest' or 'latest', not {rules.keep!r}")
-    kept = keep_one_per_key(bronze.select(*SILVER_COLUMNS["crm_cust_info"]), ["cst_id"], [first, *tie_break])
-    return kept.select(
+    return cleaned_customers(
+        keep_one_per_key(bronze.select(*SILVER_COLUMNS["crm_cust_info"]), ["cst_id"], [first, *CUSTOMER_TIES]))
+
+
+def cleaned_customers(records: DataFrame) -> DataFrame:
+    """Every customer record with trimmed names and decoded gender and marital status."""
+    return records.select(
         "cst_id",
         "cst_key",
         C.trim_spaces("cst_firstname").alias("cst_firstname"),

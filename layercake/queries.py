@@ -17,6 +17,10 @@ from pyspark.sql import functions as F
 from layercake import rules as R
 from layercake.plans import analytics as AN
 from layercake.plans import approx as AP
+from layercake.plans import baskets as BK
+from layercake.plans import customers as CU
+from layercake.plans import daily_sales as DS
+from layercake.plans import deliveries as DL
 from layercake.plans import extracts as EX
 from layercake.plans import loads as LD
 from layercake.plans import products as PR
@@ -210,9 +214,9 @@ def check_referential_integrity(spark, source_dir):
 def _written(spark: SparkSession, source_dir: str, layer: str, name: str, df: DataFrame,
              partition_by: list[str] | None = None) -> DataFrame:
     """Replaces table ``layer.name`` of the session's warehouse with ``df`` and returns the stored rows."""
-    wh = Warehouse.for_source(spark, source_dir)
-    wh.replace(layer, name, df, new_run_id(), partition_by)
-    return wh.read(layer, name).select(*[c for c in df.columns if c not in (partition_by or [])])
+    wh, run_id = Warehouse.for_source(spark, source_dir), new_run_id()
+    wh.replace(layer, name, df, run_id, partition_by)
+    return wh.read(layer, name, run_id).select(*[c for c in df.columns if c not in (partition_by or [])])
 
 
 def dim_customer(spark, source_dir):
@@ -401,6 +405,23 @@ def late_extract_lines(spark, source_dir):
     return EX.late_extract_lines(_lines(spark, source_dir))
 
 
+def sales_restatements(spark, source_dir):
+    """How the daily extract files change the monthly sales reported before, new orders apart."""
+    m = model(spark, source_dir)
+    return EX.sales_restatements(m.bronze("crm_sales_details"), EX.latest_extract_rows(_lines(spark, source_dir)),
+                                 m.rules(on_invalid_date="null"))
+
+
+def verify_extract_completeness(spark, source_dir):
+    """Whether each daily sales file arrived whole, by the record count that its sender announced."""
+    return DL.verify_extract_completeness(_lines(spark, source_dir), read_table(spark, source_dir, "extract_deliveries"))
+
+
+def data_freshness_report(spark, source_dir):
+    """How late each extract file arrived, and the newest data of each source table."""
+    return DL.data_freshness_report(read_table(spark, source_dir, "extract_deliveries"), _lines(spark, source_dir))
+
+
 def merge_sales_corrections(spark, source_dir):
     """Order lines after upserting the extract rows by order number and product key."""
     target = read_table(spark, source_dir, "crm_sales_details")
@@ -480,6 +501,35 @@ def crm_erp_match_rates(spark, source_dir):
     return PF.crm_erp_match_rates(m.silver("crm_cust_info"), m.silver("erp_cust_az12"), m.silver("erp_loc_a101"))
 
 
+def customer_history(spark, source_dir):
+    """Each customer's name, marital status and gender with validity periods, written to the gold layer."""
+    history = CU.customer_history(model(spark, source_dir).bronze("crm_cust_info"))
+    return _written(spark, source_dir, "gold", "customer_history", history)
+
+
+def customer_key_crosswalk(spark, source_dir):
+    """Each ERP customer number with the CRM customer it means, written to the silver layer."""
+    m = model(spark, source_dir)
+    crosswalk = CU.customer_key_crosswalk(m.bronze("crm_cust_info"), {t: m.bronze(t) for t in ("erp_cust_az12", "erp_loc_a101")})
+    return _written(spark, source_dir, "silver", "customer_key_crosswalk", crosswalk)
+
+
+def deduplicate_sales_lines(spark, source_dir):
+    """The distinct silver sales lines and how often each was delivered, written to the silver layer."""
+    distinct = model(spark, source_dir).sales_lenient().groupBy(*SALES_COLUMNS).agg(F.count("*").alias("copies"))
+    return _written(spark, source_dir, "silver", "sales_lines_distinct", distinct)
+
+
+def product_profitability(spark, source_dir):
+    """Sales, gross margin and margin rate per product and year, at the unit cost of each order date."""
+    return PR.product_profitability(product_version_at_order(spark, source_dir))
+
+
+def product_affinity(spark, source_dir):
+    """Products bought together in one order, and how much more often than by chance."""
+    return BK.product_affinity(model(spark, source_dir).in_scope())
+
+
 # Approximate and learned --------------------------------------------------------------------------------
 
 def approx_distinct_customers_by_month(spark, source_dir):
@@ -502,6 +552,12 @@ def customer_clusters(spark, source_dir):
     return AN.customer_clusters(model(spark, source_dir).customer_behavior())
 
 
+def recommend_products(spark, source_dir):
+    """Ten products for each customer that they have not bought yet."""
+    m = model(spark, source_dir)
+    return BK.recommend_products(m.in_scope(), m.dim_product())
+
+
 def sales_forecast_monthly(spark, source_dir):
     """Monthly sales forecast for the year after the scope."""
     return AN.sales_forecast_monthly(model(spark, source_dir).in_scope())
@@ -538,6 +594,13 @@ def incremental_silver_sales_in_place(spark, source_dir):
     return SM.refresh_silver(Warehouse.for_source(spark, source_dir), _corrected_months(spark, source_dir), rules)
 
 
+def apply_daily_sales_files(spark, source_dir):
+    """Carries new daily sales files through bronze, silver and the fact to the published reports; returns the fact."""
+    m = model(spark, source_dir)
+    return DS.apply_daily_sales_files(Warehouse.for_source(spark, source_dir), _lines(spark, source_dir), m,
+                                      table_version(spark, source_dir, "crm_sales_details"))
+
+
 def quarantine_sales_tables(spark, source_dir):
     """Writes clean and quarantined silver sales lines as two tables and returns the checked lines."""
     checked = quarantine_sales(spark, source_dir)

@@ -3,14 +3,13 @@
 The silver load keeps its long-standing cleansing behaviour (``AS_WRITTEN``)
 or applies the documented intent where the two differ (``AS_DOCUMENTED``).
 The presets differ in which duplicate customer survives, how product end
-dates are derived, whether an impossible integer date fails the load, and
-whether quality checks notice trailing spaces.
+dates are derived, and whether an impossible integer date fails the load.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 # Value written for unknown or missing categorical values.
 UNKNOWN = "n/a"
@@ -18,8 +17,9 @@ UNKNOWN = "n/a"
 # Declared width of every string column in the warehouse tables.
 STRING_WIDTH = 50
 
-# Error budget of a bronze load: more rejected rows than this fail the table.
+# Error budget of a bronze load: a table fails if its rejected rows are more than this many and more than this share.
 MAX_LOAD_ERRORS = 10
+MAX_LOAD_ERROR_SHARE = 0.01
 
 # The date the reports and birth-date checks are evaluated against.
 DEFAULT_AS_OF = _dt.date(2025, 12, 31)
@@ -40,12 +40,6 @@ ERP_GENDER = {"M": "Male", "MALE": "Male", "F": "Female", "FEMALE": "Female"}
 # Country aliases: trimmed, upper-cased code -> name. Other values pass through trimmed.
 COUNTRY_ALIASES = {"DE": "Germany", "US": "United States", "USA": "United States"}
 
-# Expected values of the value-listing quality checks.
-EXPECTED_GENDERS = ("Male", "Female", UNKNOWN)
-EXPECTED_MARITAL = ("Single", "Married", UNKNOWN)
-EXPECTED_PRODUCT_LINES = ("Mountain", "Road", "Other Sales", "Touring", UNKNOWN)
-EXPECTED_MAINTENANCE = ("Yes", "No")
-
 # Customer segmentation thresholds.
 VIP_MIN_SALES = 5000
 NEW_MAX_LIFESPAN_MONTHS = 12
@@ -68,19 +62,14 @@ class Rules:
     keep: which customer record survives per ``cst_id``: ``"earliest"`` or ``"latest"``.
     end_basis: product end date from the next version's ``"next_end"`` or ``"next_start"``.
     on_invalid_date: an impossible ``yyyyMMdd`` integer ``"error"``s or becomes ``"null"``.
-    trailing_spaces: whether padding checks also flag trailing spaces.
     as_of: the date after which birth dates are treated as future dates.
     """
 
     keep: str = "earliest"
     end_basis: str = "next_end"
     on_invalid_date: str = "error"
-    trailing_spaces: bool = False
     as_of: _dt.date = DEFAULT_AS_OF
 
-    def with_as_of(self, as_of: _dt.date) -> "Rules":
-        return replace(self, as_of=as_of)
-
 
 AS_WRITTEN = Rules()
-AS_DOCUMENTED = Rules(keep="latest", end_basis="next_start", on_invalid_date="null", trailing_spaces=True)
+AS_DOCUMENTED = Rules(keep="latest", end_basis="next_start", on_invalid_date="null")

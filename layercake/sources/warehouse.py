@@ -20,6 +20,8 @@ import datetime as _dt
 import hashlib
 import os
 import uuid
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +38,9 @@ COMMITS = T.StructType([
     T.StructField("committed_at", T.TimestampNTZType()),
 ])
 
+# Stands for every table of a layer in the record of a drop.
+ALL_TABLES = "*"
+
 
 def default_root(spark: SparkSession) -> str:
     root = spark.conf.get(ROOT_SETTING, None)
@@ -87,6 +92,18 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._held: list[tuple] | None = None
+
+    @contextmanager
+    def one_commit(self) -> Iterator["Warehouse"]:
+        """A view of this warehouse whose commits all take effect together when the block ends, or not at all if it fails.
+
+        Inside the block its own tables are read as written; other readers keep those of before.
+        """
+        own = Warehouse(self.spark, self.root)
+        own._held = []
+        yield own
+        self._write_commits(own._held)
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -111,17 +128,22 @@ class Warehouse:
                 return None
             raise
 
-    def current(self, layer: str, name: str) -> dict | None:
-        """The latest committed version of a table as a dict, or None."""
+    def current(self, layer: str, name: str, version: str | None = None) -> dict | None:
+        """The latest committed version of a table as a dict, or None; with ``version``, the one that run wrote."""
+        for record in reversed(self._held or []):
+            if record[:2] == (layer, name) and version in (None, record[2]):
+                return dict(zip(COMMITS.fieldNames(), record))
         log = self._commit_log()
         if log is None:
             return None
-        rows = (log.where((F.col("layer") == layer) & (F.col("table_name") == name))
+        named = F.col("table_name") == name
+        wanted = named | (F.col("table_name") == ALL_TABLES) if version is None else named & (F.col("version") == version)
+        rows = (log.where((F.col("layer") == layer) & wanted)
                 .orderBy(F.col("committed_at").desc(), F.col("version").desc()).limit(1).collect())
-        return rows[0].asDict() if rows else None
+        return rows[0].asDict() if rows and rows[0]["table_name"] != ALL_TABLES else None
 
-    def read(self, layer: str, name: str) -> DataFrame:
-        cur = self.current(layer, name)
+    def read(self, layer: str, name: str, version: str | None = None) -> DataFrame:
+        cur = self.current(layer, name, version)
         if cur is None:
             raise LookupError(f"{layer}.{name} has no committed version under {self.root}")
         return self.spark.read.parquet(cur["path"])
@@ -144,9 +166,23 @@ class Warehouse:
         return path, int(obs.get["rows"])
 
     def commit(self, layer: str, name: str, version: str, path: str, rows: int) -> None:
-        record = self.spark.createDataFrame(
-            [(layer, name, version, path, rows, _dt.datetime.now())], COMMITS)
-        record.coalesce(1).write.parquet(self.path("_commits", uuid.uuid4().hex))
+        record = (layer, name, version, path, rows)
+        if self._held is None:
+            self._write_commits([record])
+        else:
+            self._held.append(record)
+
+    def _write_commits(self, records: list[tuple]) -> None:
+        """Writes all ``records`` as one file, so that readers see either all of them or none."""
+        now = _dt.datetime.now()
+        timed = [(*r, now + _dt.timedelta(microseconds=k)) for k, r in enumerate(records)]
+        if timed:
+            self.spark.createDataFrame(timed, COMMITS).coalesce(1).write.parquet(self.path("_commits", uuid.uuid4().hex))
+
+    def drop_layers(self, layers: Sequence[str]) -> None:
+        """Drops every table of ``layers``: readers no longer find them. Their files are left to the storage's cleaning."""
+        run_id = new_run_id()
+        self._write_commits([(layer, ALL_TABLES, run_id, "", 0) for layer in layers])
 
     def replace(self, layer: str, name: str, df: DataFrame, run_id: str,
                 partition_by: list[str] | None = None) -> int:

@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 
 SOURCE_TABLES = (
     "crm_cust_info", "crm_prd_info", "crm_sales_details", "erp_cust_az12", "erp_loc_a101",
-    "erp_px_cat_g1v2", "sales_extract_lines",
+    "erp_px_cat_g1v2", "sales_extract_lines", "extract_deliveries",
 )
 
 

@@ -90,6 +90,40 @@ def test_error_limit_keeps_previous_contents(spark):
         sorted(tuple(r) for r in kept.collect())
 
 
+def test_a_small_share_of_rejects_does_not_fail_a_table(spark):
+    wh, folder = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), tempfile.mkdtemp(prefix="many-")
+    # Made-up rows: 11 malformed ones are under one percent of 1111.
+    good = [f"{i},AW{i},Ann,Lee,S,F,2021-01-01" for i in range(1100)]
+    write_text(f"{folder}/crm_cust_info", "part-1.csv", [HEADER, *good, *(f"x{i},AWX,N,N,S,F," for i in range(11))])
+    loaded = loads.load_bronze(spark, folder, wh, tables=("crm_cust_info",)).tables[0]
+    assert (loaded.status, loaded.rows, loaded.rejects) == ("loaded", 1100, 11)
+
+
+def test_rebuild_leaves_nothing_of_before(spark):
+    wh, source = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), data_dir("sf0.001")
+    wh.replace("gold", "old_report", spark.range(3), "r0")
+    wh.replace("silver", "old_table", spark.range(3), "r0")
+    extracts = csv_extracts(spark, source, tempfile.mkdtemp(prefix="csv-"))
+    first = sorted(tuple(r) for r in loads.rebuild_warehouse(spark, extracts, wh).collect())
+    assert not wh.exists("gold", "old_report") and not wh.exists("silver", "old_table")
+    assert first == sorted(tuple(r) for r in loads.rebuild_warehouse(spark, extracts, wh).collect())
+    filled = read_table(spark, source, "crm_prd_info").where("prd_cost IS NOT NULL").count()
+    assert ("bronze", "crm_prd_info", "prd_cost", 4, "int", filled) in first
+
+
+def test_commits_of_a_failed_block_never_show(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    wh.replace("silver", "a", spark.range(1), "r0")
+    with pytest.raises(ValueError), wh.one_commit() as own:
+        own.replace("silver", "a", spark.range(2), "r1")
+        assert own.read("silver", "a").count() == 2 and wh.read("silver", "a").count() == 1
+        raise ValueError("made up")
+    assert wh.read("silver", "a").count() == 1
+    with wh.one_commit() as own:
+        own.replace("silver", "a", spark.range(3), "r2")
+    assert wh.read("silver", "a").count() == 3
+
+
 def test_failed_silver_table_keeps_previous_and_skips_later(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     source = data_dir("sf0.001")
@@ -133,14 +167,13 @@ def test_audit_rows_append(spark):
 def test_refresh_resumes_after_a_stop(spark):
     source = data_dir("sf0.001")
     extracts = csv_extracts(spark, source, tempfile.mkdtemp(prefix="csv-"))
-    bronze = partial(read_table, spark, source)
-    full = loads.refresh_warehouse(spark, extracts, bronze, Warehouse(spark, tempfile.mkdtemp(prefix="wh-")))
+    full = loads.refresh_warehouse(spark, extracts, Warehouse(spark, tempfile.mkdtemp(prefix="wh-")))
     expected = sorted(tuple(r) for r in full.collect())
 
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     with pytest.raises(loads.RefreshStopped):
-        loads.refresh_warehouse(spark, extracts, bronze, wh, stop_after=8)
-    resumed = loads.refresh_warehouse(spark, extracts, bronze, wh)
+        loads.refresh_warehouse(spark, extracts, wh, stop_after=8)
+    resumed = loads.refresh_warehouse(spark, extracts, wh)
     assert sorted(tuple(r) for r in resumed.collect()) == expected
     commits = wh._commit_log()
     assert commits.where("layer = 'bronze' AND table_name = 'crm_cust_info'").count() == 1
