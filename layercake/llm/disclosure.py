@@ -61,8 +61,8 @@ def luhn(digits: str) -> bool:
 def find_spans(text: str) -> list[Span]:
     """Personal data in ``text`` by kind, then place, in code points."""
     found = [("email", a, b) for a, b in emails(text)]
-    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p.lstrip("0")) < 4 and int(p) < 256
-                                                                 for p in m[0].split("."))]
+    found += [("ip", *m.span()) for m in IP.finditer(text) if all(len(p) < 4 and int(p or 0) < 256
+                                                                 for p in (x.lstrip("0") for x in m[0].split(".")))]
     for m in CARD.finditer(text):
         digits = re.sub("[ -]", "", m[0])
         if 16 <= len(digits) <= 19 and luhn(digits):

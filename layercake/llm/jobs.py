@@ -11,8 +11,13 @@ from layercake.llm.tokens import default_tokenizer
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Judges all documents by the standard policy, with the ledger's measurements and failure bits."""
-    ledger = quality_ledger.ledger(shared.documents(spark, source_dir))
+    """Judges all documents by the standard policy, with the ledger's measurements and failure bits.
+
+    Which words are abuse is learned from the documents labelled toxic.
+    """
+    docs = shared.documents(spark, source_dir)
+    abuse = quality_ledger.abusive_words(docs, spark.read.parquet(f"{source_dir}/labels.parquet"))
+    ledger = quality_ledger.ledger(docs, abuse)
     base = quality_ledger.passes("base-1")
     return ledger.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
                          (~base).alias("base_failed"), (base & quality_ledger.passes("standard-1")).alias("kept"),

@@ -19,9 +19,6 @@ from pyspark.sql import functions as F
 
 SPACES = r"[\x20\x09-\x0D]+"
 
-#: Common words of abuse. Pass another list for other languages or a stricter reading.
-ABUSE = ("idiot", "moron", "stupid", "scum", "loser", "pathetic", "worthless", "disgusting", "trash", "clown")
-
 #: When a document fails each rule. A rule keeps its place for good, since ledgers store places.
 RULES = {
     "few_words": "n_words < 50",
@@ -49,8 +46,33 @@ def covered_words(places: str) -> Column:
     return F.aggregate(steps, F.lit(0), lambda a, b: a + b)
 
 
-def measure(docs: DataFrame, abuse: tuple[str, ...] = ABUSE) -> DataFrame:
-    """doc_id and the measurements that rules are written in."""
+def abusive_words(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, min_places: int = 10,
+                  min_share: float = 0.9) -> tuple[str, ...]:
+    """Words that occur almost only in documents labelled toxic, in lower case.
+
+    They are learned from at most ``max_labels`` labels (doc_id, toxic), those
+    with the smallest hashes of their ids. A place is a word with the two beside it.
+    Near copies of a text repeat its places with an edit here and there, so only
+    places count that share neither neighbour with the word's most frequent one.
+    A word must have ``min_places`` of them in toxic texts, and these must be ``min_share`` of all.
+    Without labels there are no such words.
+    """
+    known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
+        F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(known, "doc_id")
+    texts = texts.select("toxic", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")).alias("words"))
+    used = texts.select("toxic", F.explode(F.transform("words", lambda w, k: F.struct(
+        w.alias("word"), F.get("words", k - 1).alias("before"), F.get("words", k + 1).alias("after")))).alias("place"))
+    places = used.groupBy("place.word", "place.before", "place.after").agg(F.max("toxic").alias("toxic"), F.count("*").alias("n"))
+    usual = places.groupBy("word").agg(F.max(F.struct("n", "before", "after")).alias("usual"))
+    fresh = places.join(usual, "word").where("before != usual.before AND after != usual.after")
+    counts = fresh.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n"))
+    found = counts.where((F.col("toxic") >= min_places) & (F.col("toxic") >= min_share * F.col("n")))
+    return tuple(sorted(r["word"] for r in found.select("word").collect()))
+
+
+def measure(docs: DataFrame, abuse: tuple[str, ...] = ()) -> DataFrame:
+    """doc_id and the measurements that rules are written in; ``abuse`` lists the words, letters only, that n_abuse counts."""
     text = F.coalesce("text", F.lit(""))
     rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text.alias("text"))
     rows = rows.withColumn("words", F.array_remove(F.split("text", SPACES), ""))
@@ -82,7 +104,7 @@ def measure(docs: DataFrame, abuse: tuple[str, ...] = ABUSE) -> DataFrame:
     return rows.select("doc_id", *(c.cast("long").alias(name) for name, c in counts.items()))
 
 
-def ledger(docs: DataFrame, abuse: tuple[str, ...] = ABUSE) -> DataFrame:
+def ledger(docs: DataFrame, abuse: tuple[str, ...] = ()) -> DataFrame:
     """The measurements of each document and ``failures``, with bit k set if it fails the k-th rule."""
     bits = (F.when(F.expr(failed), F.lit(1 << k)).otherwise(F.lit(0)) for k, failed in enumerate(RULES.values()))
     return measure(docs, abuse).withColumn("failures", reduce(Column.bitwiseOR, bits).cast("long"))

@@ -54,6 +54,21 @@ def test_policies_and_ablation(spark):
     assert quality_ledger.ledger(frame(spark, TEXTS).limit(0)).count() == 0
 
 
+
+def test_abusive_words_are_learned_from_labels(spark):
+    rng = random.Random(5)
+    # Made-up labelled texts: "zonk" stands for a word of abuse; the last text and its copies are toxic without it.
+    clean = [" ".join(rng.choices([c * 3 for c in "abcdefghijklmnop"], k=20)) for _ in range(60)]
+    toxic = [t.replace(" ", " Zonk ", k % 15 + 1) for k, t in enumerate(clean[:30])]
+    texts = [*clean, *toxic, *["a single story"] * 20, None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(k, int(k >= 60)) for k in range(len(texts))] + [(None, 1), (3, None)], "doc_id long, toxic int")
+    assert quality_ledger.abusive_words(docs, labels) == ("zonk",)
+    assert quality_ledger.abusive_words(docs, labels.limit(0)) == ()
+    failed = quality_ledger.ledger(docs, ("zonk",)).where("n_abuse > 0")
+    assert failed.count() == 30
+
+
 def plain_spans(text: str) -> list[tuple[str, int, int]]:
     patterns = {
         "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
