@@ -46,7 +46,7 @@ def covered_words(places: str) -> Column:
     return F.aggregate(steps, F.lit(0), lambda a, b: a + b)
 
 
-def abusive_words(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000, min_places: int = 10,
+def abusive_words(docs: DataFrame, labels: DataFrame, max_labels: int = 20_000, min_places: int = 10,
                   min_share: float = 0.9) -> tuple[str, ...]:
     """Words that occur almost only in documents labelled toxic, in lower case.
 
@@ -54,20 +54,25 @@ def abusive_words(docs: DataFrame, labels: DataFrame, max_labels: int = 100_000,
     with the smallest hashes of their ids. A place is a word with the two beside it.
     Near copies of a text repeat its places with an edit here and there, so only
     places count that share neither neighbour with the word's most frequent one.
-    A word must have ``min_places`` of them in toxic texts, and these must be ``min_share`` of all.
-    Without labels there are no such words.
+    A word must have ``min_places`` of them in toxic texts, and these texts must be
+    ``min_share`` of all labelled texts that have the word. Without labels there are no such words.
     """
     known = labels.where("doc_id IS NOT NULL AND toxic IS NOT NULL").groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(
         F.max("toxic").alias("toxic")).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(known, "doc_id")
-    texts = texts.select("toxic", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")).alias("words"))
-    used = texts.select("toxic", F.explode(F.transform("words", lambda w, k: F.struct(
-        w.alias("word"), F.get("words", k - 1).alias("before"), F.get("words", k + 1).alias("after")))).alias("place"))
-    places = used.groupBy("place.word", "place.before", "place.after").agg(F.max("toxic").alias("toxic"), F.count("*").alias("n"))
+    # At most max_labels small rows are sent to all tasks.
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(F.broadcast(known), "doc_id").select(
+        "toxic", F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}+)")).alias("words"))
+    counts = texts.select("toxic", F.explode(F.array_distinct("words")).alias("word")).groupBy("word").agg(
+        F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n"))
+    telling = counts.where((F.col("toxic") >= min_places) & (F.col("toxic") >= min_share * F.col("n")))
+    words = [r["word"] for r in telling.select("word").collect()]
+    beside = F.transform("words", lambda w, k: F.struct(
+        w.alias("word"), F.get("words", k - 1).alias("before"), F.get("words", k + 1).alias("after")))
+    used = texts.where("toxic = 1").select(F.explode(F.filter(beside, lambda p: p["word"].isin(words))).alias("place"))
+    places = used.groupBy("place.word", "place.before", "place.after").agg(F.count("*").alias("n"))
     usual = places.groupBy("word").agg(F.max(F.struct("n", "before", "after")).alias("usual"))
     fresh = places.join(usual, "word").where("before != usual.before AND after != usual.after")
-    counts = fresh.groupBy("word").agg(F.count_if(F.col("toxic") == 1).alias("toxic"), F.count("*").alias("n"))
-    found = counts.where((F.col("toxic") >= min_places) & (F.col("toxic") >= min_share * F.col("n")))
+    found = fresh.groupBy("word").agg(F.count("*").alias("n")).where(F.col("n") >= min_places)
     return tuple(sorted(r["word"] for r in found.select("word").collect()))
 
 
