@@ -13,9 +13,15 @@ one over the size of its family, which the smallest hashes of its five-word
 sequences tell. Thousands of weak ratios would drown a single telling word, so
 a log weight sums only the ratios below ``strong``.
 
+A rare word can miss the target by chance, and a long text has many rare words.
+So a ratio also needs evidence: how unlikely so few target documents would be
+among all that have the word, or among those with a label. It counts in a text
+only if the chance that any of the text's features looks like that is below
+``chance``.
+
 Counts, family sizes and ratios are arrays of ``SLOTS`` numbers, whatever the
-size of the corpus. Labels are read up to ``max_labels`` of them, those with the smallest
-hashes of their ids. A NULL or empty text has weight zero: nothing speaks against
+size of the corpus. Of the good labels and of the others up to ``max_labels`` each are read,
+those with the smallest hashes of their ids. A NULL or empty text has weight zero: nothing speaks against
 it. Rows with the same id and text are kept or dropped together. Without labels all
 documents are kept.
 """
@@ -105,32 +111,61 @@ def family_sizes(texts: DataFrame) -> np.ndarray:
     return np.maximum(sums_by_slot(texts, count, 1)[0], 1)
 
 
-def log_ratios(texts: DataFrame, good_ids: np.ndarray, prior: float = 0.5) -> np.ndarray:
-    """By slot, the log of how often target documents have the feature over how often raw ones would."""
+def surprise(found: np.ndarray, of: np.ndarray, share: float) -> np.ndarray:
+    """Minus the log of a bound on the chance that at most ``found`` of ``of`` are in the target, whose share is ``share``."""
+    found, tiny = np.minimum(found, of), 1e-12
+    rest = of - found
+    share = min(max(share, tiny), 1 - tiny)
+    out = found * np.log(np.maximum(found, tiny) / np.maximum(of * share, tiny)) + rest * np.log(
+        np.maximum(rest, tiny) / np.maximum(of * (1 - share), tiny))
+    return np.where(found < of * share, out, 0)
+
+
+def log_ratios(texts: DataFrame, good_ids: np.ndarray, other_ids: np.ndarray,
+               prior: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """By slot, the log of how often target documents have the feature over how often others would, and its evidence.
+
+    The others are all documents or those with a label (``good_ids`` and ``other_ids``), whichever say more.
+    """
     context = texts.sparkSession.sparkContext
-    sizes, good = context.broadcast(family_sizes(texts).astype(np.float32)), context.broadcast(good_ids)
+    sizes = context.broadcast(family_sizes(texts).astype(np.float32))
+    good, other = context.broadcast(good_ids), context.broadcast(other_ids)
 
     def count(batch: pa.RecordBatch, totals: np.ndarray) -> None:
         slots, text, families = features(batch["text"])
         weight = 1 / sizes.value[families].max(axis=0)
-        target = np.isin(batch["doc_id"].fill_null(-1).to_numpy(), good.value)
-        totals[0] += np.bincount(slots, weight[text], SLOTS)
-        totals[1] += np.bincount(slots, (weight * target)[text], SLOTS)
-        totals[2, :2] += weight.sum(), (weight * target).sum()
-
-    raw, target, totals = sums_by_slot(texts, count, 3)
-    expected = raw * (totals[1] / max(totals[0], 1e-9))
-    return np.log((target + prior) / (expected + prior)).astype(np.float32)
-
-
-def log_weights(texts: DataFrame, ratios: np.ndarray, strong: float) -> DataFrame:
+        ids = batch["doc_id"].fill_null(-1).to_numpy()
+        target = np.isin(ids, good.value)
+        for k, own in enumerate((weight, weight * target, weight * (target | np.isin(ids, other.value)))):
+            totals[k] += np.bincount(slots, own[text], SLOTS)
+            totals[3, k] += own.sum()
+
+    raw, target, labelled, totals = sums_by_slot(texts, count, 4)
+    ratios, evidence = np.zeros(SLOTS), np.full(SLOTS, -1.0)
+    for of, total in ((raw, totals[0]), (labelled, totals[2])):
+        share = totals[1] / max(total, 1e-9)
+        own = surprise(target, of, share)
+        ratios = np.where(own > evidence, np.log((target + prior) / (of * share + prior)), ratios)
+        evidence = np.maximum(own, evidence)
+    return ratios.astype(np.float32), evidence.astype(np.float32)
+
+
+def summed(slots: np.ndarray, text: np.ndarray, n: int, ratios: np.ndarray, evidence: np.ndarray,
+           chance: float) -> np.ndarray:
+    """For each of ``n`` texts the sum of its features' ratios that have the evidence a text of its length needs."""
+    # Each feature is held against all documents and against those with a label.
+    needed = np.log(2 * np.maximum(np.bincount(text, minlength=n), 1) / chance)
+    return np.bincount(text, np.where(evidence[slots] > needed[text], ratios[slots], 0), n).astype(float)
+
+
+def log_weights(texts: DataFrame, ratios: np.ndarray, evidence: np.ndarray, strong: float, chance: float) -> DataFrame:
     """doc_id, text_key and log_weight of every document."""
-    sent = texts.sparkSession.sparkContext.broadcast(np.where(ratios < strong, ratios, 0))
+    sent = texts.sparkSession.sparkContext.broadcast((np.where(ratios < strong, ratios, 0), evidence))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
             slots, text, _ = features(batch["text"])
-            weights = np.bincount(text, sent.value[slots], batch.num_rows).astype(float)
+            weights = summed(slots, text, batch.num_rows, *sent.value, chance)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(weights)],
                                              names=["doc_id", "text_key", "log_weight"])
 
@@ -158,7 +193,7 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000, bins: i
 
 
 def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, strong: float = -2.0, sharpness: float = 10.0,
-             max_labels: int = 1_000_000, seed: int = 7) -> DataFrame:
+             max_labels: int = 1_000_000, seed: int = 7, chance: float = 0.01) -> DataFrame:
     """doc_id, text_key (the text's xxhash64), log_weight, the noisy sampling key, and whether the document is kept.
 
     ``labels`` has doc_id, quality and toxic; the target is quality 1 and toxic 0.
@@ -167,11 +202,17 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, strong: f
     the higher, the less chance decides.
     """
     texts = shared.texts_of(docs)
-    good = labels.where("quality = 1 AND toxic = 0 AND doc_id IS NOT NULL").select(F.col("doc_id").cast("long"))
-    good = good.distinct().orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels).toArrow()["doc_id"].to_numpy()
-    ratios = log_ratios(texts, good) if len(good) else np.zeros(SLOTS, dtype=np.float32)
+    is_good = F.expr("quality = 1 AND toxic = 0")
+    known = labels.where(is_good.isNotNull() & F.col("doc_id").isNotNull())
+
+    def ids(rows: DataFrame) -> np.ndarray:
+        rows = rows.select(F.col("doc_id").cast("long")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
+        return rows.limit(max_labels).toArrow()["doc_id"].to_numpy()
+
+    good = ids(known.where(is_good))
+    found = log_ratios(texts, good, ids(known.where(~is_good))) if len(good) else [np.zeros(SLOTS, dtype=np.float32)] * 2
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_key", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    weighed = shared.checkpointed(log_weights(texts, ratios, strong).withColumn(
+    weighed = shared.checkpointed(log_weights(texts, *found, strong, chance).withColumn(
         "sampling_key", F.col("log_weight") * sharpness - F.log(-F.log(uniform))))
     n, fit = weighed.agg(F.count("*"), F.count_if(F.col("log_weight") > strong)).first()
     k = fit if k is None else k

@@ -46,6 +46,16 @@ def test_resampling_on_held_out_labels(spark):
     assert resampling.resample(docs, labels, k=100).where("kept").count() == 100
 
 
+def test_rare_words_are_not_held_against_long_texts(spark):
+    rng = random.Random(3)
+    # Made-up good texts, every 20th of them long; most of their words occur in a few documents each.
+    rows = [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(3000 if i % 20 == 0 else 100))) for i in range(1000)]
+    labels = spark.createDataFrame([(i, 1, 0) for i, _ in rows if i % 3 == 0], "doc_id long, quality int, toxic int")
+    kept = {r["doc_id"] for r in resampling.keep_resampled(frame(spark, rows), labels).collect()}
+    assert np.mean([i in kept for i, _ in rows if i % 3]) > 0.98
+    assert np.mean([i in kept for i, _ in rows if i % 3 and i % 20 == 0]) > 0.9
+
+
 def test_resampling_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert resampling.keep_resampled(frame(spark, [(1, "a"), (1, "a"), (None, None)]), none).count() == 3
