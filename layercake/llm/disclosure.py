@@ -3,27 +3,34 @@
 Emails, IP addresses, card and phone numbers are found by pattern. A word is
 disclosing if it keeps company with one of these values: the corpus tells how
 much seeing the word says about the value, as their pointwise mutual information over
-the value's own information. It is 1 for a word that occurs only beside the value.
+the value's own information. It is 1 for a word that occurs only in documents with the value.
 Words over the threshold are treated as personal data wherever they occur.
 
-Copies of one document say the same thing again, so a word and a value must
-meet in ``min_contexts`` different contexts. A NULL or empty text has no spans.
+Most values occur once, which proves nothing about the words around them. So
+all values of a kind, and all mail addresses of a domain, are also taken together as if
+they were one value. What chance explains, given how many words are tried, does not count.
+
+Copies of one document say the same thing again, so a family of near copies
+counts as one document everywhere, and a word and a value must meet in
+``min_contexts`` of them. A NULL or empty text has no spans.
 Repeated rows get the same spans. An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
+import math
 import re
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from layercake.llm import shared
+from layercake.llm import families, shared
 
 KINDS = ("email", "ip", "card", "phone", "term")
 SLOTS = 1 << 22
@@ -92,25 +99,27 @@ def slot(word: str) -> int:
     return xxh64_intdigest(word) % SLOTS
 
 
-def meetings(texts: DataFrame, reach: int) -> DataFrame:
-    """Every value with each word up to ``reach`` words from it, and a hash of those words together."""
+def entities(text: str, spans: list[Span]) -> set[str]:
+    """The values in ``text``, their kinds, and the domains of mail addresses."""
+    values = {(kind, text[a:b].lower()) for kind, a, b in spans}
+    return {f"{kind}:{value}" for kind, value in values} | {kind for kind, _ in values} | {
+        value[value.index("@"):] for kind, value in values if kind == "email"}
+
+
+def documents_with_values(texts: DataFrame, common: Broadcast) -> DataFrame:
+    """For each text with personal data its entities, its other words, and how much it counts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
-            rows = []
-            for text in batch["text"].to_pylist():
-                spans = find_spans(text)
-                words = words_outside(text, spans) if spans else []
-                starts = [a for _, a, _ in words]
-                for kind, a, b in spans:
-                    at = int(np.searchsorted(starts, a))
-                    near = [w for w, _, _ in words[max(0, at - reach):at + reach]]
-                    context = xxh64_intdigest(" ".join(near)) >> 1
-                    rows += [(f"{kind}:{text[a:b].lower()}", w, context) for w in sorted(set(near))]
+            rows = [(text, spans) for text in batch["text"].to_pylist() if (spans := find_spans(text))]
             if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["value", "term", "context"])
+                yield pa.RecordBatch.from_arrays([
+                    pa.array([sorted(entities(*row)) for row in rows], pa.list_(pa.string())),
+                    pa.array([sorted({w for w, _, _ in words_outside(*row)}) for row in rows], pa.list_(pa.string())),
+                    pa.array(families.weights(pa.array([text for text, _ in rows]), common.value))],
+                    names=["entities", "terms", "weight"])
 
-    return texts.select("text").mapInArrow(find, "value string, term string, context long")
+    return texts.select("text").mapInArrow(find, "entities array<string>, terms array<string>, weight double")
 
 
 def marked(terms: DataFrame) -> np.ndarray:
@@ -121,32 +130,52 @@ def marked(terms: DataFrame) -> np.ndarray:
     return out
 
 
-def document_counts(texts: DataFrame, marks: np.ndarray) -> DataFrame:
-    """In how many documents each word in a marked slot occurs."""
+def document_counts(texts: DataFrame, marks: np.ndarray, common: Broadcast) -> DataFrame:
+    """In how many documents each word in a marked slot occurs; the empty word stands for all documents."""
     sent = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
-            found = Counter(w for text in batch["text"].to_pylist()
-                            for w in {x.strip(MARKS).lower() for x in text.split()})
-            rows = [(w, n) for w, n in found.items() if sent.value[slot(w)]]
-            if rows:
-                yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["term", "n"])
+            found: dict[str, float] = defaultdict(float)
+            for text, weight in zip(batch["text"].to_pylist(), families.weights(batch["text"], common.value).tolist()):
+                for word in {x.strip(MARKS).lower() for x in text.split()} | {""}:
+                    found[word] += weight
+            rows = [(w, n) for w, n in found.items() if not w or sent.value[slot(w)]]
+            yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["term", "n"])
+
+    return texts.select("text").mapInArrow(count, "term string, n double").groupBy("term").agg(F.sum("n").alias("n"))
 
-    return texts.select("text").mapInArrow(count, "term string, n long").groupBy("term").agg(F.sum("n").alias("n"))
 
+def disclosing_terms(texts: DataFrame, threshold: float, min_contexts: int, chance: float = 0.01) -> DataFrame:
+    """Words whose presence tells of some value at least ``threshold`` of the value's information.
 
-def disclosing_terms(texts: DataFrame, threshold: float, min_contexts: int, reach: int) -> DataFrame:
-    """Words whose presence tells of some value at least ``threshold`` of the value's information."""
-    met = shared.checkpointed(meetings(texts, reach).distinct())
-    pairs = met.groupBy("value", "term").agg(F.count("*").alias("both")).where(F.col("both") >= min_contexts)
-    values = met.select("value", "context").distinct().groupBy("value").agg(F.count("*").alias("n_value"))
-    pairs = shared.checkpointed(pairs.join(values, "value"))
-    counts = document_counts(texts, marked(pairs.select("term").distinct()))
-    total = F.lit(float(max(texts.count(), 2)))
-    information = F.log(F.col("both") * total / (F.col("n_value") * F.greatest("n", "both")))
-    told = information / F.log(total / F.least("n_value", total - 1))
-    return shared.checkpointed(pairs.join(counts, "term").where(told >= threshold).select("term").distinct())
+    ``chance`` bounds how likely any word at all is found by chance.
+    """
+    spark = texts.sparkSession
+    common = spark.sparkContext.broadcast(families.common_sketches(texts))
+    held = shared.checkpointed(documents_with_values(texts, common))
+    # Sums of fractions such as nine ninths may miss a whole number by a little.
+    enough = min_contexts - 1e-6
+    values = held.select(F.explode("entities").alias("value"), "weight").groupBy("value").agg(
+        F.sum("weight").alias("n_value")).where(F.col("n_value") >= enough)
+    # Stored as a table, whose size lets Spark send it to all tasks while it is small.
+    values.write.parquet(path := shared.new_folder(spark, "repeated-values"))
+    values = spark.read.parquet(path)
+    met = held.select(F.explode("entities").alias("value"), "terms", "weight").join(values, "value").select(
+        "value", "n_value", F.explode("terms").alias("term"), "weight").groupBy("value", "n_value", "term").agg(
+        F.sum("weight").alias("both"))
+    pairs = shared.checkpointed(met.where(F.col("both") >= enough))
+    counts = shared.checkpointed(document_counts(texts, marked(pairs.select("term").distinct()), common))
+    all_documents = counts.where("term = ''").first()
+    total = F.lit(float(max(all_documents["n"] if all_documents else 0, 2)))
+    n, share = F.greatest("n", "both"), F.least("n_value", total - 1) / total
+    told = F.log(F.col("both") / n / share) / -F.log(share)
+    # Minus the log of a bound on the chance that so many of the word's documents have the value.
+    apart = n - F.col("both")
+    surprise = F.col("both") * F.log(F.col("both") / n / share) + F.when(
+        apart > 0, apart * F.log(apart / n / (1 - share))).otherwise(0)
+    found = pairs.join(counts, "term").where((told >= threshold) & (surprise >= math.log(max(met.count(), 1) / chance)))
+    return shared.checkpointed(found.select("term").distinct())
 
 
 def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
@@ -173,11 +202,11 @@ def term_spans(texts: DataFrame, terms: DataFrame) -> DataFrame:
     return spark.read.parquet(path).select(F.col("doc_id").alias("term_id"), F.col("text_key").alias("term_key"), "terms")
 
 
-def with_terms(docs: DataFrame, threshold: float, min_contexts: int, reach: int) -> DataFrame:
+def with_terms(docs: DataFrame, threshold: float, min_contexts: int) -> DataFrame:
     """``docs`` with the column ``terms``: where disclosing words are."""
     key = F.xxhash64(F.coalesce(docs["text"], F.lit("")))
     texts = shared.texts_of(docs).withColumn("text_key", F.xxhash64("text"))
-    spans = term_spans(texts, disclosing_terms(texts, threshold, min_contexts, reach))
+    spans = term_spans(texts, disclosing_terms(texts, threshold, min_contexts))
     match = docs["doc_id"].eqNullSafe(spans["term_id"]) & (key == spans["term_key"])
     return docs.join(spans, match, "left").drop("term_id", "term_key")
 
@@ -186,7 +215,7 @@ def all_spans(text: str, terms: list[dict] | None) -> list[Span]:
     return find_spans(text) + [("term", t["start"], t["end"]) for t in terms or []]
 
 
-def personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, reach: int = 5) -> DataFrame:
+def personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3) -> DataFrame:
     """doc_id and the spans of each document, an array of (kind, start, end) by kind and place."""
     schema = pa.schema([("doc_id", pa.int64()), ("spans", pa.list_(pa.struct(
         [("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])))])
@@ -197,7 +226,7 @@ def personal_data(docs: DataFrame, threshold: float = 0.95, min_contexts: int =
                      for text, terms in zip(batch["text"].to_pylist(), batch["terms"].to_pylist())]
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(spans, schema.field("spans").type)], schema=schema)
 
-    rows = with_terms(shared.texts_of(docs), threshold, min_contexts, reach)
+    rows = with_terms(shared.texts_of(docs), threshold, min_contexts)
     return rows.select("doc_id", "text", "terms").mapInArrow(
         find, "doc_id long, spans array<struct<kind: string, start: long, end: long>>")
 
@@ -212,7 +241,7 @@ def sanitised(text: str, spans: list[Span]) -> str:
     return "".join([*out, text[at:]])
 
 
-def sanitise(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, reach: int = 5) -> DataFrame:
+def sanitise(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3) -> DataFrame:
     """``docs`` with personal data and disclosing words in ``text`` generalised to their kinds. NULL stays NULL."""
 
     @F.arrow_udf("string")
@@ -221,5 +250,5 @@ def sanitise(docs: DataFrame, threshold: float = 0.95, min_contexts: int = 3, re
                          for t, own in zip(text.to_pylist(), terms.to_pylist())], pa.string())
 
     plain = docs.select("doc_id", "text", F.struct(*docs.columns).alias("row"))
-    rows = with_terms(plain, threshold, min_contexts, reach).withColumn("clean", clean("text", "terms"))
+    rows = with_terms(plain, threshold, min_contexts).withColumn("clean", clean("text", "terms"))
     return rows.select(*(F.col("clean").alias(c) if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))

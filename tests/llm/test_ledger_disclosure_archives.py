@@ -111,6 +111,21 @@ def test_disclosing_words(spark):
     assert disclosure.personal_data(frame(spark, texts).limit(0)).count() == 0
 
 
+def disclosed(spark, own: list[str], others: int = 200) -> set[str]:
+    """Disclosing words in made-up texts ``own`` among ``others`` of invented words."""
+    rng = random.Random(8)
+    filler = lambda n: " ".join(f"w{rng.randrange(300)}" for _ in range(n))
+    texts = [filler(60) for _ in range(others)] + [t.replace("...", filler(12)) for t in own]
+    copies = [texts[-1]] * 300
+    return {r["term"] for r in disclosure.disclosing_terms(
+        frame(spark, texts + copies).select("text"), threshold=0.95, min_contexts=3).collect()}
+
+
+def test_rare_values_share_evidence(spark):
+    # Made-up addresses that occur once each; the name stands far from them.
+    assert disclosed(spark, [f"Quillmont ... ... a{k}@quill.example ..." for k in range(8)]) == {"quillmont"}
+
+
 PAGES = [(1, "http://a.example/ü?q=1", "<p>one</p>"), (2, None, "<p>one</p>"), (3, "http://b.example/\r\nX: y", None), (4, "u", ""),
          (5, "u", "WARC/1.1\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:page:99>\r\nContent-Length: 3\r\n\r\nabc\r\n\r\n" * 3),
          (6, "u", "WARC/1.1\r\n\r\n"), (7, "u", "é" * 40_000), (8, "u", "é" * 40_000), (0, "u", "last"), (None, "u", "last")]
