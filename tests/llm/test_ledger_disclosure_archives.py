@@ -121,6 +121,10 @@ def disclosed(spark, own: list[str], others: int = 200) -> set[str]:
         frame(spark, texts + copies).select("text"), threshold=0.95, min_contexts=3).collect()}
 
 
+def test_copies_hide_no_disclosing_word(spark):
+    assert disclosed(spark, ["... Zorblax kim@example.com ..."] * 5) == {"zorblax"}
+
+
 def test_rare_values_share_evidence(spark):
     # Made-up addresses that occur once each; the name stands far from them.
     assert disclosed(spark, [f"Quillmont ... ... a{k}@quill.example ..." for k in range(8)]) == {"quillmont"}
