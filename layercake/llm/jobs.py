@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from layercake.llm import (decontaminate, disclosure, packing, quality_ledger, resampling, shared, simhash_trie,
-                           substring_factors, token_planes, warc_archives)
-from layercake.llm.tokens import default_tokenizer
+from layercake.llm import (decontaminate, disclosure, divergence, packing, piece_counts, quality_ledger, resampling, shared,
+                           simhash_trie, substring_factors, token_planes, warc_archives, whitening)
+from layercake.llm.tokens import byte_tokenizer, default_tokenizer
 
 
 def quality_verdicts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -72,3 +72,20 @@ def passages_removed(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Groups all documents whose fingerprints over three-word shingles differ in at most three bits."""
     return simhash_trie.near_duplicates(shared.documents(spark, source_dir), shingle_words=3, max_bits=3)
+
+
+def token_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts the tokens of all documents and marks those of more than 512."""
+    counts = piece_counts.token_counts(shared.documents(spark, source_dir), byte_tokenizer())
+    return counts.withColumn("over_limit", F.col("n_tokens") > 512)
+
+
+def whitened_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All embeddings on the four components that explain most of their variance."""
+    rows = whitening.whiten(spark.read.parquet(f"{source_dir}/embeddings.parquet"), components=4)
+    return rows.withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def source_differences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How the sources of all documents differ in their words, by language."""
+    return divergence.audit(shared.documents(spark, source_dir), least_docs=3, limit=200)

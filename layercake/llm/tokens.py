@@ -27,6 +27,11 @@ def default_tokenizer() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 
+def byte_tokenizer() -> str:
+    """``byte_bpe_50k.json`` in the same folder."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
 class TextEncoder:
     """``max_words`` bounds the words kept in memory; the store starts anew when it is full."""
 
