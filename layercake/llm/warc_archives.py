@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from layercake.llm import shared
 
 GZIP, PLAIN = b"\x1f\x8b\x08", b"WARC/1."
+MOST_TASKS = 100_000
 RECORD_ID = re.compile(rb"<urn:page:(-?\d*)>")
 RECORD = "page_id long, url string, record_type string, refers_to long, payload_bytes long, payload_digest string, payload binary"
 
@@ -141,9 +142,15 @@ class Archive:
             except zlib.error:
                 return None
             return (b"".join(parts), offset + taken - len(unpacker.unused_data)) if unpacker.eof else None
-        head = data.find(b"\r\n\r\n") + 4
+        if not data.startswith(PLAIN):
+            return None
+        while (head := data.find(b"\r\n\r\n") + 4) < 4:
+            more = self.input.read(1 << 20)
+            if not more or not all(b":" in line for line in data.split(b"\r\n")[1:-1]):
+                return None
+            data += more
         length = re.search(rb"\r\nContent-Length: (\d+)\r\n", data[:head])
-        if not data.startswith(PLAIN) or head < 4 or not length:
+        if not length:
             return None
         size = head + int(length[1]) + 4
         if len(data) < size <= self.size - offset:
@@ -176,10 +183,10 @@ def chains(ranges: DataFrame) -> DataFrame:
     return ranges.mapInArrow(follow, "file string, at long, next long")
 
 
-def reachable(pointers: DataFrame) -> DataFrame:
-    """The offsets that pointers (file, at, next) lead to from the start of each file, the start included."""
+def reachable(files: DataFrame, pointers: DataFrame) -> DataFrame:
+    """The start of each file, and the offsets that pointers (file, at, next) lead to from there."""
     pointers = shared.checkpointed(pointers)
-    reached, n = pointers.where("at = 0").select("file", "at"), 0
+    reached, n = files.select("file", F.lit(0).cast("long").alias("at")), 0
     while (now := reached.count()) > n:
         n = now
         step = reached.join(pointers, ["file", "at"]).select("file", F.col("next").alias("at"))
@@ -193,8 +200,10 @@ def read(spark: SparkSession, files: DataFrame, range_bytes: int = 64 << 20) ->
     """The records of ``files`` (file, size), with the payload's size and digest taken from the payload where there is one."""
     starts = F.explode(F.sequence(F.lit(0).cast("long"), F.col("size") - 1, F.lit(range_bytes).cast("long")))
     ranges = files.where("size > 0").select("file", starts.alias("start")).withColumn("end", F.col("start") + range_bytes)
-    ranges = ranges.repartition("file", "start")
-    firsts = reachable(chains(ranges))
+    # With an explicit number of tasks, as Spark would read these small rows, and so all archives, in one.
+    size = files.agg(F.sum("size")).first()[0] or 0
+    tasks = min(max(4 * spark.sparkContext.defaultParallelism, size >> 26), MOST_TASKS)
+    firsts = reachable(files.where("size > 0"), chains(ranges.repartition(tasks)))
 
     def load(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
@@ -215,4 +224,4 @@ def read(spark: SparkSession, files: DataFrame, range_bytes: int = 64 << 20) ->
                 if rows:
                     yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
 
-    return firsts.repartition("file", "at").mapInArrow(load, RECORD)
+    return firsts.repartition(tasks).mapInArrow(load, RECORD)

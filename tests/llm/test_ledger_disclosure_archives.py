@@ -13,6 +13,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from pyspark.sql import functions as F
+
 from layercake.llm import disclosure, quality_ledger, warc_archives
 from layercake.llm.shared import new_folder
 
@@ -168,3 +170,24 @@ def test_damaged_archive_gives_the_records_before(spark):
         file.write(data.replace(b"<urn:page:12>", b"<urn:page:12>\r\n\r\n"))
     got = {r["page_id"] for r in warc_archives.read(spark, files, 500).collect()}
     assert got == set(range(12))
+
+
+@pytest.mark.parametrize("compress", [True, False])
+def test_cut_off_archive_with_a_long_header(spark, compress):
+    pages = spark.createDataFrame([(k, "u" * (100_000 if k == 3 else 5), f"text {k}") for k in range(20)],
+                                  "page_id long, url string, html string").coalesce(1)
+    files = warc_archives.write(pages, new_folder(spark, "warc"), compress=compress)
+    assert {r["page_id"] for r in warc_archives.read(spark, files).collect()} == set(range(20))
+    name = files.first()["file"].removeprefix("file:")
+    data = open(name, "rb").read()
+    with open(name, "wb") as file:
+        file.write(data[:-9])
+    for range_bytes in (64 << 20, 700):
+        assert {r["page_id"] for r in warc_archives.read(spark, files, range_bytes).collect()} == set(range(19))
+
+
+def test_archives_are_read_by_several_tasks(spark):
+    pages = spark.createDataFrame([(k, "u", f"text {k} " * 40) for k in range(60)], "page_id long, url string, html string").coalesce(1)
+    files = warc_archives.write(pages, new_folder(spark, "warc"), compress=False)
+    read = warc_archives.read(spark, files, files.first()["size"] // 32 + 1)
+    assert read.select(F.spark_partition_id()).distinct().count() > 4
