@@ -6,10 +6,10 @@ searched for at once in each document (Aho-Corasick), and around each hit
 Myers' bit-parallel algorithm computes the least edit distance between the
 item and any part of the text there.
 
-Texts are compared in lower case with white space runs as one space. Items of
-fewer than ``min_words`` words say too little to be evidence and are not
-searched for. Documents and items that are NULL or empty match nothing; repeated
-rows come back as often as they occur.
+Texts are compared in lower case with white space runs as one space. Short
+items, of under ``exact_below`` characters, are close to many texts by chance. So they
+match only without edits, and not inside a word. Items without a letter or digit match nothing,
+and neither do NULL or empty documents. Repeated rows come back as often as they occur.
 """
 
 from __future__ import annotations
@@ -24,7 +24,9 @@ from pyspark.sql import functions as F
 
 from layercake.llm import shared
 
-FOUND = "doc_id long, item_id long, distance int, match_end long"
+FOUND = "doc_id long, item_id long, distance int, match_end long, text_hash long"
+#: Scripts up to here set words apart, by spaces or otherwise.
+LAST_WITH_WORDS = "\u2e7f"
 
 
 def normal(text: str | None) -> str:
@@ -57,11 +59,18 @@ def least_distance(item: str, text: str) -> tuple[int, int]:
     return best
 
 
+def between_words(before: str, after: str) -> bool:
+    """Whether no word runs from ``before`` on into ``after``."""
+    edges = before[-1:] + after[:1]
+    return len(edges) < 2 or not edges.isalnum() or max(edges) > LAST_WITH_WORDS
+
+
 class Matcher:
     """Finds all of ``items`` (item_id, normal text) in a text."""
 
-    def __init__(self, items: list[tuple[int, str]], error_rate: float):
-        self.items = [(item_id, text, int(len(text) * error_rate)) for item_id, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_rate: float, exact_below: int = 0):
+        self.exact_below = exact_below
+        self.items = [(item_id, text, 0 if len(text) < exact_below else int(len(text) * error_rate)) for item_id, text in items]
         by_piece = defaultdict(list)
         for k, (_, text, errors) in enumerate(self.items):
             for at, piece in pieces(text, errors):
@@ -77,6 +86,9 @@ class Matcher:
         for last, (size, uses) in self.automaton.iter(text):
             for k, at in uses:
                 _, item, errors = self.items[k]
+                if size < self.exact_below and size == len(item) and not (
+                        between_words(text[last - size:last + 1 - size], item) and between_words(item, text[last + 1:last + 2])):
+                    continue
                 start = max(0, last + 1 - size - at - errors)
                 end = start + len(item) + 3 * errors
                 if near[k] and start <= near[k][-1][1]:
@@ -93,14 +105,14 @@ class Matcher:
                 yield item_id, distance, end
 
 
-def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, min_words: int = 8,
+def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05, exact_below: int = 40,
                  block_chars: int = 1_000_000) -> DataFrame:
     """Pairs of a document and a benchmark item (item_id, text) that it contains, at the least distance.
 
     The budget is ``error_rate`` edits per character. The benchmark is searched for in blocks of about
     ``block_chars`` characters, each sent to all tasks, with one pass over the documents for each block.
     """
-    texts = shared.texts_of(docs)
+    texts = shared.texts_of(docs).withColumn("text_hash", F.xxhash64("text"))
     items = shared.texts_of(benchmark, "item_id")
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // block_chars
@@ -108,26 +120,27 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, error_rate: float = 0.05
 
     def search(own: list[tuple[int, str]]) -> DataFrame:
         def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            matcher = Matcher(own, error_rate)
+            matcher = Matcher(own, error_rate, exact_below)
             for batch in shared.slices(batches):
-                rows = [(doc_id, *found) for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"].to_pylist())
+                rows = [(doc_id, *found, text_hash) for doc_id, text, text_hash in zip(*(c.to_pylist() for c in batch.columns))
                         for found in matcher.find(normal(text))]
                 if rows:
                     yield pa.RecordBatch.from_arrays(
-                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64()))],
-                        names=["doc_id", "item_id", "distance", "match_end"])
+                        [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64()))],
+                        names=["doc_id", "item_id", "distance", "match_end", "text_hash"])
 
         return texts.mapInArrow(find, FOUND)
 
     out = docs.sparkSession.createDataFrame([], FOUND)
     for k in range(blocks):
         own = [(r["doc_id"], normal(r["text"])) for r in items.where(block == k).collect()]
-        if own := [(i, t) for i, t in own if t.count(" ") + 1 >= min_words]:
+        if own := [(i, t) for i, t in own if any(map(str.isalnum, t))]:
             out = out.union(search(own))
     return out
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, **settings) -> DataFrame:
-    """``docs`` without the documents that contain a benchmark item. Rows without an id are judged as one document."""
-    found = contaminated(docs, benchmark, **settings).select(F.col("doc_id").alias("found_id")).distinct()
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"]), "left_anti")
+    """``docs`` without the rows whose text contains a benchmark item; another text under the same id stays."""
+    found = contaminated(docs, benchmark, **settings).select(F.col("doc_id").alias("found_id"), "text_hash").distinct()
+    same = docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == found["text_hash"])
+    return docs.join(found, same, "left_anti")

@@ -97,14 +97,16 @@ def test_contaminated(spark):
     item = "what is the name of the largest river in the whole invented land of Foo"
     other = "which of these seven made up words comes first in the made up dictionary"
     docs = frame(spark, [(1, f"so {item.upper()}, they asked"), (2, "nothing here"), (3, None), (4, ""), (None, item),
-                         (5, f"{other.replace('seven', 'sevn')} {item}"), (2, "nothing here"), (6, "too short")])
-    items = spark.createDataFrame([(10, item), (11, other), (12, None), (13, "too short"), (14, "")], "item_id long, text string")
-    want = [(None, 10, 0), (1, 10, 0), (5, 10, 0), (5, 11, 1)]
+                         (5, f"{other.replace('seven', 'sevn')} {item}"), (2, "nothing here"), (6, "Too  short!"), (7, "too shorter"),
+                         (None, "another text without an id"), (8, "彼は川の名前を知っている")])
+    items = spark.createDataFrame([(10, item), (11, other), (12, None), (13, "too short"), (14, ""), (15, "..."), (16, "川の名前")],
+                                  "item_id long, text string")
+    want = [(None, 10, 0), (1, 10, 0), (5, 10, 0), (5, 11, 1), (6, 13, 0), (8, 16, 0)]
     for size in (1_000_000, 60):
         got = decontaminate.contaminated(docs, items, block_chars=size).select("doc_id", "item_id", "distance").collect()
         assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
     left = decontaminate.drop_contaminated(docs, items)
-    assert left.columns == docs.columns and sorted(r["doc_id"] for r in left.collect()) == [2, 2, 3, 4, 6]
+    assert left.columns == docs.columns and sorted((r["doc_id"] for r in left.collect()), key=str) == [2, 2, 3, 4, 7, None]
     assert decontaminate.contaminated(docs, items.limit(0)).count() == 0
 
 
