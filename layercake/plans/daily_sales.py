@@ -19,7 +19,7 @@ def apply_daily_sales_files(warehouse: Warehouse, extract_lines: DataFrame, sour
     ``source`` is the model over the given tables; its sales lines are those
     before any file, of version ``source_version``. All tables are committed
     together, so after a failure readers keep what they had, and the next run
-    starts from there. The views then switch to the new reports. Each step
+    starts from there. If another run committed its files meanwhile, all is brought up to date once more. The views then switch to the new reports. Each step
     leaves an audit row; the failed one holds its error.
     """
     spark, run_id = warehouse.spark, new_run_id()
@@ -43,13 +43,15 @@ def apply_daily_sales_files(warehouse: Warehouse, extract_lines: DataFrame, sour
             lambda folders: SM.order_lines(spark, folders).count())
         silver = step("silver", SM.TABLE, lambda: SM.refresh_silver(own, months, source.rules(on_invalid_date="null")),
                       DataFrame.count)
-        fact = gold.fact_sales(silver, source.dim_customer(), source.dim_product())
+        fact = gold.fact_sales(silver, source.dim_customer(), source.dim_product(), spread=True)
         step("gold", "fact_sales", lambda: own.replace(
             "gold", "fact_sales", fact.withColumn("order_year", F.year("order_date")), run_id, ["order_year"]))
         stored = own.read("gold", "fact_sales", run_id)
         reports = Model(source.bronze, source.as_of, fact_override=lambda: stored)
         for name in loads.PUBLISHED_REPORTS:
             step("gold", name, lambda: own.replace("gold", name, reports.report(name), run_id))
+    if SM.unmerged(warehouse):
+        return apply_daily_sales_files(warehouse, extract_lines, source, source_version)
     for name in loads.PUBLISHED_REPORTS:
         loads.publish_view(spark, "gold", name, warehouse.current("gold", name, run_id)["path"])
     return stored.select(*gold.FACT_COLUMNS)

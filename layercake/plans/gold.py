@@ -21,6 +21,8 @@ from pyspark.sql import functions as F
 
 from layercake import rules as R
 from layercake.operators.keyed import keep_one_per_key
+from layercake.operators.skew import join_spread
+from layercake.schemas import SALES_COLUMNS
 
 FACT_COLUMNS = [
     "order_number", "product_key", "customer_id", "order_date", "ship_date", "due_date",
@@ -100,20 +102,24 @@ def dim_product(prd: DataFrame, cat: DataFrame) -> DataFrame:
     )
 
 
-def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
+def fact_sales(sales: DataFrame, customers: DataFrame, products: DataFrame, spread: bool = False) -> DataFrame:
     """Every silver sales line with its customer's country and its product's category.
 
     Both dimensions hold one row per key, so the left joins keep the sales
-    row count and amount total. Unmatched lines are labelled 'n/a'.
+    row count and amount total. Unmatched lines are labelled 'n/a'. With ``spread``, for jobs that write the whole fact, the
+    heaviest customers and products are counted first and their lines spread over tasks.
     """
     cust = customers.select(F.col("customer_id").alias("_cid"), F.col("country").alias("_country"))
     prod = products.select(F.col("product_key").alias("_pkey"), F.col("category").alias("_category"),
                            F.col("subcategory").alias("_subcategory"), F.lit(True).alias("_pmatch"))
-    joined = (
-        sales
-        .join(cust, sales["sls_cust_id"] == cust["_cid"], "left")
-        .join(prod, sales["sls_prd_key"] == prod["_pkey"], "left")
-    )
+    if spread:
+        joined = join_spread(join_spread(sales.select(*SALES_COLUMNS), cust, "sls_cust_id", "_cid"), prod, "sls_prd_key", "_pkey")
+    else:
+        joined = (
+            sales
+            .join(cust, sales["sls_cust_id"] == cust["_cid"], "left")
+            .join(prod, sales["sls_prd_key"] == prod["_pkey"], "left")
+        )
     pmatch = F.col("_pmatch").isNotNull()
     return joined.select(
         F.col("sls_ord_num").alias("order_number"),

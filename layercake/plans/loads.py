@@ -21,9 +21,11 @@ from pyspark.sql import types as T
 from layercake import rules as R
 from layercake.plans import gold as G
 from layercake.plans import quality as QP
+from layercake.plans import sales_months as SM
 from layercake.plans.model import Model
 from layercake.plans.silver import silver_table
 from layercake.schemas import BRONZE, SOURCE_TABLES
+from layercake.sources import sales_files as SF
 from layercake.sources.csv_extracts import read_bronze_extract
 from layercake.sources.warehouse import Warehouse, attempt_id, new_run_id, started_at
 
@@ -70,10 +72,24 @@ class LayerResult:
         return next((t for t in self.tables if t.status == "failed"), None)
 
 
-def create_layers(spark: SparkSession, layers=("bronze", "silver", "gold")) -> None:
-    """Creates the warehouse layers as catalog schemas if they do not exist yet."""
+LAYERS = ("bronze", "silver", "gold")
+
+
+def create_layers(spark: SparkSession, layers=LAYERS, reset: bool = False) -> None:
+    """Creates the warehouse layers as catalog schemas if they do not exist yet.
+
+    With ``reset`` they are empty afterwards: all views in them, and tables whose files are kept elsewhere, are dropped.
+    The loads never put other tables there, and dropping one would delete its files, so one that is found stops the reset
+    before anything is dropped.
+    """
     for layer in layers:
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {layer}")
+    if reset:
+        found = [t for layer in layers for t in spark.catalog.listTables(layer) if not t.isTemporary]
+        if own := [f"{t.namespace[-1]}.{t.name}" for t in found if t.tableType == "MANAGED"]:
+            raise ValueError(f"these tables hold files of their own; move or drop them first: {', '.join(own)}")
+        for t in found:
+            spark.sql(f"DROP {'VIEW' if t.tableType == 'VIEW' else 'TABLE'} `{t.namespace[-1]}`.`{t.name}`")
 
 
 def define_tables(warehouse: Warehouse, run_id: str | None = None) -> None:
@@ -145,7 +161,7 @@ def read_bronze(warehouse: Warehouse, table: str, run_id: str | None = None) ->
         raise LookupError(f"bronze.{table} has no committed version")
     if cur["rows"] == 0:
         return warehouse.spark.createDataFrame([], schema)
-    df = warehouse.spark.read.parquet(cur["path"])
+    df = warehouse.read("bronze", table, run_id)
     return df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields])
 
 
@@ -226,8 +242,8 @@ def rebuild_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehous
     Returns one row per layer, table and column with its position, type and
     number of filled rows. A table whose load failed stays empty.
     """
+    create_layers(spark, reset=True)
     warehouse.drop_layers(("bronze", "bronze_rejects", "silver", "gold"))
-    create_layers(spark)
     define_tables(warehouse)
     run_id = new_run_id()
     bronze = load_bronze(spark, extract_dir, warehouse, run_id)
@@ -314,9 +330,14 @@ def _unfinished_run(warehouse: Warehouse) -> tuple[str | None, dict]:
 
 
 def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehouse,
-                      as_of: _dt.date = R.DEFAULT_AS_OF, stop_after: int | None = None) -> DataFrame:
+                      as_of: _dt.date = R.DEFAULT_AS_OF, stop_after: int | None = None,
+                      extract_lines: DataFrame | None = None, rules: R.Rules = R.AS_WRITTEN,
+                      reports=REFRESH_REPORTS) -> DataFrame:
     """Bronze load, silver load, quality report, gold model and reports, resuming after a stop.
 
+    Corrections that daily files brought before, and those in ``extract_lines``, are applied to the newly
+    loaded order lines, so every later step includes them.
+
     Every step after the bronze load reads the tables that this run wrote, so
     rows rejected by bronze reach no later layer, and other jobs that replace
     a table meanwhile do not change the result. Every finished object is
@@ -348,14 +369,15 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehous
         t = res.tables[0]
         if t.status != "loaded":
             raise RefreshStopped(f"bronze load of {table} failed: {t.error}")
-        record("bronze", table, t.rows)
+        corrected = SM.keep_corrections(warehouse, run_id, extract_lines) if table == SM.TABLE else None
+        record("bronze", table, t.rows if corrected is None else corrected)
 
     bronze_src = lambda name: read_bronze(warehouse, name, run_id)
     load_time = started_at(run_id)
     for table in SOURCE_TABLES:
         if ("silver", table) in finished:
             continue
-        res = load_silver(spark, bronze_src, warehouse, load_time=load_time, run_id=run_id, tables=(table,))
+        res = load_silver(spark, bronze_src, warehouse, rules, load_time, run_id, (table,))
         record_audit(spark, warehouse, run_id, res)
         t = res.tables[0]
         if t.status != "loaded":
@@ -374,14 +396,14 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehous
             record("gold", name, warehouse.replace("gold", name, build(), run_id, parts))
     if ("gold", "fact_sales") not in finished:
         fact = G.fact_sales(model.sales_lenient(), warehouse.read("gold", "dim_customer", run_id),
-                            warehouse.read("gold", "dim_product", run_id))
+                            warehouse.read("gold", "dim_product", run_id), spread=True)
         fact = fact.withColumn("order_year", F.year("order_date"))
         record("gold", "fact_sales", warehouse.replace("gold", "fact_sales", fact, run_id, ["order_year"]))
 
     stored = Model(bronze_src, as_of, fact_override=lambda: warehouse.read("gold", "fact_sales", run_id))
     stored._memo["dim_customer"] = warehouse.read("gold", "dim_customer", run_id)
     stored._memo["dim_product"] = warehouse.read("gold", "dim_product", run_id)
-    for name in REFRESH_REPORTS:
+    for name in reports:
         if ("gold", name) not in finished:
             rows = warehouse.replace("gold", name, stored.report(name), run_id)
             publish_view(spark, "gold", name, warehouse.current("gold", name, run_id)["path"])
@@ -389,3 +411,36 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehous
     record("run", RUN_COMPLETE, 0)
     objects = [(layer, name, rows) for (layer, name), rows in finished.items() if name != RUN_COMPLETE]
     return spark.createDataFrame(objects, "layer string, object_name string, rows bigint")
+
+
+def nightly_run(spark: SparkSession, extract_dir: str, extract_lines: DataFrame, warehouse: Warehouse,
+                as_of: _dt.date = R.DEFAULT_AS_OF) -> DataFrame:
+    """The whole nightly cycle on one set of tables: full extracts, daily corrections, cleaning, checks, gold and reports.
+
+    Returns the order lines and sales of each layer by month, read back from the stored tables, which shows whether all agree.
+    """
+    refresh_warehouse(spark, extract_dir, warehouse, as_of, extract_lines=extract_lines,
+                      rules=R.Rules(on_invalid_date="null", as_of=as_of), reports=PUBLISHED_REPORTS)
+    return layers_by_month(warehouse)
+
+
+def layers_by_month(warehouse: Warehouse) -> DataFrame:
+    """Lines and sales of the bronze, silver and gold sales tables and of the published monthly report, one row per order month."""
+    order_date = SF.order_date_of("sls_order_dt")
+    layers = {
+        "bronze": (read_bronze(warehouse, SM.TABLE), order_date, None),
+        "silver": (warehouse.read("silver", SM.TABLE), F.col("sls_order_dt"), "sls_sales"),
+        "fact": (warehouse.read("gold", "fact_sales"), F.col("order_date"), "sales_amount"),
+    }
+    names = [*(f"{layer}_lines" for layer in layers), "silver_sales", "fact_sales", "reported_sales"]
+    parts = []
+    for layer, (lines, date, amount) in layers.items():
+        own = {f"{layer}_lines": F.count("*")} | ({f"{layer}_sales": F.sum(amount)} if amount else {})
+        months = lines.groupBy(F.trunc(date, "month").alias("order_month")).agg(*(c.alias(n) for n, c in own.items()))
+        parts.append(months)
+    parts.append(warehouse.spark.table("gold.sales_by_month").select(
+        F.col("period_start").alias("order_month"), F.col("total_sales").alias("reported_sales")))
+    every = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    # Each part has a month once, so a sum only puts its value in place; a month that a layer lacks counts no lines.
+    sums = every.groupBy("order_month").agg(*(F.sum(n).alias(n) for n in names))
+    return sums.na.fill(0, [f"{layer}_lines" for layer in layers])

@@ -22,6 +22,7 @@ from layercake.plans import customers as CU
 from layercake.plans import daily_sales as DS
 from layercake.plans import deliveries as DL
 from layercake.plans import extracts as EX
+from layercake.plans import gold as G
 from layercake.plans import loads as LD
 from layercake.plans import products as PR
 from layercake.plans import profiling as PF
@@ -231,7 +232,8 @@ def dim_product(spark, source_dir):
 
 def fact_sales(spark, source_dir):
     """The sales fact, written to the gold layer partitioned by order year."""
-    fact = model(spark, source_dir).fact_sales().withColumn("order_year", F.year("order_date"))
+    m = model(spark, source_dir)
+    fact = G.fact_sales(m.sales_lenient(), m.dim_customer(), m.dim_product(), spread=True).withColumn("order_year", F.year("order_date"))
     return _written(spark, source_dir, "gold", "fact_sales", fact, ["order_year"])
 
 
@@ -577,8 +579,16 @@ def load_sales_extract_files_into_bronze(spark, source_dir):
     return EX.bronze_extract_rows(wh)
 
 
+def _corrected(spark, source_dir) -> Warehouse:
+    """The warehouse whose sales tables include the corrections of daily files.
+
+    Queries over the source tables as given store their results apart from it, so neither undoes the other's.
+    """
+    return _job_warehouse(spark, source_dir, "corrected")
+
+
 def _corrected_months(spark, source_dir) -> dict[str, str]:
-    return SM.merge_corrections(Warehouse.for_source(spark, source_dir), _lines(spark, source_dir),
+    return SM.merge_corrections(_corrected(spark, source_dir), _lines(spark, source_dir),
                                 read_table(spark, source_dir, "crm_sales_details"),
                                 table_version(spark, source_dir, "crm_sales_details"))
 
@@ -591,13 +601,13 @@ def merge_sales_corrections_into_bronze(spark, source_dir):
 def incremental_silver_sales_in_place(spark, source_dir):
     """Merges new corrections into bronze, cleans the order months that changed and returns all silver order lines."""
     rules = model(spark, source_dir).rules(on_invalid_date="null")
-    return SM.refresh_silver(Warehouse.for_source(spark, source_dir), _corrected_months(spark, source_dir), rules)
+    return SM.refresh_silver(_corrected(spark, source_dir), _corrected_months(spark, source_dir), rules)
 
 
 def apply_daily_sales_files(spark, source_dir):
     """Carries new daily sales files through bronze, silver and the fact to the published reports; returns the fact."""
     m = model(spark, source_dir)
-    return DS.apply_daily_sales_files(Warehouse.for_source(spark, source_dir), _lines(spark, source_dir), m,
+    return DS.apply_daily_sales_files(_corrected(spark, source_dir), _lines(spark, source_dir), m,
                                       table_version(spark, source_dir, "crm_sales_details"))
 
 

@@ -86,6 +86,11 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df
 
 
+def folders(version: dict) -> list[str]:
+    """The folders that make up a committed version: one, or one for each part that is replaced by itself."""
+    return version["path"].split("\n")
+
+
 class Warehouse:
     """Layered tables under one root folder."""
 
@@ -100,10 +105,15 @@ class Warehouse:
 
         Inside the block its own tables are read as written; other readers keep those of before.
         """
+        before = self._held or []
         own = Warehouse(self.spark, self.root)
-        own._held = []
+        own._held = list(before)
         yield own
-        self._write_commits(own._held)
+        new = own._held[len(before):]
+        if self._held is None:
+            self._write_commits(new)
+        else:
+            self._held += new
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -146,7 +156,7 @@ class Warehouse:
         cur = self.current(layer, name, version)
         if cur is None:
             raise LookupError(f"{layer}.{name} has no committed version under {self.root}")
-        return self.spark.read.parquet(cur["path"])
+        return self.spark.read.parquet(*folders(cur))
 
     def exists(self, layer: str, name: str) -> bool:
         return self.current(layer, name) is not None
@@ -179,6 +189,22 @@ class Warehouse:
         if timed:
             self.spark.createDataFrame(timed, COMMITS).coalesce(1).write.parquet(self.path("_commits", uuid.uuid4().hex))
 
+    def versions_since(self, layer: str, name: str, version: str, minutes: int = 10) -> list[dict]:
+        """Versions of a table committed since ``version`` was, none from before a drop of the layer.
+
+        Clocks of other machines may differ, so those of the last ``minutes`` before it are included.
+        """
+        log = self._commit_log()
+        if log is None:
+            return []
+        own = log.where((F.col("layer") == layer) & F.col("table_name").isin(name, ALL_TABLES))
+        start = own.where(F.col("version") == version).agg(F.min("committed_at")).first()[0]
+        if start is None:
+            return []
+        late = own.where(F.col("committed_at") > start - _dt.timedelta(minutes=minutes)).orderBy("committed_at").collect()
+        dropped = max((k for k, r in enumerate(late, 1) if r["table_name"] == ALL_TABLES), default=0)
+        return [r.asDict() for r in late[dropped:]]
+
     def drop_layers(self, layers: Sequence[str]) -> None:
         """Drops every table of ``layers``: readers no longer find them. Their files are left to the storage's cleaning."""
         run_id = new_run_id()

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from layercake import queries as q
 from layercake.plans import extracts as EX
+from layercake.plans import loads
 from layercake.plans import quarantine as QR
 from layercake.plans import sales_months as SM
 from layercake.plans.silver import clean_sales
@@ -78,6 +79,41 @@ def test_a_correction_can_empty_a_month_and_an_older_file_does_not_undo_it(spark
     assert rows(silver) == rows(clean_sales(order_rows(spark, moved, MARCH, unkeyed), Rules(on_invalid_date="null")))
 
 
+def test_two_merges_at_once_leave_both_files(spark, monkeypatch):
+    """The second merge runs whole between the first one's reading and its commit."""
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    source, fixed = order_rows(spark, JANUARY, MARCH), (*JANUARY[:6], 30, 3, 10)
+    SM.merge_corrections(wh, extract_file(spark, "a", 1), source, "1")
+    other, commit = extract_file(spark, "c", 3, (*MARCH[:6], 50, 5, 10)), SM._commit
+    with monkeypatch.context() as first:
+        def late(*args):
+            first.setattr(SM, "_commit", commit)
+            SM.merge_corrections(wh, other, source, "1")
+            commit(*args)
+        first.setattr(SM, "_commit", late)
+        months = SM.merge_corrections(wh, extract_file(spark, "b", 2, fixed), source, "1")
+    want = [fixed, (*MARCH[:6], 50, 5, 10)]
+    assert rows(SM.order_lines(spark, months)) == rows(loads.read_bronze(wh, SM.TABLE)) == rows(order_rows(spark, *want))
+    assert SM.unmerged(wh) == []
+
+
+def test_every_reader_of_the_sales_tables_sees_corrections(spark):
+    wh, fixed = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), (*JANUARY[:6], 30, 3, 10)
+    wh.replace("bronze", SM.TABLE, order_rows(spark, JANUARY, MARCH), "load-1")
+    SM.refresh_silver(wh, SM.merge_corrections(wh, extract_file(spark, "a", 1, fixed)), Rules())
+    assert sorted(r.sls_sales for r in loads.read_bronze(wh, SM.TABLE).collect()) == [20, 30]
+    assert sorted(r.sls_sales for r in wh.read("silver", SM.TABLE).collect()) == [20, 30]
+    loads.load_silver(spark, lambda t: loads.read_bronze(wh, t), wh, tables=(SM.TABLE,))
+    assert sorted(r.sls_sales for r in wh.read("silver", SM.TABLE).collect()) == [20, 30]
+
+    # A full load replaces the lines; the correction is applied to the new ones.
+    april = ("SO3", "P-2", 3, 20240401, 20240402, 20240403, 7, 1, 7)
+    wh.replace("bronze", SM.TABLE, order_rows(spark, JANUARY, april), "load-2")
+    assert SM.keep_corrections(wh, "load-2") == 2
+    assert rows(loads.read_bronze(wh, SM.TABLE)) == rows(order_rows(spark, fixed, april))
+    assert rows(loads.read_bronze(wh, SM.TABLE, "load-2")) == rows(order_rows(spark, fixed, april))
+
+
 def test_a_replaced_source_is_merged_anew(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     fixed = (*JANUARY[:6], 30, 3, 10)

@@ -10,8 +10,11 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
+from layercake.plans import extracts as EX
 from layercake.plans import loads
+from layercake.plans import sales_months as SM
 from layercake.schemas import BRONZE, SOURCE_TABLES
+from layercake.sources import sales_files as SF
 from layercake.sources.csv_extracts import read_extract
 from layercake.sources.tables import read_table
 from layercake.sources.warehouse import Warehouse
@@ -103,14 +106,42 @@ def test_rebuild_leaves_nothing_of_before(spark):
     wh, source = Warehouse(spark, tempfile.mkdtemp(prefix="wh-")), data_dir("sf0.001")
     wh.replace("gold", "old_report", spark.range(3), "r0")
     wh.replace("silver", "old_table", spark.range(3), "r0")
+    loads.create_layers(spark)
+    spark.sql("CREATE OR REPLACE VIEW gold.old_view AS SELECT 1 AS a")
     extracts = csv_extracts(spark, source, tempfile.mkdtemp(prefix="csv-"))
     first = sorted(tuple(r) for r in loads.rebuild_warehouse(spark, extracts, wh).collect())
     assert not wh.exists("gold", "old_report") and not wh.exists("silver", "old_table")
+    assert spark.sql("SHOW VIEWS IN gold").where("NOT isTemporary").count() == 0
+    assert not any(spark.catalog.listTables(layer) for layer in loads.LAYERS)
     assert first == sorted(tuple(r) for r in loads.rebuild_warehouse(spark, extracts, wh).collect())
     filled = read_table(spark, source, "crm_prd_info").where("prd_cost IS NOT NULL").count()
     assert ("bronze", "crm_prd_info", "prd_cost", 4, "int", filled) in first
 
 
+def test_reset_deletes_no_files(spark):
+    loads.create_layers(spark)
+    spark.sql("CREATE OR REPLACE VIEW silver.kept AS SELECT 1 AS a")
+    spark.range(3).write.mode("overwrite").saveAsTable("gold.someones_own")
+    with pytest.raises(ValueError, match="gold.someones_own"):
+        loads.create_layers(spark, reset=True)
+    assert spark.table("gold.someones_own").count() == 3 and spark.table("silver.kept").count() == 1
+    spark.sql("DROP TABLE gold.someones_own")
+
+
+def test_nightly_run_keeps_all_layers_in_step(spark):
+    source = data_dir("sf0.001")
+    extracts = csv_extracts(spark, source, tempfile.mkdtemp(prefix="csv-"))
+    lines, given = read_table(spark, source, "sales_extract_lines"), read_table(spark, source, SM.TABLE)
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    first = sorted((tuple(r) for r in loads.nightly_run(spark, extracts, lines, wh).collect()), key=str)
+    merged = EX.merge_sales_corrections(given, EX.latest_extract_rows(lines))
+    months = merged.groupBy(F.trunc(SF.order_date_of("sls_order_dt"), "month")).count()
+    assert {r[0]: r[1] for r in first} == {r[0]: r[1] for r in months.collect()}
+    for month, bronze, silver, fact, silver_sales, fact_sales, reported in first:
+        assert bronze == silver == fact and silver_sales == fact_sales
+        assert reported == (fact_sales if month and 2020 <= month.year <= 2024 else None)
+
+
 def test_commits_of_a_failed_block_never_show(spark):
     wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
     wh.replace("silver", "a", spark.range(1), "r0")
