@@ -8,7 +8,7 @@ be encoded only once in the whole corpus:
 1. The distinct pieces of all texts are counted, and each is encoded once.
 2. Every text's pieces are joined to their token counts, and these are summed. The most
    frequent pieces, at most ``common`` of at most ``COMMON_BYTES`` bytes each, go
-   to all tasks. Only a text's other pieces are shuffled, so no piece that
+   to all tasks; a count of pieces by how often they are used tells where to draw the line. Only a text's other pieces are shuffled, so no piece that
    occurs everywhere gathers in one task.
 
 Special strings such as ``<|endoftext|>`` are pieces of one token. For a tokenizer that changes texts
@@ -88,12 +88,13 @@ def splitter(path: str) -> PieceSplitter:
     return PieceSplitter(path)
 
 
-def mapped(df: DataFrame, change: Callable[[pa.RecordBatch], list[pa.Array]], schema: str, column: str) -> DataFrame:
-    """``df`` with each slice of its rows replaced by the arrays that ``change`` makes of it."""
+def mapped(df: DataFrame, change: Callable[[pa.RecordBatch], list[pa.Array]], schema: str, column: str,
+           size: int = 4_000_000) -> DataFrame:
+    """``df`` with each slice of its rows, of about ``size`` bytes, replaced by the arrays that ``change`` makes of it."""
     names = [field.split()[0] for field in schema.split(", ")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in shared.slices(batches, column):
+        for batch in shared.slices(batches, column, size):
             yield pa.RecordBatch.from_arrays(change(batch), names=names)
 
     return df.mapInArrow(run, schema)
@@ -107,10 +108,25 @@ def encoded_pieces(texts: DataFrame, tokenizer: str) -> DataFrame:
         return [pa.array(uses.keys(), pa.string()), pa.array(uses.values(), pa.int64())]
 
     def encoded(batch: pa.RecordBatch) -> list[pa.Array]:
-        return [batch["piece"], batch["uses"], pa.array(splitter(tokenizer).count(batch["piece"].to_pylist()), pa.int64())]
+        return [*batch.columns, pa.array(splitter(tokenizer).count(batch["piece"].to_pylist()), pa.int64())]
 
-    distinct = mapped(texts, used, "piece string, uses long", "text").groupBy("piece").agg(F.sum("uses").alias("uses"))
-    return mapped(distinct, encoded, "piece string, uses long, tokens long", "piece")
+    # Each task has counted its pieces already, so they are shuffled before Spark sums them.
+    distinct = mapped(texts, used, "piece string, uses long", "text", 32_000_000).repartition("piece").groupBy("piece")
+    return mapped(distinct.agg(F.sum("uses").alias("uses")), encoded, "piece string, uses long, tokens long", "piece")
+
+
+def most_used(pieces: DataFrame, common: int) -> DataFrame:
+    """The most used of the short ``pieces``, ``common`` at most; all that are used about equally often are in or out together."""
+    short = pieces.where(F.octet_length("piece") <= COMMON_BYTES)
+    octave = F.floor(8 * F.log2("uses"))
+    by_use = short.groupBy(octave.alias("octave")).count().orderBy(F.desc("octave")).collect()
+    total, least = 0, None
+    for row in by_use:
+        total += row["count"]
+        if total > common:
+            break
+        least = row["octave"]
+    return short.where(octave >= F.lit(least))
 
 
 class Known(dict):
@@ -125,12 +141,12 @@ class Known(dict):
         return 0
 
 
-def token_counts(docs: DataFrame, tokenizer: str, common: int = 100_000) -> DataFrame:
+def token_counts(docs: DataFrame, tokenizer: str, common: int = 400_000) -> DataFrame:
     """doc_id, n_bytes (in UTF-8) and n_tokens of every row of ``docs`` by the tokenizer in the file ``tokenizer``."""
     texts = shared.texts_of(docs)
-    pieces = shared.checkpointed(encoded_pieces(texts, tokenizer))
-    frequent = pieces.where(F.octet_length("piece") <= COMMON_BYTES).orderBy(F.desc("uses"), "piece").limit(common)
-    counts = dict(zip(*(column.to_pylist() for column in frequent.select("piece", "tokens").toArrow().columns)))
+    pieces = shared.stored(encoded_pieces(texts, tokenizer), "pieces")
+    frequent = most_used(pieces, common).select("piece", "tokens").toArrow()
+    counts = dict(zip(*(column.to_pylist() for column in frequent.columns)))
 
     def summed(batch: pa.RecordBatch) -> list[pa.Array]:
         known, cut, sums, others = Known(counts), splitter(tokenizer).pieces, [], []
@@ -144,7 +160,7 @@ def token_counts(docs: DataFrame, tokenizer: str, common: int = 100_000) -> Data
     sized = texts.withColumn("n_bytes", F.octet_length("text").cast("long"))
     rows = mapped(sized, summed, "doc_id long, n_bytes long, known long, others array<struct<piece:string,n:long>>", "text")
     # Stored with a number for each row, so that the sums below meet the same numbers even after a lost executor.
-    rows = shared.checkpointed(rows.withColumn("row", F.monotonically_increasing_id()))
+    rows = shared.stored(rows.withColumn("row", F.monotonically_increasing_id()), "texts-by-piece")
     rest = (rows.select("row", F.inline("others")).join(pieces.select("piece", "tokens"), "piece")
             .groupBy("row").agg(F.sum(F.col("n") * F.col("tokens")).alias("rest")))
     return rows.join(rest, "row", "left").select(

@@ -41,6 +41,26 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpointed_in_place(df: DataFrame) -> DataFrame:
+    """The same for a result that was shuffled by some keys, so that later joins on these need no shuffle of their own.
+
+    Spark remembers how the rows lie only if adaptive execution is off while it stores them.
+    """
+    conf, name = df.sparkSession.conf, "spark.sql.adaptive.enabled"
+    before = conf.get(name)
+    conf.set(name, "false")
+    try:
+        return checkpointed(df.select("*"))
+    finally:
+        conf.set(name, before)
+
+
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written as a table in the shared folder, whose size lets Spark send it to all tasks while it is small."""
+    df.write.parquet(path := new_folder(df.sparkSession, name))
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text each, to bound what a task works on at once.
 
