@@ -33,7 +33,7 @@ from layercake.llm import shared
 #: Turns the bytes of a text to lower case where they are ASCII letters, and to a space where they belong to no term.
 LETTERS = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in bytes(range(256)).lower())
 #: Terms by source that a task counts before it hands them on.
-MOST_COUNTED = 500_000
+MOST_COUNTED = 1_000_000
 GROUP = ["lang", "source"]
 
 
@@ -49,7 +49,10 @@ def difference(p: Column, q: Column) -> Column:
 
 
 def term_counts(docs: DataFrame) -> DataFrame:
-    """Uses ``n`` of each term by language and source, and the number of ``docs`` that hold it."""
+    """Uses ``n`` of each term by language and source, and the number of ``docs`` that hold it.
+
+    All rows of a language's term lie in one partition, already summed by task and source.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         uses, held = defaultdict(Counter), defaultdict(Counter)
@@ -75,7 +78,7 @@ def term_counts(docs: DataFrame) -> DataFrame:
 
     texts = docs.select(F.col("text").cast("binary").alias("text"), *GROUP)
     parts = texts.mapInArrow(count, "lang string, source string, term string, n long, docs long")
-    return parts.groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
+    return parts.repartition("lang", "term").groupBy(*GROUP, "term").agg(F.sum("n").alias("n"), F.sum("docs").alias("docs"))
 
 
 def ranked(values: DataFrame, limit: int | None = None) -> DataFrame:
@@ -96,7 +99,7 @@ def telling_terms(counts: DataFrame, groups: DataFrame, limit: int) -> DataFrame
     equal = equal.withColumn("k", F.row_number().over(by_value)).where(F.col("k") <= limit)
     before = F.coalesce(F.sum("terms").over(by_value.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
     needed = equal.withColumn("before", before).where(F.col("before") < limit).groupBy(*GROUP).agg(F.min("value").alias("least"))
-    chosen = cells.join(needed, GROUP).where("value >= least").select(*GROUP, "n", "lang_n", "value")
+    chosen = shared.stored(cells.join(needed, GROUP).where("value >= least").select(*GROUP, "n", "lang_n", "value"), "telling-cells")
     terms = counts.join(chosen, [*GROUP, "n", "lang_n"]).select(*GROUP, F.col("term").alias("item"), "value")
     return ranked(terms, limit)
 
@@ -105,7 +108,7 @@ def source_differences(counts: DataFrame, groups: DataFrame) -> DataFrame:
     """For each source, every other source of its language with their difference summed over all kept terms."""
     one = groups.select("lang", "source", "v", "total")
     other = groups.select("lang", F.col("source").alias("item"), F.col("total").alias("other_total"))
-    pairs = one.join(other, "lang").where("source != item")
+    pairs = shared.stored(one.join(other, "lang").where("source != item"), "source-pairs")
     value = lambda n, m: difference(share(n, "total"), share(m, "other_total")).cast("decimal(20,0)")
     none = F.lit(0).cast("long")
     both_none = value(none, none)
@@ -140,13 +143,13 @@ def audit(docs: DataFrame, least_docs: int = 3, limit: int = 200) -> DataFrame:
     that it uses most above the language as a whole.
     """
     docs = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("text", *GROUP)))
-    found = shared.checkpointed(term_counts(docs))
-    kept = (found.groupBy("lang", "term").agg(F.sum("n").alias("lang_n"), F.sum("docs").alias("docs"))
-            .where(F.col("docs") >= least_docs).drop("docs"))
-    counts = shared.checkpointed(found.drop("docs").join(kept, ["lang", "term"]))
+    whole = Window.partitionBy("lang", "term")
+    counts = term_counts(docs).withColumns({"lang_n": F.sum("n").over(whole), "lang_docs": F.sum("docs").over(whole)})
+    counts = shared.checkpointed_in_place(counts.where(F.col("lang_docs") >= least_docs).drop("docs", "lang_docs"))
+    kept = counts.groupBy("lang", "term").agg(F.max("lang_n").alias("lang_n"))
     langs = kept.groupBy("lang").agg(F.count("*").alias("v"), F.sum("lang_n").alias("lang_total"))
     totals = counts.groupBy(*GROUP).agg(F.sum("n").alias("total"))
     groups = docs.select(*GROUP).distinct().join(langs, "lang", "left").join(totals, GROUP, "left").na.fill(0)
-    groups = shared.checkpointed(groups)
+    groups = shared.stored(groups, "sources")
     part = lambda rows, name: rows.select(*GROUP, F.lit(name).alias("part"), "item", "value", "rank")
     return part(source_differences(counts, groups), "pair").union(part(telling_terms(counts, groups, limit), "term"))
