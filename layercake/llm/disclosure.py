@@ -25,7 +25,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -106,20 +105,22 @@ def entities(text: str, spans: list[Span]) -> set[str]:
         value[value.index("@"):] for kind, value in values if kind == "email"}
 
 
-def documents_with_values(texts: DataFrame, common: Broadcast) -> DataFrame:
+def documents_with_values(texts: DataFrame) -> DataFrame:
     """For each text with personal data its entities, its other words, and how much it counts."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
-            rows = [(text, spans) for text in batch["text"].to_pylist() if (spans := find_spans(text))]
+            found = [(text, find_spans(text)) for text in batch["text"].to_pylist()]
+            weights = [weight for weight, (_, spans) in zip(batch["weight"].to_pylist(), found) if spans]
+            rows = [row for row in found if row[1]]
             if rows:
                 yield pa.RecordBatch.from_arrays([
                     pa.array([sorted(entities(*row)) for row in rows], pa.list_(pa.string())),
                     pa.array([sorted({w for w, _, _ in words_outside(*row)}) for row in rows], pa.list_(pa.string())),
-                    pa.array(families.weights(pa.array([text for text, _ in rows]), common.value))],
+                    pa.array(weights)],
                     names=["entities", "terms", "weight"])
 
-    return texts.select("text").mapInArrow(find, "entities array<string>, terms array<string>, weight double")
+    return texts.select("text", "weight").mapInArrow(find, "entities array<string>, terms array<string>, weight double")
 
 
 def marked(terms: DataFrame) -> np.ndarray:
@@ -130,20 +131,20 @@ def marked(terms: DataFrame) -> np.ndarray:
     return out
 
 
-def document_counts(texts: DataFrame, marks: np.ndarray, common: Broadcast) -> DataFrame:
+def document_counts(texts: DataFrame, marks: np.ndarray) -> DataFrame:
     """In how many documents each word in a marked slot occurs; the empty word stands for all documents."""
     sent = texts.sparkSession.sparkContext.broadcast(marks)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in shared.slices(batches):
             found: dict[str, float] = defaultdict(float)
-            for text, weight in zip(batch["text"].to_pylist(), families.weights(batch["text"], common.value).tolist()):
+            for text, weight in zip(batch["text"].to_pylist(), batch["weight"].to_pylist()):
                 for word in {x.strip(MARKS).lower() for x in text.split()} | {""}:
                     found[word] += weight
             rows = [(w, n) for w, n in found.items() if not w or sent.value[slot(w)]]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, zip(*rows))), names=["term", "n"])
 
-    return texts.select("text").mapInArrow(count, "term string, n double").groupBy("term").agg(F.sum("n").alias("n"))
+    return texts.select("text", "weight").mapInArrow(count, "term string, n double").groupBy("term").agg(F.sum("n").alias("n"))
 
 
 def disclosing_terms(texts: DataFrame, threshold: float, min_contexts: int, chance: float = 0.01) -> DataFrame:
@@ -152,8 +153,8 @@ def disclosing_terms(texts: DataFrame, threshold: float, min_contexts: int, chan
     ``chance`` bounds how likely any word at all is found by chance.
     """
     spark = texts.sparkSession
-    common = spark.sparkContext.broadcast(families.common_sketches(texts))
-    held = shared.checkpointed(documents_with_values(texts, common))
+    texts = families.weighted(texts)
+    held = shared.checkpointed(documents_with_values(texts))
     # Sums of fractions such as nine ninths may miss a whole number by a little.
     enough = min_contexts - 1e-6
     values = held.select(F.explode("entities").alias("value"), "weight").groupBy("value").agg(
@@ -165,7 +166,7 @@ def disclosing_terms(texts: DataFrame, threshold: float, min_contexts: int, chan
         "value", "n_value", F.explode("terms").alias("term"), "weight").groupBy("value", "n_value", "term").agg(
         F.sum("weight").alias("both"))
     pairs = shared.checkpointed(met.where(F.col("both") >= enough))
-    counts = shared.checkpointed(document_counts(texts, marked(pairs.select("term").distinct()), common))
+    counts = shared.checkpointed(document_counts(texts, marked(pairs.select("term").distinct())))
     all_documents = counts.where("term = ''").first()
     total = F.lit(float(max(all_documents["n"] if all_documents else 0, 2)))
     n, share = F.greatest("n", "both"), F.least("n_value", total - 1) / total

@@ -1,29 +1,26 @@
 """Quality selection by importance resampling with hashed n-gram models.
 
-Two generative models are counted over the same hashed features: one of the
+Two generative models are counted over the same hashed words and word pairs: one of the
 target text (documents labelled good), one of the raw text (all documents). A
 document's log weight says how much likelier the target model makes it, and
 documents are sampled without replacement by weight: each gets its log weight
 plus Gumbel noise, and the largest k are kept.
 
-Features are words, runs of symbols, and one for any word said five times in
-a row; each counts once in a document. Copies would make their words look
-frequent in raw text and absent from the target, so every document counts by
-one over the size of its family, which the smallest hashes of its five-word
-sequences tell. Thousands of weak ratios would drown a single telling word, so
-a log weight sums only the ratios below ``strong``.
-
-A rare word can miss the target by chance, and a long text has many rare words.
-So a ratio also needs evidence: how unlikely so few target documents would be
-among all that have the word, or among those with a label. It counts in a text
-only if the chance that any of the text's features looks like that is below
-``chance``.
-
-Counts, family sizes and ratios are arrays of ``SLOTS`` numbers, whatever the
-size of the corpus. Of the good labels and of the others up to ``max_labels`` each are read,
-those with the smallest hashes of their ids. A NULL or empty text has weight zero: nothing speaks against
-it. Rows with the same id and text are kept or dropped together. Without labels all
-documents are kept.
+Most n-grams are rare, and their ratios are noise that would drown what a few tell.
+So each ratio is weighed by the belief that it is real: labelled documents say how much better
+their counts fit an n-gram that good documents avoid than one they use as all others do, and
+``WORD_PRIOR`` and ``PAIR_PRIOR`` say how few n-grams are like that. Many weakly
+supported n-grams thereby add up, and a long text isn't blamed for having many rare ones.
+An n-gram that returns in a text counts again, by the logarithm of how often.
+
+Copies would repeat one text's words, so every document counts by one over the size
+of its family of near copies. One extra feature stands for any word said five times in a row.
+
+At most ``max_labels`` good labels and as many others are read, those with the smallest hashes of
+their ids. N-grams are told apart by 64-bit hashes. Those with any belief need two labelled documents that
+aren't good, so their number, and what is sent to all tasks, is bounded by ``max_labels`` and not by the
+corpus. A NULL or empty text has weight zero: nothing speaks against it. Rows with the same id and text
+are kept or dropped together. Unless there are labels of both kinds all documents are kept.
 """
 
 from __future__ import annotations
@@ -32,145 +29,132 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from layercake.llm import shared
+from layercake.llm import families, shared
 
-SLOTS = 1 << 20
-SKETCHES = 4
-SEQUENCE = 5
 REPEATS = 5
 REPEATED = np.uint64(xxh64_intdigest("one word many times in a row"))
-SYMBOLS = r"([^\p{L}\p{N}\s]+)"
-
-
-def scrambled(x: np.ndarray, seed: int) -> np.ndarray:
-    x = (x ^ np.uint64(seed) ^ x >> np.uint64(32)) * np.uint64(0xD6E8FEB86659FD93)
-    return x ^ x >> np.uint64(32)
-
-
-def words_of(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words and runs of symbols in lower case, and the place of the text that each is from."""
-    spaced = pc.replace_substring_regex(pc.utf8_lower(texts), SYMBOLS, r" \1 ")
-    split = pc.utf8_split_whitespace(spaced)
-    coded = split.flatten().dictionary_encode()
-    known = np.array([xxh64_intdigest(w) if w else 0 for w in coded.dictionary.to_pylist()], dtype=np.uint64)
-    hashes = known[coded.indices.to_numpy()] if len(coded) else np.zeros(0, np.uint64)
-    text = np.repeat(np.arange(len(texts)), pc.list_value_length(split).to_numpy(zero_copy_only=False))
-    return hashes[hashes != 0], text[hashes != 0]
-
-
-def features(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slots of the distinct features of each text, the texts they are from, and each text's family slots."""
-    hashes, text = words_of(texts)
-    same = (hashes[1:] == hashes[:-1]) & (text[1:] == text[:-1])
+#: The share of words, and of word pairs, that good documents are expected to avoid.
+WORD_PRIOR, PAIR_PRIOR = 1e-4, 1e-6
+#: How many times rarer such an n-gram is expected to be in good documents.
+AVOIDED = 20
+#: Beliefs below this change no weight that matters.
+LEAST_BELIEF = 1e-3
+
+
+def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all words (even) and word pairs (odd), and the place of the text that each is from."""
+    words, text = families.words_of(texts)
+    together = text[1:] == text[:-1]
+    same = (words[1:] == words[:-1]) & together
     runs = np.convolve(same, np.ones(REPEATS - 1), "valid") if len(same) >= REPEATS - 1 else same[:0]
     repeated = np.flatnonzero(runs == REPEATS - 1)
-    slots = np.r_[hashes, np.full(len(repeated), REPEATED)] % np.uint64(SLOTS)
-    pairs = np.unique(np.r_[text, text[repeated]] * SLOTS + slots.astype(np.int64))
-    n = max(0, len(hashes) - SEQUENCE + 1)
-    whole = text[:n] == text[len(text) - n:]
-    families = np.zeros((SKETCHES, len(texts)), dtype=np.uint64)
-    if whole.any():
-        sequences = sum(hashes[k:k + n] * np.uint64(2 * k + 1) for k in range(SEQUENCE))[whole]
-        own = text[:n][whole]
-        first = np.flatnonzero(np.r_[True, own[1:] != own[:-1]])
-        for k in range(SKETCHES):
-            families[k, own[first]] = np.minimum.reduceat(scrambled(sequences, k + 1), first)
-    return pairs % SLOTS, pairs // SLOTS, (families % np.uint64(SLOTS)).astype(np.int64)
-
-
-def sums_by_slot(texts: DataFrame, compute, n: int) -> list[np.ndarray]:
-    """Sums over the corpus of the ``n`` arrays that ``compute(batch)`` adds to, as arrays of SLOTS numbers."""
-    names = [f"v{k}" for k in range(n)]
-
-    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros((n, SLOTS))
-        for batch in shared.slices(batches):
-            compute(batch, totals)
-        used = np.flatnonzero(totals.any(axis=0))
-        yield pa.RecordBatch.from_arrays([pa.array(used), *map(pa.array, totals[:, used])], names=["slot", *names])
+    pairs = families.scrambled(words[:-1] * np.uint64(3) + words[1:], 9)[together]
+    odd = np.uint64(1)
+    hashes = np.r_[np.r_[words, np.full(len(repeated), REPEATED)] & ~odd, pairs | odd]
+    return hashes.view(np.int64), np.r_[text, text[repeated], text[:-1][together]]
 
-    schema = ", ".join(["slot long", *(f"{name} double" for name in names)])
-    rows = texts.mapInArrow(add, schema).groupBy("slot").agg(*(F.sum(c).alias(c) for c in names)).toArrow()
-    out = np.zeros((n, SLOTS))
-    out[:, rows["slot"].to_numpy()] = [rows[c].to_numpy() for c in names]
-    return list(out)
 
+def tallied(values: np.ndarray, text: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct values of each text, the texts they are from, and how often they occur there."""
+    order = np.lexsort((values, text))
+    values, text = values[order], text[order]
+    starts = np.flatnonzero(np.r_[True, (values[1:] != values[:-1]) | (text[1:] != text[:-1])][:len(values)])
+    return values[starts], text[starts], np.diff(np.r_[starts, len(values)])
 
-def family_sizes(texts: DataFrame) -> np.ndarray:
-    """About how many documents share each family slot."""
 
-    def count(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        for slots in features(batch["text"])[2]:
-            totals[0] += np.bincount(slots, minlength=SLOTS)
+def placed(texts: pa.Array, known: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``tallied`` for the places in the sorted ``known`` of the n-grams that are there."""
+    hashes, text = ngrams(texts)
+    at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
+    found = known[at] == hashes
+    return tallied(at[found], text[found])
 
-    return np.maximum(sums_by_slot(texts, count, 1)[0], 1)
 
+def labelled_sample(labels: DataFrame, max_labels: int) -> DataFrame:
+    """doc_id and whether it is good, 1 or 0, for at most ``max_labels`` documents of each kind."""
+    good = F.expr("int(quality = 1 AND toxic = 0)")
+    known = labels.select(F.col("doc_id").cast("long").alias("doc_id"), good.alias("good")).dropna().groupBy("doc_id").agg(
+        F.min("good").alias("good"))
+    others, target = (known.where(F.col("good") == kind).orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labels)
+                      for kind in (0, 1))
+    return shared.stored(others.union(target), "labels")
 
-def surprise(found: np.ndarray, of: np.ndarray, share: float) -> np.ndarray:
-    """Minus the log of a bound on the chance that at most ``found`` of ``of`` are in the target, whose share is ``share``."""
-    found, tiny = np.minimum(found, of), 1e-12
-    rest = of - found
-    share = min(max(share, tiny), 1 - tiny)
-    out = found * np.log(np.maximum(found, tiny) / np.maximum(of * share, tiny)) + rest * np.log(
-        np.maximum(rest, tiny) / np.maximum(of * (1 - share), tiny))
-    return np.where(found < of * share, out, 0)
 
+def avoided_ngrams(labelled: DataFrame) -> pa.Table:
+    """N-grams that good documents seem to avoid: ``ngram``, in how many ``good`` ones it is, and the ``belief`` in that."""
+    known, good = labelled.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("good"))).first()
+    share = good / known if known else 0.0
 
-def log_ratios(texts: DataFrame, good_ids: np.ndarray, other_ids: np.ndarray,
-               prior: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
-    """By slot, the log of how often target documents have the feature over how often others would, and its evidence.
-
-    The others are all documents or those with a label (``good_ids`` and ``other_ids``), whichever say more.
-    """
-    context = texts.sparkSession.sparkContext
-    sizes = context.broadcast(family_sizes(texts).astype(np.float32))
-    good, other = context.broadcast(good_ids), context.broadcast(other_ids)
-
-    def count(batch: pa.RecordBatch, totals: np.ndarray) -> None:
-        slots, text, families = features(batch["text"])
-        weight = 1 / sizes.value[families].max(axis=0)
-        ids = batch["doc_id"].fill_null(-1).to_numpy()
-        target = np.isin(ids, good.value)
-        for k, own in enumerate((weight, weight * target, weight * (target | np.isin(ids, other.value)))):
-            totals[k] += np.bincount(slots, own[text], SLOTS)
-            totals[3, k] += own.sum()
-
-    raw, target, labelled, totals = sums_by_slot(texts, count, 4)
-    ratios, evidence = np.zeros(SLOTS), np.full(SLOTS, -1.0)
-    for of, total in ((raw, totals[0]), (labelled, totals[2])):
-        share = totals[1] / max(total, 1e-9)
-        own = surprise(target, of, share)
-        ratios = np.where(own > evidence, np.log((target + prior) / (of * share + prior)), ratios)
-        evidence = np.maximum(own, evidence)
-    return ratios.astype(np.float32), evidence.astype(np.float32)
-
-
-def summed(slots: np.ndarray, text: np.ndarray, n: int, ratios: np.ndarray, evidence: np.ndarray,
-           chance: float) -> np.ndarray:
-    """For each of ``n`` texts the sum of its features' ratios that have the evidence a text of its length needs."""
-    # Each feature is held against all documents and against those with a label.
-    needed = np.log(2 * np.maximum(np.bincount(text, minlength=n), 1) / chance)
-    return np.bincount(text, np.where(evidence[slots] > needed[text], ratios[slots], 0), n).astype(float)
-
-
-def log_weights(texts: DataFrame, ratios: np.ndarray, evidence: np.ndarray, strong: float, chance: float) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in shared.slices(batches):
+            hashes, text, _ = tallied(*ngrams(batch["text"]))
+            values, at = np.unique(hashes, return_inverse=True)
+            weight = batch["weight"].to_numpy()
+            sums = (np.bincount(at, own[text], len(values)) for own in (weight, weight * batch["good"].to_numpy()))
+            yield pa.RecordBatch.from_arrays([pa.array(values), *(pa.array(x.astype(np.float32)) for x in sums)],
+                                             names=["ngram", "known", "good"])
+
+    counts = labelled.select("text", "weight", "good").mapInArrow(count, "ngram long, known float, good float").groupBy(
+        "ngram").agg(F.sum("known").alias("known"), F.sum("good").alias("good"))
+    if not 0 < share < 1:
+        counts = counts.limit(0)
+        share = 0.5
+    prior = F.when(F.col("ngram").bitwiseAND(F.lit(1)) == 0, WORD_PRIOR).otherwise(PAIR_PRIOR)
+    others = F.col("known") - F.col("good")
+    odds = prior * F.exp(others * float(np.log((1 - share / AVOIDED) / (1 - share))) - F.col("good") * float(np.log(AVOIDED)))
+    belief = 1 - 1 / (1 + odds)
+    return counts.where(others > 1.5).select("ngram", "good", belief.alias("belief")).where(
+        F.col("belief") > LEAST_BELIEF).orderBy("ngram").toArrow()
+
+
+def log_ratios(texts: DataFrame, known: DataFrame, smoothing: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams that good documents avoid, sorted, and the log of how often these have each over how often all have it."""
+    texts = families.weighted(texts)
+    # At most max_labels small rows of each kind are sent to all tasks.
+    labelled = texts.join(F.broadcast(known), "doc_id")
+    avoided = avoided_ngrams(labelled)
+    hashes = avoided["ngram"].to_numpy()
+    if not len(hashes):
+        return hashes, np.zeros(0)
+    sent = texts.sparkSession.sparkContext.broadcast(hashes)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = np.zeros(len(sent.value))
+        for batch in shared.slices(batches):
+            at, text, _ = placed(batch["text"], sent.value)
+            totals += np.bincount(at, batch["weight"].to_numpy()[text], len(totals))
+        used = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["place", "n"])
+
+    found = texts.select("text", "weight").mapInArrow(count, "place long, n double").groupBy("place").agg(
+        F.sum("n").alias("n")).toArrow()
+    raw = np.zeros(len(hashes))
+    raw[found["place"].to_numpy()] = found["n"].to_numpy()
+    share = labelled.agg(F.sum(F.col("weight") * F.col("good"))).first()[0] / texts.agg(F.sum("weight")).first()[0]
+    times = np.maximum((raw * share + smoothing) / (avoided["good"].to_numpy() + smoothing), 1)
+    belief = avoided["belief"].to_numpy()
+    return hashes, -np.log(1 - belief + belief * times)
+
+
+def log_weights(texts: DataFrame, hashes: np.ndarray, ratios: np.ndarray) -> DataFrame:
     """doc_id, text_key and log_weight of every document."""
-    sent = texts.sparkSession.sparkContext.broadcast((np.where(ratios < strong, ratios, 0), evidence))
+    sent = texts.sparkSession.sparkContext.broadcast((hashes, ratios))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, values = sent.value
         for batch in shared.slices(batches):
-            slots, text, _ = features(batch["text"])
-            weights = summed(slots, text, batch.num_rows, *sent.value, chance)
+            weights = np.zeros(batch.num_rows)
+            if len(known):
+                at, text, times = placed(batch["text"], known)
+                weights += np.bincount(text, values[at] * np.log2(1 + times), batch.num_rows)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_key"], pa.array(weights)],
                                              names=["doc_id", "text_key", "log_weight"])
 
-    return texts.withColumn("text_key", F.xxhash64("text")).mapInArrow(
-        score, "doc_id long, text_key long, log_weight double")
+    return texts.select("doc_id", "text_key", "text").mapInArrow(score, "doc_id long, text_key long, log_weight double")
 
 
 def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000, bins: int = 1000) -> float:
@@ -192,27 +176,19 @@ def kth_largest(rows: DataFrame, column: str, k: int, few: int = 10_000, bins: i
     return low
 
 
-def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, strong: float = -2.0, sharpness: float = 10.0,
-             max_labels: int = 1_000_000, seed: int = 7, chance: float = 0.01) -> DataFrame:
+def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, strong: float = -3.0, sharpness: float = 10.0,
+             max_labels: int = 100_000, seed: int = 7) -> DataFrame:
     """doc_id, text_key (the text's xxhash64), log_weight, the noisy sampling key, and whether the document is kept.
 
     ``labels`` has doc_id, quality and toxic; the target is quality 1 and toxic 0.
-    ``k`` documents are sampled; by default as many as have no strong ratio
-    against them. ``sharpness`` multiplies log weights before the noise is added:
+    ``k`` documents are sampled; by default as many as have a log weight over
+    ``strong``. ``sharpness`` multiplies log weights before the noise is added:
     the higher, the less chance decides.
     """
-    texts = shared.texts_of(docs)
-    is_good = F.expr("quality = 1 AND toxic = 0")
-    known = labels.where(is_good.isNotNull() & F.col("doc_id").isNotNull())
-
-    def ids(rows: DataFrame) -> np.ndarray:
-        rows = rows.select(F.col("doc_id").cast("long")).distinct().orderBy(F.xxhash64("doc_id"), "doc_id")
-        return rows.limit(max_labels).toArrow()["doc_id"].to_numpy()
-
-    good = ids(known.where(is_good))
-    found = log_ratios(texts, good, ids(known.where(~is_good))) if len(good) else [np.zeros(SLOTS, dtype=np.float32)] * 2
+    texts = shared.texts_of(docs).withColumn("text_key", F.xxhash64("text"))
+    found = log_ratios(texts, labelled_sample(labels, max_labels))
     uniform = (F.shiftrightunsigned(F.xxhash64("doc_id", "text_key", F.lit(seed)), 11) + F.lit(0.5)) / F.lit(2.0**53)
-    weighed = shared.checkpointed(log_weights(texts, *found, strong, chance).withColumn(
+    weighed = shared.checkpointed(log_weights(texts, *found).withColumn(
         "sampling_key", F.col("log_weight") * sharpness - F.log(-F.log(uniform))))
     n, fit = weighed.agg(F.count("*"), F.count_if(F.col("log_weight") > strong)).first()
     k = fit if k is None else k

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from layercake.llm import chat_render, decontaminate, resampling
 
@@ -46,11 +49,44 @@ def test_resampling_on_held_out_labels(spark):
     assert resampling.resample(docs, labels, k=100).where("kept").count() == 100
 
 
+def plain_ngrams(text: str) -> Counter:
+    """Words and word pairs of a text of letters and spaces, and one mark for each five equal words in a row."""
+    words = text.lower().split()
+    runs = sum(len(set(words[k:k + 5])) == 1 for k in range(len(words) - 4))
+    return Counter(words) + Counter(zip(words, words[1:])) + Counter({5: runs})
+
+
+def test_weights_equal_plain_counts(spark):
+    # Made-up texts without copies: "zonk" and "so bad" stand for what good documents avoid.
+    rng = random.Random(4)
+    rows = [(i, " ".join([f"w{rng.randrange(300)}" for _ in range(40)] + ["Zonk"] * (i % 4 == 0) * (1 + i % 3)
+                         + ["so", "bad"] * (i % 8 == 0) + ["hm"] * 7 * (i % 16 == 0))) for i in range(400)]
+    labels = spark.createDataFrame([(i, int(i % 4 != 0), 0) for i, _ in rows if i % 5], "doc_id long, quality int, toxic int")
+    counts = {i: plain_ngrams(text) for i, text in rows}
+    raw, known, good = (Counter(x for i in counts if of(i) for x in counts[i]) for of in (
+        lambda i: True, lambda i: i % 5, lambda i: i % 5 and i % 4))
+    n_known, n_good = sum(i % 5 > 0 for i in counts), sum(i % 5 > 0 and i % 4 > 0 for i in counts)
+    share, ratios = n_good / n_known, {}
+    for x in known:
+        others = known[x] - good[x]
+        odds = (1e-6 if isinstance(x, tuple) else 1e-4) * ((1 - share / 20) / (1 - share)) ** others / 20.0 ** good[x]
+        belief = odds / (1 + odds)
+        if others > 1.5 and belief > 1e-3:
+            ratios[x] = -math.log(1 - belief + belief * max(1, (raw[x] * n_good / len(rows) + 0.5) / (good[x] + 0.5)))
+    assert {"zonk", ("so", "bad"), 5} <= set(ratios)
+    want = {i: sum(ratios.get(x, 0) * math.log2(1 + n) for x, n in own.items()) for i, own in counts.items()}
+    got = {r["doc_id"]: r["log_weight"] for r in resampling.resample(frame(spark, rows), labels).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[i] - want[i]) < 1e-5 for i in want)
+
+
 def test_rare_words_are_not_held_against_long_texts(spark):
     rng = random.Random(3)
     # Made-up good texts, every 20th of them long; most of their words occur in a few documents each.
     rows = [(i, " ".join(f"w{rng.randrange(20_000)}" for _ in range(3000 if i % 20 == 0 else 100))) for i in range(1000)]
     labels = spark.createDataFrame([(i, 1, 0) for i, _ in rows if i % 3 == 0], "doc_id long, quality int, toxic int")
+    assert resampling.keep_resampled(frame(spark, rows), labels).count() == len(rows)  # there is nothing to tell them from
+    labels = labels.withColumn("quality", F.expr("int(doc_id % 7 > 0)"))
     kept = {r["doc_id"] for r in resampling.keep_resampled(frame(spark, rows), labels).collect()}
     assert np.mean([i in kept for i, _ in rows if i % 3]) > 0.98
     assert np.mean([i in kept for i, _ in rows if i % 3 and i % 20 == 0]) > 0.9
