@@ -557,7 +557,7 @@ def customer_clusters(spark, source_dir):
 def recommend_products(spark, source_dir):
     """Ten products for each customer that they have not bought yet."""
     m = model(spark, source_dir)
-    return BK.recommend_products(m.in_scope(), m.dim_product())
+    return BK.recommend_products(m.purchases(), m.dim_product())
 
 
 def sales_forecast_monthly(spark, source_dir):

@@ -51,3 +51,23 @@ def test_recommendations(spark):
         of.setdefault(r["customer_id"], []).append(r["product_key"])
     assert of[5][0] == "b" and of[6][0] == "d" and 9 not in of
     assert all(len(of[c]) == 2 for c in (1, 2, 3, 4, 5, 6))
+
+
+def test_recommendations_add_up_without_a_shuffle(spark):
+    # Made-up orders of 12 products, some unknown; each customer's sums are compared with plain Python.
+    orders = {f"o{k}": (k % 7, {f"p{(k * a + a * a) % 12:02d}" for a in (1, 3, 5)}) for k in range(40)}
+    sales = spark.createDataFrame([(o, c, p) for o, (c, ps) in orders.items() for p in ps],
+                                  "order_number string, customer_id long, product_key string")
+    known = [f"p{k:02d}" for k in range(10)]
+    found = baskets.recommend_products(sales, spark.createDataFrame([(p,) for p in known], "product_key string"), n=3)
+    holds = {p: {o for o, (_, ps) in orders.items() if p in ps} for _, ps in orders.values() for p in ps}
+    buyers = {p: len({orders[o][0] for o in held}) for p, held in holds.items()}
+    place = {p: k for k, p in enumerate(sorted((p for p in known if p in holds), key=lambda p: (-buyers[p], p)), 1)}
+    want = {}
+    for c in range(7):
+        own = {p for customer, ps in orders.values() if customer == c for p in ps}
+        scores = {p: 1e-6 / k + sum(len(holds[p] & holds[b]) / (len(holds[p]) * len(holds[b])) ** 0.5 for b in own)
+                  for p, k in place.items() if p not in own}
+        want |= {(c, k): pytest.approx(s) for k, s in enumerate(sorted(scores.values(), reverse=True)[:3], 1)}
+    assert {(r["customer_id"], r["rank"]): r["score"] for r in found.collect()} == want
+    assert "hashpartitioning" not in found._jdf.queryExecution().executedPlan().toString()
