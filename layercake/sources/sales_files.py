@@ -34,8 +34,8 @@ def integer_ok(raw: Column, value: Column) -> Column:
     return (raw == F.lit("")) | (raw.rlike(INTEGER_PATTERN) & value.isNotNull())
 
 
-def _parse_fields(fields: Column) -> Column:
-    """The reject reason and the nine typed values of one line's comma-separated fields, as a struct."""
+def _parse_fields(fields: Column) -> list[Column]:
+    """The reject reason and the nine typed values of one line's comma-separated fields."""
     bad_int, too_long, typed = None, None, []
     for i, name in enumerate(SALES_COLUMNS):
         raw = F.get(fields, i)
@@ -54,7 +54,7 @@ def _parse_fields(fields: Column) -> Column:
         .when(bad_int, F.lit("bad_integer"))
         .when(too_long, F.lit("too_long"))
     )
-    return F.struct(reason.alias("reason"), *typed)
+    return [reason.alias("_reason"), *typed]
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -64,18 +64,15 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     are carried along. Output adds the nine typed sales columns (NULL for
     rejected lines) and ``reason``.
 
-    The split fields are bound once as a lambda variable, so every check
-    reads the same array instead of each check splitting the line again when
-    Spark pushes a filter on ``reason`` below the projection.
+    Splitting and checking are steps of their own (``inline`` of a single row), so Spark does each once per line, in
+    compiled code, and not again for every column or for a filter on ``reason``.
     """
-    data = lines.where(F.col("line_no") > 1)
-    fields = F.split(_body(F.col("line")), ",", -1)
-    parsed = F.transform(F.array(fields), _parse_fields)[0]
     carry = [c for c in lines.columns if c != "line" and c not in SALES_COLUMNS]
-    staged = data.select(*carry, "line", parsed.alias("_p"))
-    accepted_only = F.col("_p.reason").isNull()
-    return staged.select(*carry, "line", *[F.when(accepted_only, F.col(f"_p.{c}")).alias(c) for c in SALES_COLUMNS],
-                         F.col("_p.reason").alias("reason"))
+    once = lambda *columns: F.inline(F.array(F.struct(*columns)))
+    fields = lines.where(F.col("line_no") > 1).select(*carry, "line", once(F.split(_body(F.col("line")), ",", -1).alias("_fields")))
+    parsed = fields.select(*carry, "line", once(*_parse_fields(F.col("_fields"))))
+    return parsed.select(*carry, "line", *[F.when(F.col("_reason").isNull(), F.col(c)).alias(c) for c in SALES_COLUMNS],
+                         F.col("_reason").alias("reason"))
 
 
 def accepted(parsed: DataFrame, keep: list[str] | None = None) -> DataFrame:

@@ -96,3 +96,21 @@ def test_daily_totals_match_batch(spark):
         F.sum("sls_quantity").alias("total_quantity"), F.count_distinct("file_name").alias("files"))
     assert rows(got.select(*want.columns)) == rows(want)
     assert {r["order_date"] for r in got.collect()} >= {dt.date(2023, 12, 1)}
+
+
+def test_backlog_is_one_batch_with_totals_after_each_file(spark):
+    names = list(FILES)
+    landing, checkpoint = tempfile.mkdtemp(prefix="landing-"), tempfile.mkdtemp(prefix="ckpt-")
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    land(spark, landing, names, 0)
+    land(spark, landing, names[:1], len(names))  # the first name landed again, to be skipped
+    got = XS.maintain_daily_totals(spark, landing, wh, checkpoint)
+    updates = wh.read_appended("stream", "daily_updates")
+    assert {r[0] for r in updates.select("batch_id").distinct().collect()} == {0}
+    for k, name in enumerate(names):
+        want = EX.load_sales_extract_files(lines_frame(spark, names[:k + 1])).where("sls_order_dt = 20241231").agg(
+            F.count("*"), F.sum("sls_sales"), F.sum("sls_quantity"), F.count_distinct("file_name"))
+        after = updates.where((F.col("file_name") == name) & (F.col("order_date") == "2024-12-31")).select(
+            "lines", "total_sales", "total_quantity", "files")
+        assert after.isEmpty() or rows(after) == rows(want)
+    assert rows(got.where("order_date = '2024-12-31'").select("lines", "total_sales", "total_quantity", "files")) == rows(want)
