@@ -4,7 +4,7 @@ A text's sketches are the smallest hashes of its five-word sequences under
 different scramblings, which near copies mostly share. Texts that merely quote the same
 phrase may share one, so a text counts by one over the number of texts that all but one of its
 sketches reach. Sketches keep all 64 bits, so a text without copies counts fully in a corpus of any size,
-and they stay in Spark tables, which Spark sends to all tasks only while they are small.
+and they stay in Spark tables. Only the sizes of families, two numbers for each text with copies, are sent to all tasks.
 """
 
 from __future__ import annotations
@@ -87,5 +87,5 @@ def family_sizes(texts: DataFrame) -> DataFrame:
 def weighted(texts: DataFrame) -> DataFrame:
     """``texts`` with ``text_key``, the text's xxhash64, and ``weight``, one over the size of the text's family."""
     texts = texts.withColumn("text_key", F.xxhash64("text"))
-    return texts.join(family_sizes(texts), "text_key", "left").withColumn(
+    return texts.join(shared.beside_texts(family_sizes(texts)), "text_key", "left").withColumn(
         "weight", 1 / F.coalesce("family_size", F.lit(1))).drop("family_size")

@@ -198,8 +198,8 @@ def resample(docs: DataFrame, labels: DataFrame, k: int | None = None, strong: f
 
 def keep_resampled(docs: DataFrame, labels: DataFrame, **settings) -> DataFrame:
     """The rows of ``docs`` that ``resample`` keeps, as they are."""
-    gone = resample(docs, labels, **settings).where("NOT kept").select(
-        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct()
+    gone = shared.beside_texts(shared.stored(resample(docs, labels, **settings).where("NOT kept").select(
+        F.col("doc_id").alias("gone_id"), F.col("text_key").alias("gone_key")).distinct(), "dropped"))
     match = docs["doc_id"].eqNullSafe(gone["gone_id"]) & (
         F.xxhash64(F.coalesce(docs["text"], F.lit(""))) == gone["gone_key"])
     return docs.join(gone, match, "left_anti")

@@ -61,6 +61,18 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: So many small rows are sent to all tasks, some 100 bytes each in memory at most.
+MOST_SENT = 5_000_000
+
+
+def beside_texts(small: DataFrame) -> DataFrame:
+    """``small``, a stored table of a few numbers a row, to be joined to texts: sent to all tasks, so that no text is shuffled.
+
+    With more than ``MOST_SENT`` rows it is left to Spark how to join it.
+    """
+    return F.broadcast(small) if small.count() <= MOST_SENT else small
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text each, to bound what a task works on at once.
 

@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from layercake.llm import simhash_trie, substring_factors
+from layercake.llm import families, simhash_trie, substring_factors
 
 SCHEMA = "doc_id long, text string, start long, fingerprint string"
 
@@ -105,3 +105,16 @@ def test_rows_without_id(spark):
     got = substring_factors.remove_repeats(frame(spark, [(None, text), (None, text), (0, "x")])).collect()
     assert sorted((r["doc_id"], r["n_removed"]) for r in got if r["doc_id"] is None) == [(None, 50)] * 2
     assert simhash_trie.keep_one_each(frame(spark, [(None, text), (None, text), (0, text), (1, text)])).count() == 3
+
+
+def test_weighing_shuffles_no_texts(spark):
+    # Made-up texts, each there twice; Spark itself sends no table to all tasks here.
+    texts = spark.createDataFrame([(" ".join(f"w{k}x{i}" for i in range(9)),) for k in range(50)] * 2, "text string")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = families.weighted(texts)
+        assert {r["weight"] for r in found.collect()} == {0.5}
+        assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
