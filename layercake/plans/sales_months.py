@@ -56,8 +56,11 @@ def _commit(warehouse: Warehouse, layer: str, entries: list[tuple[str, str, str]
 
 
 def _write_months(lines: DataFrame, folder: str) -> dict[str, str]:
-    """Writes ``lines`` by month; returns the folder of each month that has any."""
-    by_month = lines.withColumn("order_month", _month())
+    """Writes ``lines`` by month; returns the folder of each month that has any.
+
+    Each month's lines are brought together first, else every task would add a small file to every month.
+    """
+    by_month = lines.withColumn("order_month", _month()).hint("rebalance", "order_month")
     by_month.write.partitionBy("order_month").parquet(folder)
     written = lines.sparkSession.read.schema(by_month.schema).parquet(folder).select("order_month").distinct()
     return {r[0]: f"{folder}/order_month={r[0]}" for r in written.collect()}
@@ -82,12 +85,9 @@ def merge_corrections(warehouse: Warehouse, extract_lines: DataFrame, source: Da
             source_version = next(name for kind, name, _ in listed if kind == "source")
         else:
             source, source_version = warehouse.read("bronze", TABLE, loaded), loaded
-    if ("source", source_version, "") in listed:
-        months, again = {name: path for kind, name, path in listed if kind == "month"}, []
-    else:
-        origin = [F.lit(None).cast(t).alias(c) for c, t in ORIGIN.items()]
-        lines = source.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE[TABLE].fields], *origin)
-        months, again = _write_months(lines, f"{folder}/source"), merged
+    stored = ("source", source_version, "") in listed
+    months = {name: path for kind, name, path in listed if kind == "month"} if stored else {}
+    again = [] if stored else merged
     again, logs = [*again, *(others := unmerged(warehouse))], [*merged, *others]
 
     new = extract_lines.join(spark.read.parquet(*logs), "file_name", "left_anti") if logs else extract_lines
@@ -96,7 +96,9 @@ def merge_corrections(warehouse: Warehouse, extract_lines: DataFrame, source: Da
     if any_new := not spark.read.parquet(f"{folder}/files").isEmpty():
         extract_upserts(rows).write.parquet(f"{folder}/upserts")
         again, logs = [*again, f"{folder}/files"], [*logs, f"{folder}/files"]
-    if again:
+    if not stored:
+        months = _write_months(_corrected(source, _upserts(spark, again) if again else None), f"{folder}/merged")
+    elif again:
         months = _apply(spark, months, _upserts(spark, again), folder)
     entries = [("source", source_version, ""), *(("month", m, p) for m, p in months.items()), *(("files", "", p) for p in logs)]
     if sorted(entries) != sorted(listed):
@@ -139,6 +141,15 @@ def keep_corrections(warehouse: Warehouse, run_id: str, extract_lines: DataFrame
     return warehouse.current("bronze", TABLE, run_id)["rows"]
 
 
+def _corrected(source: DataFrame, upserts: DataFrame | None) -> DataFrame:
+    """Order lines from before any extract with ``upserts`` applied: every correction is newer than they are."""
+    lines = source.select(*[F.col(f.name).cast(f.dataType) for f in BRONZE[TABLE].fields])
+    if upserts is not None:
+        lines = without_keys(lines, upserts.where("keyed").select(*KEY))
+    lines = lines.select("*", *(F.lit(None).cast(t).alias(c) for c, t in ORIGIN.items()))
+    return lines if upserts is None else lines.unionByName(upserts.select(*lines.columns))
+
+
 def _apply(spark: SparkSession, months: dict[str, str], upserts: DataFrame, folder: str) -> dict[str, str]:
     columns = [*SALES_COLUMNS, *ORIGIN]
     origin = F.struct(*ORIGIN)

@@ -142,3 +142,10 @@ def test_quarantine_tables_split_clean_and_held(spark):
     clean, held = wh.read("silver", "sales_clean"), wh.read("silver", "sales_quarantined")
     assert clean.count() + held.count() == checked.count()
     assert clean.where(F.size("reasons") > 0).count() == 0 and held.where(F.size("reasons") == 0).count() == 0
+
+
+def test_each_month_is_one_file_however_many_tasks_read_it(spark):
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="wh-"))
+    source = order_rows(spark, *[JANUARY, MARCH] * 20).repartition(4)
+    months = SM.merge_corrections(wh, extract_file(spark, "a", 1), source, "1")
+    assert len(SM.order_lines(spark, months).inputFiles()) == len(months) == 2
