@@ -7,6 +7,10 @@ from pyspark.sql import functions as F
 
 from layercake.operators.quality import amount_inconsistent
 from layercake.schemas import SALES_COLUMNS
+from layercake.sources.warehouse import cut_lineage
+
+#: So many unknown keys are sent to all tasks at most.
+MOST_SENT = 5_000_000
 
 # Reasons a sales line is quarantined, in the ascending order they are listed.
 REASONS = ("amount_inconsistent", "due_before_order", "no_order_date", "ship_before_order",
@@ -21,15 +25,16 @@ def _orphans(sales: DataFrame, key: str, parents: DataFrame, parent_key: str, fl
     """
     used = sales.select(F.col(key).alias("_k")).where(F.col("_k").isNotNull()).distinct()
     known = parents.select(F.col(parent_key).alias("_k")).where(F.col("_k").isNotNull())
-    return used.join(known, "_k", "left_anti").select(F.col("_k").alias(f"{flag}_key"), F.lit(True).alias(flag))
+    keys = cut_lineage(used.join(known, "_k", "left_anti").select(F.col("_k").alias(f"{flag}_key")))
+    return (F.broadcast(keys) if keys.count() <= MOST_SENT else keys).withColumn(flag, F.lit(True))
 
 
 def quarantine_sales(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
     """Every silver sales line with the sorted list of reasons it fails; an empty list marks a clean line.
 
     Parent lookups join the lines only to the keys that have no parent.
-    That set is usually small, so adaptive execution broadcasts it once
-    measured and the lines are never shuffled; when it is large the join is
+    That set is found first. Up to ``MOST_SENT`` keys are sent to all tasks, so the lines are
+    never shuffled or sorted, however many share a customer or have none; when there are more the join is
     shuffled and skewed partitions are split.
     """
     lines = sales.select(*SALES_COLUMNS)

@@ -149,3 +149,16 @@ def test_each_month_is_one_file_however_many_tasks_read_it(spark):
     source = order_rows(spark, *[JANUARY, MARCH] * 20).repartition(4)
     months = SM.merge_corrections(wh, extract_file(spark, "a", 1), source, "1")
     assert len(SM.order_lines(spark, months).inputFiles()) == len(months) == 2
+
+
+def test_quarantine_never_sorts_the_lines_by_customer(spark):
+    sales = clean_sales(order_rows(spark, JANUARY, MARCH), Rules())
+    customers = sales.select(F.col("sls_cust_id").alias("cst_id")).limit(1)
+    products = sales.select(F.col("sls_prd_key").alias("prd_key"))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = QR.quarantine_sales(sales, customers, products)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
