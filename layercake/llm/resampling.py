@@ -29,6 +29,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
@@ -43,6 +44,10 @@ WORD_PRIOR, PAIR_PRIOR = 1e-4, 1e-6
 AVOIDED = 20
 #: Beliefs below this change no weight that matters.
 LEAST_BELIEF = 1e-3
+#: Bytes of text counted at once; a task's arrays take some 20 times as much.
+SLICE = 1_000_000
+#: Counts of so many n-grams make one row.
+BLOCK = 1024
 
 
 def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -111,6 +116,14 @@ def avoided_ngrams(labelled: DataFrame) -> pa.Table:
         F.col("belief") > LEAST_BELIEF).orderBy("ngram").toArrow()
 
 
+def blocks_of(totals: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """``totals`` as one row for each ``BLOCK`` of them that has any but zeros."""
+    blocks = totals.reshape(-1, BLOCK)
+    used = np.flatnonzero(blocks.any(axis=1))
+    ends = np.arange(len(used) + 1, dtype=np.int32) * BLOCK
+    yield pa.RecordBatch.from_arrays([pa.array(used), pa.ListArray.from_arrays(ends, blocks[used].ravel())], names=["block", "n"])
+
+
 def log_ratios(texts: DataFrame, known: DataFrame, smoothing: float = 0.5) -> tuple[np.ndarray, np.ndarray]:
     """The n-grams that good documents avoid, sorted, and the log of how often these have each over how often all have it."""
     texts = families.weighted(texts)
@@ -123,17 +136,22 @@ def log_ratios(texts: DataFrame, known: DataFrame, smoothing: float = 0.5) -> tu
     sent = texts.sparkSession.sparkContext.broadcast(hashes)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = np.zeros(len(sent.value))
-        for batch in shared.slices(batches):
+        totals = np.zeros(-(-len(sent.value) // BLOCK) * BLOCK)
+        for batch in shared.slices(batches, size=SLICE):
             at, text, _ = placed(batch["text"], sent.value)
             totals += np.bincount(at, batch["weight"].to_numpy()[text], len(totals))
-        used = np.flatnonzero(totals)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(totals[used])], names=["place", "n"])
-
-    found = texts.select("text", "weight").mapInArrow(count, "place long, n double").groupBy("place").agg(
-        F.sum("n").alias("n")).toArrow()
-    raw = np.zeros(len(hashes))
-    raw[found["place"].to_numpy()] = found["n"].to_numpy()
+        yield from blocks_of(totals)
+
+    def add(block: pa.Table) -> pa.Table:
+        sums = pc.list_flatten(block["n"]).to_numpy().reshape(-1, BLOCK).sum(axis=0)
+        return pa.table({"block": block["block"].slice(0, 1), "n": pa.array([sums], pa.list_(pa.float64()))})
+
+    schema = "block long, n array<double>"
+    found = texts.select("text", "weight").mapInArrow(count, schema).groupBy("block").applyInArrow(add, schema).toArrow()
+    raw = np.zeros((-(-len(hashes) // BLOCK), BLOCK))
+    if found.num_rows:
+        raw[found["block"].to_numpy()] = pc.list_flatten(found["n"]).to_numpy().reshape(-1, BLOCK)
+    raw = raw.ravel()[:len(hashes)]
     share = labelled.agg(F.sum(F.col("weight") * F.col("good"))).first()[0] / texts.agg(F.sum("weight")).first()[0]
     times = np.maximum((raw * share + smoothing) / (avoided["good"].to_numpy() + smoothing), 1)
     belief = avoided["belief"].to_numpy()
@@ -146,7 +164,7 @@ def log_weights(texts: DataFrame, hashes: np.ndarray, ratios: np.ndarray) -> Dat
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, values = sent.value
-        for batch in shared.slices(batches):
+        for batch in shared.slices(batches, size=SLICE):
             weights = np.zeros(batch.num_rows)
             if len(known):
                 at, text, times = placed(batch["text"], known)

@@ -92,6 +92,14 @@ def test_rare_words_are_not_held_against_long_texts(spark):
     assert np.mean([i in kept for i, _ in rows if i % 3 and i % 20 == 0]) > 0.9
 
 
+def test_counts_of_ngrams_are_sent_in_blocks():
+    totals = np.zeros(3 * resampling.BLOCK)
+    totals[[5, 7, -1]] = 1, 2, 3
+    sent, = resampling.blocks_of(totals)
+    assert sent["block"].to_pylist() == [0, 2]
+    assert [sum(n) for n in sent["n"].to_pylist()] == [3, 3] and sent["n"][0][7].as_py() == 2
+
+
 def test_resampling_without_labels_or_rows(spark):
     none = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert resampling.keep_resampled(frame(spark, [(1, "a"), (1, "a"), (None, None)]), none).count() == 3
