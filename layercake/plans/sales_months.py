@@ -32,7 +32,8 @@ ORIGIN = {"received_at": "timestamp_ntz", "source_file": "string", "source_line"
 
 def _month():
     """``yyyyMM`` of the order date, 'none' for a missing or impossible one."""
-    return F.coalesce(F.date_format(SF.order_date_of("sls_order_dt"), "yyyyMM"), F.lit("none"))
+    month = F.call_function("div", F.col("sls_order_dt"), F.lit(100)).cast("string")
+    return F.when(SF.order_date_of("sls_order_dt").isNotNull(), month).otherwise(F.lit("none"))
 
 
 def _listed(warehouse: Warehouse, layer: str) -> list[tuple[str, str, str]]:

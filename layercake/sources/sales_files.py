@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from layercake.functions.cleanse import calendar_date
 from layercake.rules import STRING_WIDTH
 from layercake.schemas import SALES_COLUMNS, SALES_INTEGER_TYPES
 
@@ -94,5 +95,4 @@ def business_date(file_name: str | Column) -> Column:
 
 def order_date_of(int_date: str | Column) -> Column:
     """The calendar date of an 8-digit ``yyyyMMdd`` integer; NULL otherwise."""
-    c = F.col(int_date) if isinstance(int_date, str) else int_date
-    return F.when(c.between(10_000_000, 99_999_999), F.try_to_date(c.cast("string"), "yyyyMMdd"))
+    return calendar_date(int_date)

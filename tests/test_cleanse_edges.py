@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from layercake import rules as R
 from layercake.functions import cleanse as C
 from layercake.plans import silver as S
-from layercake.schemas import BRONZE
+from layercake.schemas import BRONZE, SALES_COLUMNS
 
 D = dt.date
 TS = dt.datetime
@@ -154,3 +155,29 @@ def test_demographics_and_locations(spark):
     loc = spark.createDataFrame([("AW-00011000", " USA "), (" aw-1 ", None)], BRONZE["erp_loc_a101"])
     assert [tuple(r) for r in S.clean_locations(loc).collect()] == \
         [("AW00011000", "United States"), ("aw1", "n/a")]
+
+
+def test_calendar_dates_of_every_day_and_month_number(spark):
+    numbers = [y * 10_000 + m * 100 + d for y in (1000, 1582, 1900, 2000, 2023, 2024, 9999) for m in range(14) for d in range(33)]
+
+    def expected(n):
+        try:
+            return dt.date(n // 10_000, n // 100 % 100, n % 100)
+        except ValueError:
+            return None
+
+    others = [None, 0, -1, 2024010, 202401010, -20240101]
+    rows = spark.createDataFrame([(n,) for n in [*numbers, *others]], "d int").select("d", C.calendar_date("d")).collect()
+    assert len(rows) == len(numbers) + len(others)
+    assert all(got == (expected(n) if n in set(numbers) else None) for n, got in rows)
+
+
+def test_cleaning_of_sales_is_compiled(spark, capsys):
+    """The JVM interprets methods of 8,000 bytes and more, which makes cleaning several times slower."""
+    sales = spark.range(9).select(*(F.col("id").cast("string" if c in ("sls_ord_num", "sls_prd_key") else "int").alias(c)
+                                    for c in SALES_COLUMNS))
+    amounts = C.derived_price("sls_price", C.repaired_amount("sls_sales", "sls_quantity", "sls_price"), "sls_quantity")
+    for df in (S.clean_sales(sales, R.Rules(on_invalid_date="null")), sales.select(amounts)):
+        df.explain("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)]
+        assert sizes and max(sizes) < 8000
