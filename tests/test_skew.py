@@ -47,3 +47,12 @@ def test_spread_fact_equals_the_plain_one(shuffled):
     plain, spread = (Counter(map(tuple, gold.fact_sales(sales, customers, products, s).collect())) for s in (False, True))
     assert plain == spread and sum(plain.values()) == 400
     assert gold.fact_sales(sales.limit(0), customers, products, spread=True).count() == 0
+
+
+def test_heavy_keys_are_counted_without_joining(spark):
+    sales = spark.range(9).select(*(F.col("id").cast("string" if c in ("sls_ord_num", "sls_prd_key") else "long").alias(c)
+                                    for c in SALES_COLUMNS))
+    unread = spark.range(1).select(F.raise_error(F.lit("the customers were read")).cast("long").alias("customer_id"),
+                                   F.lit("Germany").alias("country"))
+    products = spark.createDataFrame([("1", "Bikes", "Road")], "product_key string, category string, subcategory string")
+    assert gold.fact_sales(sales, unread, products, spread=True).columns == gold.FACT_COLUMNS
