@@ -395,7 +395,7 @@ def refresh_warehouse(spark: SparkSession, extract_dir: str, warehouse: Warehous
         if ("gold", name) not in finished:
             record("gold", name, warehouse.replace("gold", name, build(), run_id, parts))
     if ("gold", "fact_sales") not in finished:
-        fact = G.fact_sales(model.sales_lenient(), warehouse.read("gold", "dim_customer", run_id),
+        fact = G.fact_sales(silver_tables[SM.TABLE], warehouse.read("gold", "dim_customer", run_id),
                             warehouse.read("gold", "dim_product", run_id), spread=True)
         fact = fact.withColumn("order_year", F.year("order_date"))
         record("gold", "fact_sales", warehouse.replace("gold", "fact_sales", fact, run_id, ["order_year"]))
